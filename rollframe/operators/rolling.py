@@ -211,7 +211,8 @@ def rolling(
     """
     plan = _Plan(df, order_by, aggs)
     states = plan.states()
-    base_cols = [c for c in df.columns]
+    # An aggregate replaces an input column of the same name.
+    base_cols = [c for c in df.columns if c not in aggs]
     rows = _with_key(df, keys)
     part = [_KEY] if bucket is None else [_KEY, _BUCKET]
     if bucket is not None:
@@ -221,6 +222,9 @@ def rolling(
         # of the shuffle the window needs anyway: no extra shuffle for them.
         rows = rows.repartition(*part).dropDuplicates([*part, *distinct_on])
     rows = rows.select(*base_cols, *part, *[c.alias(n) for n, _, c in states])
+    for k in keys:
+        if k in aggs:
+            raise ValueError(f"aggregate {k!r} would replace a key column")
 
     window = (
         Window.partitionBy(*part)
