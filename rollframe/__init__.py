@@ -9,3 +9,12 @@ on top of these pieces in :mod:`rollframe.plans` and, for streams, in
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python tasks (reducers, folds,
+# formatters) travel with the task by value, so executors do not need the
+# package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

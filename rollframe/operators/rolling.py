@@ -29,6 +29,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,6 +92,15 @@ def running_max_by(value: str, by: str) -> Running:
     return Running("max_by", value, by)
 
 
+def running_collect(value: str) -> Running:
+    """The non-null values of ``value`` so far, in order.
+
+    The list grows with every non-null value, so this is meant for sparse
+    columns, such as a value marked only where something first appears.
+    """
+    return Running("collect", value)
+
+
 def _is_integral(dt: T.DataType) -> bool:
     return isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
 
@@ -151,6 +161,9 @@ class _Plan:
                 by = F.col(a.by)
                 s = F.struct(by.alias("k"), self.reversed_order().alias("o"), v.alias("v"))
                 out.append((f"_rf_{name}_b", "max", F.when(by.isNotNull(), s)))
+            if a.kind == "collect":
+                s = F.struct(self.order.alias("o"), v.alias("v"))
+                out.append((f"_rf_{name}_l", "collect", F.when(v.isNotNull(), s)))
         return out
 
     def finish(self) -> list[Column]:
@@ -170,16 +183,37 @@ class _Plan:
                 cols.append(F.col(f"_rf_{name}_f")["v"].alias(name))
             elif a.kind in ("min_by", "max_by"):
                 cols.append(F.col(f"_rf_{name}_b")["v"].alias(name))
+            elif a.kind == "collect":
+                cols.append(F.transform(F.col(f"_rf_{name}_l"), lambda x: x["v"]).alias(name))
             else:
                 raise ValueError(f"unknown rolling aggregate kind {a.kind!r}")
         return cols
 
 
 def _agg(kind: str, c: Column) -> Column:
+    """Grouped aggregate of a state (a collected list is put in order)."""
+    if kind == "collect":
+        return F.array_sort(F.collect_list(c))
     return {"sum": F.sum, "min": F.min, "max": F.max}[kind](c)
 
 
+def _over(kind: str, c: Column, window: WindowSpec) -> Column:
+    """Running aggregate of per-row contributions over an ordered window."""
+    if kind == "collect":
+        return F.collect_list(c).over(window)
+    return {"sum": F.sum, "min": F.min, "max": F.max}[kind](c).over(window)
+
+
+def _carry(kind: str, c: Column, window: WindowSpec) -> Column:
+    """Combination of the states of earlier buckets."""
+    if kind == "collect":
+        return F.flatten(F.collect_list(c).over(window))
+    return {"sum": F.sum, "min": F.min, "max": F.max}[kind](c).over(window)
+
+
 def _merge(kind: str, carried: Column, local: Column) -> Column:
+    if kind == "collect":
+        return F.concat(F.coalesce(carried, F.array()), local)
     if kind == "sum":
         return F.when(carried.isNull(), local).when(local.isNull(), carried).otherwise(carried + local)
     if kind == "min":
@@ -232,18 +266,18 @@ def rolling(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     if bucket is None:
-        running = rows.select(*base_cols, *[_agg(k, F.col(n)).over(window).alias(n) for n, k, _ in states])
+        running = rows.select(*base_cols, *[_over(k, F.col(n), window).alias(n) for n, k, _ in states])
         return running.select(*base_cols, *plan.finish())
 
     partial = rows.groupBy(*part).agg(*[_agg(k, F.col(n)).alias(n) for n, k, _ in states])
     before = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = partial.select(
-        *part, *[_agg(k, F.col(n)).over(before).alias(f"{n}_in") for n, k, _ in states]
+        *part, *[_carry(k, F.col(n), before).alias(f"{n}_in") for n, k, _ in states]
     )
     joined = rows.join(carry, on=part, how="inner")
     running = joined.select(
         *base_cols,
-        *[_merge(k, F.col(f"{n}_in"), _agg(k, F.col(n)).over(window)).alias(n) for n, k, _ in states],
+        *[_merge(k, F.col(f"{n}_in"), _over(k, F.col(n), window)).alias(n) for n, k, _ in states],
     )
     return running.select(*base_cols, *plan.finish())
 
