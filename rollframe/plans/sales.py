@@ -93,11 +93,12 @@ def _month_aggs() -> dict:
     }
 
 
-_MONTH_RESULT = [
-    "sum_quantity", "min_quantity", "max_quantity", "first_category",
-    F.col("min_by.line_id").alias("min_by_line_id"), F.col("min_by.category").alias("min_by_category"),
-    F.col("max_by.line_id").alias("max_by_line_id"), F.col("max_by.category").alias("max_by_category"),
-]
+def _month_result() -> list:
+    return [
+        "sum_quantity", "min_quantity", "max_quantity", "first_category",
+        F.col("min_by.line_id").alias("min_by_line_id"), F.col("min_by.category").alias("min_by_category"),
+        F.col("max_by.line_id").alias("max_by_line_id"), F.col("max_by.category").alias("max_by_category"),
+    ]
 
 
 def sales_month_rolling_aggregates(
@@ -114,7 +115,7 @@ def sales_month_rolling_aggregates(
     rows = valid_sales(feed, "int").withColumn("_row", F.struct("line_id", "category"))
     bucket = order_buckets(feed, "received_at", rows_per_bucket)
     out = rolling(rows, ["month"], ARRIVAL_ORDER, _month_aggs(), bucket=bucket, distinct_on=DELIVERY)
-    return out.select("line_id", "month", "quantity", *_MONTH_RESULT)
+    return out.select("line_id", "month", "quantity", *_month_result())
 
 
 def sales_month_summary_final(spark: SparkSession, tables: str) -> DataFrame:
@@ -123,7 +124,7 @@ def sales_month_summary_final(spark: SparkSession, tables: str) -> DataFrame:
     rows = valid_sales(feed, "int").withColumn("_row", F.struct("line_id", "category"))
     out = rolling_final(rows, ["month"], ARRIVAL_ORDER, {"rows": running_count(), **_month_aggs()},
                         distinct_on=DELIVERY)
-    return out.select("month", "rows", *_MONTH_RESULT)
+    return out.select("month", "rows", *_month_result())
 
 
 def product_avg_final(spark: SparkSession, tables: str) -> DataFrame:

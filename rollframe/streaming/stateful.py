@@ -1,0 +1,152 @@
+"""Rolling aggregates on streams: one accumulator per key for the life of the stream.
+
+Streams support neither window functions nor row ids, so the running values
+come from ``applyInPandasWithState``: Spark groups each micro-batch by key,
+and for every key the function below sorts the key's rows of the batch by the
+order columns, continues the running values from the key's stored
+accumulator, emits one row per input row and stores the new accumulator.
+The accumulator has a fixed size per key, so state grows with the number of
+keys, not rows.  Between micro-batches the arrival order of the batches
+rules, as on any stream.
+
+The aggregate kinds are those of :mod:`rollframe.operators.rolling`, so a
+stream fed in order gives the same rows as the table form.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from rollframe.operators.rolling import Running
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _result_type(a: Running, schema: T.StructType) -> T.DataType:
+    if a.kind == "count":
+        return T.LongType()
+    if a.kind == "avg":
+        return T.DoubleType()
+    if a.kind == "sum":
+        return T.LongType() if isinstance(schema[a.value].dataType, _INTEGRAL) else T.DoubleType()
+    if a.kind in ("min", "max", "first", "min_by", "max_by"):
+        return schema[a.value].dataType
+    raise ValueError(f"rolling kind {a.kind!r} is not available on streams")
+
+
+def _numbers(s: pd.Series, integral: bool) -> pd.Series:
+    return s.astype("Int64") if integral else s.astype("float64")
+
+
+def _running_sum(v: pd.Series, carried, integral: bool):
+    """Running sum of non-null values continuing from ``carried`` (None: nothing yet)."""
+    seed = pd.Series([carried if carried is not None else 0])
+    vals = pd.concat([_numbers(seed, integral), _numbers(v, integral).fillna(0)], ignore_index=True)
+    sums = vals.cumsum().iloc[1:].reset_index(drop=True)
+    seen = v.notna().cumsum().reset_index(drop=True) + (1 if carried is not None else 0)
+    out = sums.where(seen > 0)
+    last = out.iloc[-1]
+    return out, (None if pd.isna(last) else (int(last) if integral else float(last)))
+
+
+def _running_count(v: pd.Series | None, n: int, carried):
+    start = carried or 0
+    counts = (pd.Series(np.ones(n, dtype="int64")) if v is None else v.notna().astype("int64").reset_index(drop=True))
+    out = counts.cumsum() + start
+    return out, int(out.iloc[-1])
+
+
+def _running_extreme(v: pd.Series, carried, smallest: bool, integral: bool):
+    vals = _numbers(v, integral).reset_index(drop=True)
+    run = (vals.cummin() if smallest else vals.cummax()).ffill()
+    if carried is not None:
+        run = run.fillna(carried).clip(upper=carried) if smallest else run.fillna(carried).clip(lower=carried)
+    last = run.iloc[-1]
+    return run, (None if pd.isna(last) else (int(last) if integral else float(last)))
+
+
+def _running_by(value: pd.Series, by: pd.Series, carried, smallest: bool, integral: bool):
+    """Earliest row holding the running extreme of ``by``; carried is (by, value) or None."""
+    b = _numbers(by, integral).reset_index(drop=True)
+    value = value.reset_index(drop=True)
+    seed = None if carried is None else carried[0]
+    run, _ = _running_extreme(b, seed, smallest, integral)
+    before = run.shift(1)
+    if seed is not None:
+        before.iloc[0] = seed
+    better = (b < before) if smallest else (b > before)
+    wins = b.notna() & (before.isna() | better.fillna(False))
+    idx = pd.Series(np.where(wins.to_numpy(dtype=bool), np.arange(len(b)), np.nan)).ffill()
+    out = pd.Series([None] * len(b), dtype=object)
+    have = idx.notna()
+    out[have] = value.to_numpy(dtype=object)[idx[have].astype(int).to_numpy()]
+    if carried is not None:
+        out[~have] = carried[1]
+    if have.iloc[-1]:
+        last_i = int(idx.iloc[-1])
+        new = (b.iloc[last_i], value.iloc[last_i])
+        new = (int(new[0]) if integral else float(new[0]), None if pd.isna(new[1]) else new[1])
+    else:
+        new = carried
+    return out, new
+
+
+def stream_rolling(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    aggs: dict[str, Running],
+    keep: Sequence[str],
+) -> DataFrame:
+    """Append one row per input row: ``keep`` columns and each aggregate's running value."""
+    schema = stream.schema
+    out_schema = T.StructType(
+        [schema[c] for c in keep] + [T.StructField(n, _result_type(a, schema)) for n, a in aggs.items()]
+    )
+    state_schema = T.StructType([T.StructField("acc", T.BinaryType())])
+    integral = {c: isinstance(schema[c].dataType, _INTEGRAL) for c in schema.fieldNames()}
+    order = list(order_by)
+    keep = list(keep)
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
+        acc = pickle.loads(state.get[0]) if state.exists else {}
+        out = {c: pdf[c] for c in keep}
+        n = len(pdf)
+        for name, a in aggs.items():
+            carried = acc.get(name)
+            if a.kind == "sum":
+                out[name], acc[name] = _running_sum(pdf[a.value], carried, integral[a.value])
+            elif a.kind == "count":
+                out[name], acc[name] = _running_count(pdf[a.value] if a.value else None, n, carried)
+            elif a.kind == "avg":
+                s, st_s = _running_sum(pdf[a.value], (carried or {}).get("s"), integral[a.value])
+                c, st_c = _running_count(pdf[a.value], n, (carried or {}).get("c"))
+                out[name] = s.astype("float64") / c.where(c > 0).astype("float64")
+                acc[name] = {"s": st_s, "c": st_c}
+            elif a.kind in ("min", "max"):
+                out[name], acc[name] = _running_extreme(pdf[a.value], carried, a.kind == "min", integral[a.value])
+            elif a.kind == "first":
+                first = carried if carried is not None else (pdf[a.value].iloc[0],)
+                out[name] = pd.Series([first[0]] * n, dtype=object)
+                acc[name] = first
+            elif a.kind in ("min_by", "max_by"):
+                out[name], acc[name] = _running_by(
+                    pdf[a.value], pdf[a.by], carried, a.kind == "min_by", integral[a.by]
+                )
+        state.update((pickle.dumps(acc),))
+        yield pd.DataFrame(out)
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
