@@ -28,6 +28,7 @@ from rollframe.session import require_path
 from rollframe.sources.tables import SCHEMAS, read_table
 
 LINEITEM_ORDER = ["l_shipdate", "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey"]
+EVENT_ORDER = ["event_id", "ts", "value"]
 
 
 def lineitem_as_sales(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,11 +75,16 @@ def events_rolling_value_by_user(
     spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Per user and for every event: running sum, min and max of the value in cents and
-    the earliest events holding the minimum and maximum."""
+    the earliest events holding the minimum and maximum.
+
+    Events are ordered by id; an id that repeats with different rows is
+    ordered by the event time and then the value, so the order is total up
+    to rows that are equal in every column.
+    """
     events = read_table(spark, require_path(tables, "tables folder"), "events")
-    rows = events.select("event_id", "user_id", "event_type", event_cents().alias("cents"))
+    rows = events.select("event_id", "ts", "value", "user_id", "event_type", event_cents().alias("cents"))
     bucket = order_buckets(rows, "event_id", rows_per_bucket)
-    out = rolling(rows, ["user_id"], ["event_id"], {
+    out = rolling(rows, ["user_id"], EVENT_ORDER, {
         "first_event_type": first_value("event_type"),
         "sum_cents": running_sum("cents"),
         "min_cents": running_min("cents"),
@@ -135,7 +141,7 @@ WINDOW w AS (PARTITION BY product ORDER BY l_shipdate NULLS FIRST, l_orderkey NU
 # Reference SQL (DuckDB): per-user running values in cents.
 EVENTS_ROLLING_VALUE_BY_USER_SQL = f"""
 WITH e AS (
-  SELECT event_id, user_id, event_type,
+  SELECT event_id, ts, value, user_id, event_type,
          CASE WHEN isfinite(value) THEN TRY_CAST(round(value * 100) AS BIGINT) END AS cents
   FROM events)
 SELECT event_id, user_id, first_value(event_type) OVER w AS first_event_type,
@@ -144,7 +150,7 @@ SELECT event_id, user_id, first_value(event_type) OVER w AS first_event_type,
        arg_min(event_id, (cents, event_id)) FILTER (WHERE cents IS NOT NULL) OVER w AS min_by_event_id,
        arg_max(event_id, (cents, -event_id)) FILTER (WHERE cents IS NOT NULL) OVER w AS max_by_event_id
 FROM e
-WINDOW w AS (PARTITION BY user_id ORDER BY event_id {_W})
+WINDOW w AS (PARTITION BY user_id ORDER BY event_id, ts NULLS FIRST, value NULLS FIRST {_W})
 """
 
 _CO_SQL = """
@@ -156,7 +162,7 @@ o AS (SELECT o_custkey, o_orderkey, o_orderstatus FROM orders WHERE o_totalprice
 CUSTOMER_ORDERS_LEFT_FILL_SQL = f"""
 WITH {_CO_SQL}
 SELECT c_custkey, c_name, o_orderkey,
-       CASE WHEN o.o_custkey IS NULL THEN 'NULL' ELSE o_orderstatus END AS o_orderstatus
+       CASE WHEN o.o_orderkey IS NULL THEN 'NULL' ELSE o_orderstatus END AS o_orderstatus
 FROM c LEFT JOIN o ON c.c_custkey = o.o_custkey
 """
 
@@ -165,6 +171,6 @@ CUSTOMER_ORDERS_FULL_FILL_SQL = f"""
 WITH {_CO_SQL}
 SELECT coalesce(c_custkey, o_custkey) AS custkey, c_custkey,
        CASE WHEN c.c_custkey IS NULL THEN 'NULL' ELSE c_name END AS c_name, o_orderkey,
-       CASE WHEN o.o_custkey IS NULL THEN 'NULL' ELSE o_orderstatus END AS o_orderstatus
+       CASE WHEN o.o_orderkey IS NULL THEN 'NULL' ELSE o_orderstatus END AS o_orderstatus
 FROM c FULL JOIN o ON c.c_custkey = o.o_custkey
 """
