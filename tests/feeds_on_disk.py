@@ -7,14 +7,21 @@ import os
 import pyarrow.parquet as pq
 
 
-def stage_parts(tables: str, name: str, target: str, parts: int, upto: int | None = None) -> str:
-    """Copy ``name`` into ``target/<name>.parquet/`` as ``parts`` files in file order.
+def stage_parts(
+    tables: str, name: str, target: str, parts: int, upto: int | None = None, arrival_sorted: bool = True
+) -> str:
+    """Copy ``name`` into ``target/<name>.parquet/`` as ``parts`` files.
 
-    Only the first ``upto`` parts are written (all by default); calling again
-    with a larger ``upto`` adds the next parts, as new files landing.
-    Modification times increase with the part number.
+    Rows are put in arrival order ``(received_at, line_id)`` first, as a
+    landing folder receives them (or kept in file order when
+    ``arrival_sorted`` is false).  Only the first ``upto`` parts are written
+    (all by default); calling again with a larger ``upto`` adds the next
+    parts, as new files landing.  Modification times increase with the part
+    number.
     """
     table = pq.read_table(os.path.join(tables, f"{name}.parquet"))
+    if arrival_sorted:
+        table = table.sort_by([("received_at", "ascending"), ("line_id", "ascending")])
     folder = os.path.join(target, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
     size = -(-table.num_rows // parts)
