@@ -251,11 +251,11 @@ def rolling(
     part = [_KEY] if bucket is None else [_KEY, _BUCKET]
     if bucket is not None:
         rows = rows.withColumn(_BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(-1).cast("bigint")))
+    rows = rows.select(*base_cols, *part, *[c.alias(n) for n, _, c in states])
     if distinct_on:
         # Copies share their key and bucket, so they meet in one partition
-        # of the shuffle the window needs anyway: no extra shuffle for them.
+        # of the shuffle the window needs anyway: no extra shuffle of the rows.
         rows = rows.repartition(*part).dropDuplicates([*part, *distinct_on])
-    rows = rows.select(*base_cols, *part, *[c.alias(n) for n, _, c in states])
     for k in keys:
         if k in aggs:
             raise ValueError(f"aggregate {k!r} would replace a key column")
@@ -269,6 +269,9 @@ def rolling(
         running = rows.select(*base_cols, *[_over(k, F.col(n), window).alias(n) for n, k, _ in states])
         return running.select(*base_cols, *plan.finish())
 
+    # Bucket totals: without copies to drop, each task pre-aggregates its
+    # rows before the shuffle, so only one small row per (key, bucket, task)
+    # crosses the network; the rows themselves are shuffled once, for the window.
     partial = rows.groupBy(*part).agg(*[_agg(k, F.col(n)).alias(n) for n, k, _ in states])
     before = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = partial.select(
@@ -307,17 +310,21 @@ def order_buckets(
     df: DataFrame,
     column: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    weight: Column | None = None,
 ) -> Column | None:
     """A bucket column of equal-width ranges of ``column`` (non-decreasing in it).
 
     Runs one small aggregate (row count, minimum, maximum) and sizes the
-    ranges so that about ``rows_per_bucket`` rows fall into each.  Returns
-    None when the whole table fits in one bucket.  Null values of ``column``
-    get bucket -1, ahead of every range, as nulls sort first.
+    ranges so that about ``rows_per_bucket`` rows fall into each.  ``weight``
+    estimates how many rows each input row will become (for instance the
+    words of a text), when the rows to be bucketed are derived from ``df``.
+    Returns None when the whole table fits in one bucket.  Null values of
+    ``column`` get bucket -1, ahead of every range, as nulls sort first.
     """
     dt = df.schema[column].dataType
     num = _order_number(F.col(column), dt)
-    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(num), F.max(num)).first()
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    n, lo, hi = df.agg(rows, F.min(num), F.max(num)).first()
     if not n or n <= rows_per_bucket or lo is None or hi == lo:
         return None
     k = math.ceil(n / rows_per_bucket)

@@ -19,6 +19,9 @@ from rollframe.sources.tables import read_table
 
 ARRIVAL_ORDER = ["received_at", "line_id", "position"]
 
+# Average characters per word of prose, used only to size work ahead of tokenizing.
+CHARS_PER_WORD = 6
+
 
 def word_feed(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, require_path(tables, "tables folder"), "word_feed")
@@ -39,8 +42,9 @@ def word_count_running(
     original, so copies are dropped inside the shuffle by word.  The most
     frequent word is split over arrival-order buckets when the feed is large.
     """
-    occurrences = tokenize(word_feed(spark, tables), "line", ["line_id", "received_at"])
-    bucket = order_buckets(occurrences, "received_at", rows_per_bucket)
+    feed = word_feed(spark, tables)
+    occurrences = tokenize(feed, "line", ["line_id", "received_at"])
+    bucket = order_buckets(feed, "received_at", rows_per_bucket, weight=F.length("line") / CHARS_PER_WORD)
     out = rolling(occurrences, ["word"], ARRIVAL_ORDER, {"count": running_count()},
                   bucket=bucket, distinct_on=["line_id", "position"])
     return out.select("line_id", "position", "word", "count")
@@ -88,7 +92,8 @@ def documents_word_count_running(
     """Running word count over the documents' text, ordered by doc_id then position."""
     docs = read_table(spark, require_path(tables, "tables folder"), "documents")
     occurrences = tokenize(docs, "text", ["doc_id"])
-    bucket = order_buckets(occurrences, "doc_id", rows_per_bucket)
+    # About one word per CHARS_PER_WORD characters sizes the buckets without tokenizing twice.
+    bucket = order_buckets(docs, "doc_id", rows_per_bucket, weight=F.length("text") / CHARS_PER_WORD)
     out = rolling(occurrences, ["word"], ["doc_id", "position"], {"count": running_count()}, bucket=bucket)
     return out.select("doc_id", "position", "word", "count")
 
