@@ -171,3 +171,34 @@ SELECT '(' || p.id || ',' || name || ',' ||
        CASE WHEN place_line_id IS NULL THEN 'NULL' ELSE location END || ')' AS printed
 FROM people p LEFT JOIN places l ON p.id = l.id
 """
+
+
+def id_value_lines(lines: DataFrame, value: str) -> DataFrame:
+    """Parse a table of ``(line_id, line)`` into valid ``(line_id, id, <value>)`` rows."""
+    parts = split_fields("line", 2)
+    parsed = lines.select(
+        "line_id",
+        F.when(F.size(parts) == 2, strict_int(field(parts, 0))).alias("id"),
+        F.when(F.size(parts) == 2, field(parts, 1)).alias(value),
+    )
+    return parsed.where(F.col("id").isNotNull())
+
+
+def person_location_join_from_text(
+    spark: SparkSession, person_path: str, place_path: str, how: str = "inner", strategy: str | None = None
+) -> DataFrame:
+    """The person/place join read straight from two text files of ``id,value`` lines.
+
+    A line's position in its file (0-based) serves as its line id.
+    """
+    from rollframe.sources.text import read_lines
+
+    people = id_value_lines(
+        read_lines(spark, require_path(person_path, "person file")).withColumnRenamed("position", "line_id"), "name"
+    ).withColumnRenamed("line_id", "person_line_id")
+    places = id_value_lines(
+        read_lines(spark, require_path(place_path, "place file")).withColumnRenamed("position", "line_id"), "location"
+    ).withColumnRenamed("line_id", "place_line_id")
+    joined = join_filled(people, places, ["id"], how, fill_first={"name": FILL},
+                         fill_second={"location": FILL}, strategy=strategy)
+    return joined.select(*_COLUMNS)

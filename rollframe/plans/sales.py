@@ -173,6 +173,29 @@ def sales_avg_printed_lines(
     return avg.select("line_id", printed.alias("printed"))
 
 
+def sales_product_category_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Products whose valid lines name more than one category, with the line count per category.
+
+    A product normally belongs to one category; the rows here show where the
+    feed disagrees with itself.  One row per (product, category) of such a
+    product: its lines, and whether the category is the one of the
+    product's first line.
+    """
+    rows = valid_sales(sales_feed(spark, require_path(tables, "tables folder")), "int").dropDuplicates(DELIVERY)
+    per_category = rows.groupBy("product", "category").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(F.struct(*ARRIVAL_ORDER)).alias("_first")
+    )
+    per_product = per_category.groupBy("product").agg(
+        F.count(F.lit(1)).alias("_categories"),
+        F.min(F.struct(F.col("_first").alias("o"), F.col("category").alias("c"))).alias("_first_category"),
+    )
+    both = per_category.join(per_product.where(F.col("_categories") > 1), "product")
+    return both.select(
+        "product", "category", "lines",
+        (F.col("category") == F.col("_first_category.c")).alias("first_category"),
+    )
+
+
 def write_printed_lines(printed: DataFrame, path: str) -> None:
     """Write the printed lines as a text folder; refuses an existing path."""
     printed.select("printed").write.mode("errorifexists").text(require_path(path, "output path"))
@@ -263,3 +286,14 @@ SELECT line_id, source, count(*) OVER w AS row_count,
 FROM sales_typed WHERE quantity_int IS NOT NULL
 WINDOW w AS (PARTITION BY source ORDER BY received_at, line_id {_W})
 """
+
+# Reference SQL (DuckDB): products whose lines name several categories.
+SALES_PRODUCT_CATEGORY_CONFLICTS_SQL = f"""
+WITH {SALES_FIELDS_SQL},
+v AS (SELECT * FROM sales_typed WHERE quantity_int IS NOT NULL),
+pc AS (SELECT product, category, count(*) AS lines FROM v GROUP BY product, category),
+firsts AS (SELECT product, arg_min(category, (received_at, line_id)) AS first_cat FROM v GROUP BY product),
+multi AS (SELECT product FROM pc GROUP BY product HAVING count(*) > 1)
+SELECT pc.product, pc.category, pc.lines, pc.category = firsts.first_cat AS first_category
+FROM pc JOIN multi USING (product) JOIN firsts USING (product)
+"""

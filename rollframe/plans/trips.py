@@ -109,6 +109,23 @@ def cab_trip_running_stats(
                          "cab_id", "cab_trips")
 
 
+def trips_running_passengers_by_destination(
+    spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Running passengers and trips per destination over ongoing trips, for every ongoing trip.
+
+    The per-row form of the popular-destination question: the last row of a
+    destination holds its total, and the busiest destination is split over
+    arrival-order buckets when the feed is large.
+    """
+    _, trips, bucket = _trips(spark, tables, rows_per_bucket)
+    out = rolling(trips.where(is_ongoing()), ["destination"], ARRIVAL_ORDER, {
+        "passengers": running_sum("passenger_count"),
+        "trips": running_count(),
+    }, bucket=bucket, distinct_on=DELIVERY)
+    return out.select("line_id", "destination", "passengers", "trips")
+
+
 def cab_trip_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Final number of valid trips per cab."""
     trips = valid_trips(trip_feed(spark, require_path(tables, "tables folder")))
@@ -268,3 +285,10 @@ SELECT line_id,
                    lambda x: x IS NOT NULL) AS routes
 FROM trips
 """
+
+# Reference SQL (DuckDB): running passengers per destination over ongoing trips.
+TRIPS_RUNNING_PASSENGERS_BY_DESTINATION_SQL = f"""
+WITH {TRIP_FIELDS_SQL}
+SELECT line_id, destination, CAST(sum(passenger_count) OVER w AS BIGINT) AS passengers, count(*) OVER w AS trips
+FROM trips WHERE is_ongoing WINDOW w AS (PARTITION BY destination ORDER BY received_at, line_id {_W})
+"""

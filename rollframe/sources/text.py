@@ -17,6 +17,9 @@ from rollframe.session import require_path
 
 LINE_SEPARATOR = "\n"
 
+# Most file splits whose offsets table is broadcast (about 100 bytes each).
+MAX_BROADCAST_SPLITS = 500_000
+
 
 def write_lines(df: DataFrame, path: str, line: str | Column, order_by: list[str | Column]) -> None:
     """Write ``line`` as text, ordered by ``order_by`` across part files; refuses an existing path.
@@ -47,7 +50,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     offsets = splits.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    located = raw.join(F.broadcast(offsets), ["_file", "_block"])
+    # One small row per file split: broadcast when the count is within bounds,
+    # otherwise let the optimizer join the two sides by shuffling.
+    small = splits.count() <= MAX_BROADCAST_SPLITS
+    located = raw.join(F.broadcast(offsets) if small else offsets, ["_file", "_block"])
     return located.select(
         (F.col("_offset") + F.col("_row") - F.col("_first")).alias("position"), "line"
     )
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of the text files landing in ``folder``, as a stream of ``value``.
+
+    Run with an ``availableNow`` trigger it reads the files present and
+    stops, which is the bounded form; run with a processing-time trigger it
+    keeps picking up new files.  Files are taken oldest first, and the
+    checkpoint of the query that reads the stream records which were read.
+    """
+    reader = spark.readStream.option("lineSep", LINE_SEPARATOR).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.text(require_path(folder, "input folder"))
+
+
+def sequence(spark: SparkSession, start: int, end: int, column: str = "value") -> DataFrame:
+    """The integers from ``start`` to ``end``, both included, as BIGINT ``column``."""
+    return spark.range(start, end + 1).withColumnRenamed("id", column)

@@ -103,3 +103,19 @@ def upsert_snapshot(batch: DataFrame, epoch: int, table: str, keys: Sequence[str
         same_key = [previous[k].eqNullSafe(changed[f"_rf_changed_{k}"]) for k in keys]
         merged = previous.join(changed, same_key, "left_anti").unionByName(batch)
     merged.write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
+
+
+def print_stream(df: DataFrame, checkpoint: str, truncate: bool = False) -> StreamingQuery:
+    """Print each row of a stream as it is produced (the console sink), until stopped.
+
+    Render rows first with :func:`rollframe.functions.render.printed_tuple`
+    to get the ``(a,b,c)`` layout.  Meant for watching a feed by hand; it
+    prints on the driver and so suits small outputs only.
+    """
+    return (
+        df.writeStream.format("console")
+        .option("truncate", str(truncate).lower())
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .start()
+    )

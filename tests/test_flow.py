@@ -59,3 +59,43 @@ def test_text_round_trip_keeps_order_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert back == list(enumerate(lines))
+
+
+def test_join_from_text_files(spark, scratch):
+    from rollframe.plans.people import person_location_join_from_text
+
+    # Small made-up files in the layout of the person and place line files.
+    person = os.path.join(scratch, "person.txt")
+    place = os.path.join(scratch, "location.txt")
+    with open(person, "w") as f:
+        f.write("1,P1\n2,P2\n3,P3\n4,P4\n5,P5\n")
+    with open(place, "w") as f:
+        f.write("1,L1\n2,L2\n4,L4\n6,L6\n7,L7\n8,L8\n")
+    inner = sorted((r.id, r.name, r.location) for r in person_location_join_from_text(spark, person, place).collect())
+    assert inner == [(1, "P1", "L1"), (2, "P2", "L2"), (4, "P4", "L4")]
+    left = person_location_join_from_text(spark, person, place, "left", strategy="broadcast_second")
+    assert sorted(r.location for r in left.collect()) == ["L1", "L2", "L4", "NULL", "NULL"]
+    with pytest.raises(ValueError):
+        person_location_join_from_text(spark, None, place)
+
+
+def test_sequence_includes_both_ends(spark):
+    from rollframe.sources.text import sequence
+
+    assert [r.value for r in sequence(spark, 0, 5).collect()] == [0, 1, 2, 3, 4, 5]
+
+
+def test_text_stream_reads_landed_files_once(spark, scratch):
+    from rollframe.sources.text import stream_lines
+    from rollframe.streaming.sinks import run_available
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("1\n2\n")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_available(stream_lines(spark, folder), out, ck)
+    with open(os.path.join(folder, "b.txt"), "w") as f:
+        f.write("3\n")
+    run_available(stream_lines(spark, folder), out, ck)
+    assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["1", "2", "3"]

@@ -28,6 +28,7 @@ CASES = [
     (people, "person_location_join_printed"),
     (warehouse, "lineitem_running_avg_by_part"), (warehouse, "events_rolling_value_by_user"),
     (warehouse, "customer_orders_left_fill"), (warehouse, "customer_orders_full_fill"),
+    (trips, "trips_running_passengers_by_destination"), (sales, "sales_product_category_conflicts"),
     (feeds, "feed_line_quarantine"), (feeds, "redelivered_line_report"), (feeds, "text_lines_roundtrip"),
 ]
 
