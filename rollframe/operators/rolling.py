@@ -255,7 +255,11 @@ def rolling(
     if distinct_on:
         # Copies share their key and bucket, so they meet in one partition
         # of the shuffle the window needs anyway: no extra shuffle of the rows.
-        rows = rows.repartition(*part).dropDuplicates([*part, *distinct_on])
+        # Copies agree on every column, so grouping them by the window's own
+        # partition and order columns first leaves the rows sorted the way
+        # the window needs them: one sort serves both.
+        dedup = list(dict.fromkeys([*part, *order_by, *distinct_on]))
+        rows = rows.repartition(*part).dropDuplicates(dedup)
     for k in keys:
         if k in aggs:
             raise ValueError(f"aggregate {k!r} would replace a key column")
