@@ -119,6 +119,19 @@ def _order_number(c: Column, dt: T.DataType) -> Column:
     raise TypeError(f"order column of type {dt.simpleString()} cannot be reversed")
 
 
+def _reversed(name: str, dt: T.DataType) -> Column:
+    """A column that orders opposite to ``name``.
+
+    Whole numbers (and timestamps as microseconds) are bit-inverted, which
+    reverses their order without the overflow that negating the smallest
+    BIGINT would raise; fractional numbers are negated.
+    """
+    n = _order_number(F.col(name), dt)
+    if isinstance(dt, (T.FractionalType,)):
+        return -n
+    return F.bitwise_not(n.cast("bigint"))
+
+
 class _Plan:
     """Contributions, combiners and finishers of a set of rolling aggregates."""
 
@@ -130,10 +143,7 @@ class _Plan:
         self._order_by = list(order_by)
 
     def reversed_order(self) -> Column:
-        return F.struct(*[
-            (-_order_number(F.col(c), self.types[c])).alias(f"o{i}")
-            for i, c in enumerate(self._order_by)
-        ])
+        return F.struct(*[_reversed(c, self.types[c]).alias(f"o{i}") for i, c in enumerate(self._order_by)])
 
     def states(self) -> list[tuple[str, str, Column]]:
         """(state column, combine kind, per-row contribution) for every aggregate."""

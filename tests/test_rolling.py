@@ -112,3 +112,10 @@ def test_plain_rolling_plan_is_one_exchange_without_python(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_max_by_handles_extreme_order_values(spark):
+    rows = [("k", -9223372036854775808, 5), ("k", 0, 5), ("k", 9223372036854775807, 1)]
+    df = spark.createDataFrame(rows, "key string, seq long, value int")
+    out = rolling(df, ["key"], ["seq"], {"best": running_max_by("seq", "value")})
+    assert [r.best for r in out.orderBy("seq").collect()] == [-9223372036854775808] * 3
