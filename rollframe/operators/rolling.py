@@ -33,9 +33,11 @@ from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows that one (key, bucket) window task should handle at most, before a
-# table is split into arrival-order buckets.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Rows per arrival-order bucket.  Below this many rows a table is not split:
+# even a key holding a third of all rows then gives a window task of under
+# three million rows, which one task sorts comfortably, while splitting would
+# cost a second pass over the input for the bucket totals.
+DEFAULT_ROWS_PER_BUCKET = 8_000_000
 
 _KEY = "_rf_key"
 _BUCKET = "_rf_bucket"
