@@ -259,11 +259,19 @@ def rolling(
     states = plan.states()
     # An aggregate replaces an input column of the same name.
     base_cols = [c for c in df.columns if c not in aggs]
-    rows = _with_key(df, keys)
-    part = [_KEY] if bucket is None else [_KEY, _BUCKET]
-    if bucket is not None:
-        rows = rows.withColumn(_BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(-1).cast("bigint")))
-    rows = rows.select(*base_cols, *part, *[c.alias(n) for n, _, c in states])
+    for k in keys:
+        if k in aggs:
+            raise ValueError(f"aggregate {k!r} would replace a key column")
+    if bucket is None:
+        # Window partitioning and grouping already treat a null key as one group.
+        rows, part = df, list(keys)
+    else:
+        rows = _with_key(df, keys).withColumn(
+            _BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(-1).cast("bigint"))
+        )
+        part = [_KEY, _BUCKET]
+    extra = [p for p in part if p not in base_cols]
+    rows = rows.select(*base_cols, *extra, *[c.alias(n) for n, _, c in states])
     if distinct_on:
         # Copies share their key and bucket, so they meet in one partition
         # of the shuffle the window needs anyway: no extra shuffle of the rows.
@@ -272,9 +280,6 @@ def rolling(
         # the window needs them: one sort serves both.
         dedup = list(dict.fromkeys([*part, *order_by, *distinct_on]))
         rows = rows.repartition(*part).dropDuplicates(dedup)
-    for k in keys:
-        if k in aggs:
-            raise ValueError(f"aggregate {k!r} would replace a key column")
 
     window = (
         Window.partitionBy(*part)
