@@ -55,7 +55,9 @@ def lineitem_running_avg_by_part(
     """
     sales = lineitem_as_sales(spark, tables)
     order = LINEITEM_ORDER + [c for c in SCHEMAS["lineitem"].fieldNames() if c not in LINEITEM_ORDER]
-    bucket = order_buckets(sales, "l_shipdate", rows_per_bucket)
+    # Sized on the line items alone: the join only drops rows.
+    items = read_table(spark, require_path(tables, "tables folder"), "lineitem")
+    bucket = order_buckets(items, "l_shipdate", rows_per_bucket)
     out = rolling(sales, ["product"], order, {
         "month": first_value("month_value"),
         "category": first_value("category_value"),
