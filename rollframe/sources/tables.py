@@ -115,6 +115,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
+# Files per micro-batch when the caller does not say: a backlog is worked
+# off in several bounded micro-batches rather than one unbounded one.
+DEFAULT_MAX_FILES_PER_TRIGGER = 32
+
+
 def read_table_stream(
     spark: SparkSession,
     source: str,
@@ -125,14 +130,17 @@ def read_table_stream(
 
     ``source`` is a folder holding ``<name>.parquet`` either as one file or
     as a folder of part files (new parts are picked up as they land).  Files
-    are taken oldest first, which is the landing order of a feed.
+    are taken oldest first, which is the landing order of a feed, at most
+    ``max_files_per_trigger`` per micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER))
     root = require_path(source, "stream source folder").rstrip("/")
-    import os
-
-    if os.path.isdir(f"{root}/{name}.parquet"):
-        return reader.parquet(f"{root}/{name}.parquet")
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    path = f"{root}/{name}.parquet"
+    # A stream source reads folders; a single landed file is read through
+    # its parent folder with a name filter.  Spark's own listing tells the
+    # two apart on any file system.
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
