@@ -1,8 +1,6 @@
 import warnings
 
 import pytest
-from pyspark.sql import functions as F
-
 from rollframe.operators.joins import STRATEGIES, JoinStrategyWarning, join_filled
 
 PEOPLE = [(1, "P1"), (2, "P2"), (3, "P3"), (4, "P4"), (5, "P5")]
@@ -69,4 +67,3 @@ def test_broadcast_is_planned_only_under_the_limit(spark):
     assert "BroadcastHashJoin" in plan.toString()
     with pytest.raises(ValueError):
         join_filled(a, b, ["id"], "inner", strategy="no_such_strategy")
-    assert F is not None
