@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 _NO_KEY = object()
@@ -104,3 +104,129 @@ def rolling_reduce(
         return seed(row) if acc is first else reduce(acc, row)
 
     return rolling_fold(df, keys, order_by, lambda: first, fold, result, emit, keep, distinct_on)
+
+
+_KEY = "_rf_key"
+_BUCKET = "_rf_bucket"
+_TOTAL = "_rf_total"
+
+
+def rolling_scan(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    lift: Callable[[dict[str, Any]], Any],
+    combine: Callable[[Any, Any], Any],
+    result: T.StructType,
+    emit: Callable[[Any], Sequence[Any]],
+    keep: Sequence[str] = (),
+    bucket: Column | None = None,
+    distinct_on: Sequence[str] | None = None,
+) -> DataFrame:
+    """Running value of an associative user function, with hot keys split into buckets.
+
+    ``lift(row)`` turns a row into a value and ``combine(a, b)`` merges the
+    values of two consecutive runs of rows; it must be associative, so that
+    any grouping of a key's rows gives the same result.  The value after a
+    row is the combination of the lifts of the key's rows so far.
+
+    With ``bucket`` (a column that never decreases along the order, see
+    :func:`rollframe.operators.rolling.order_buckets`) every ``(key, bucket)``
+    segment is folded in its own task: a first pass computes each segment's
+    total, a small per-key pass turns the totals into carry-ins, and a second
+    pass folds each segment again from its carry-in.  Both passes read the
+    same shuffle of the rows.
+    """
+    import pickle
+
+    from pyspark.sql import functions as F
+
+    if bucket is None:
+        def fold(acc: Any, row: dict[str, Any]) -> Any:
+            lifted = lift(row)
+            return lifted if acc is _NO_KEY else combine(acc, lifted)
+
+        return rolling_fold(df, keys, order_by, lambda: _NO_KEY, fold, result, emit, keep, distinct_on)
+
+    inputs = df.schema
+    key_names, order, keep_names = list(keys), list(order_by), list(keep)
+    # The key travels as the JSON text of its fields: one plain string per
+    # row for pandas, equal exactly when the keys are equal (nulls included).
+    rows = df.withColumn(_KEY, F.to_json(F.struct(*[F.col(k) for k in key_names]))).withColumn(
+        _BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(-1).cast("bigint"))
+    )
+    rows = rows.repartition(_KEY, _BUCKET)
+    if distinct_on:
+        rows = rows.dropDuplicates(list(dict.fromkeys([_KEY, _BUCKET, *order, *distinct_on])))
+    columns = rows.columns
+    totals_schema = T.StructType([
+        T.StructField(_KEY, T.StringType()),
+        T.StructField(_BUCKET, T.LongType()),
+        T.StructField(_TOTAL, T.BinaryType()),
+    ])
+
+    def segment_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current: Any = _NO_KEY
+        acc: Any = _NO_KEY
+        done = []
+        for pdf in batches:
+            for row in _records(pdf[columns]):
+                seg = (row[_KEY], row[_BUCKET])
+                if seg != current:
+                    if current is not _NO_KEY:
+                        done.append((current[0], current[1], pickle.dumps(acc)))
+                    current, acc = seg, _NO_KEY
+                lifted = lift(row)
+                acc = lifted if acc is _NO_KEY else combine(acc, lifted)
+            if done:
+                yield pd.DataFrame(done, columns=totals_schema.fieldNames())
+                done = []
+        if current is not _NO_KEY:
+            yield pd.DataFrame([(current[0], current[1], pickle.dumps(acc))], columns=totals_schema.fieldNames())
+
+    ordered = rows.sortWithinPartitions(_KEY, _BUCKET, *order)
+    totals = ordered.mapInPandas(segment_totals, totals_schema)
+
+    carry_schema = T.StructType([
+        T.StructField(_KEY, T.StringType()),
+        T.StructField(_BUCKET, T.LongType()),
+        T.StructField("_rf_carry", T.BinaryType()),
+    ])
+
+    def carry_ins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Totals arrive sorted by key and bucket; each key's carry restarts.
+        current: Any = _NO_KEY
+        acc: Any = _NO_KEY
+        for pdf in batches:
+            carried = []
+            for key, blob in zip(pdf[_KEY], pdf[_TOTAL]):
+                if key != current:
+                    current, acc = key, _NO_KEY
+                carried.append(None if acc is _NO_KEY else pickle.dumps(acc))
+                total = pickle.loads(blob)
+                acc = total if acc is _NO_KEY else combine(acc, total)
+            yield pd.DataFrame({_KEY: pdf[_KEY].values, _BUCKET: pdf[_BUCKET].values, "_rf_carry": carried})
+
+    carry = totals.repartition(_KEY).sortWithinPartitions(_KEY, _BUCKET).mapInPandas(carry_ins, carry_schema)
+    out_schema = T.StructType([inputs[c] for c in keep_names] + list(result.fields))
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current: Any = _NO_KEY
+        acc: Any = _NO_KEY
+        for pdf in batches:
+            out = []
+            for row in _records(pdf):
+                seg = (row[_KEY], row[_BUCKET])
+                if seg != current:
+                    current = seg
+                    acc = _NO_KEY if row["_rf_carry"] is None else pickle.loads(row["_rf_carry"])
+                lifted = lift(row)
+                acc = lifted if acc is _NO_KEY else combine(acc, lifted)
+                out.append([row[c] for c in keep_names] + list(emit(acc)))
+            yield pd.DataFrame(out, columns=out_schema.fieldNames())
+
+    # The carry-ins are the build side, so the rows stream through the join
+    # and keep their (key, bucket) partitioning: a hot key stays split.
+    joined = rows.join(carry.hint("shuffle_hash"), [_KEY, _BUCKET], "inner")
+    joined = joined.sortWithinPartitions(_KEY, _BUCKET, *order)
+    return joined.mapInPandas(finish, out_schema)

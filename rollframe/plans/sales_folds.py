@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollframe.operators.reduce import rolling_fold, rolling_reduce
+from rollframe.operators.reduce import rolling_fold, rolling_reduce, rolling_scan
 from rollframe.operators.rolling import (
     DEFAULT_ROWS_PER_BUCKET,
     first_value,
@@ -67,19 +67,46 @@ def category_fold(acc: tuple, row: dict) -> tuple:
     return rows + 1, total + int(row["quantity"]), months if month in months else months + [month]
 
 
-def user_fold_rolling(spark: SparkSession, tables: str, fold=category_fold, initial=None) -> DataFrame:
+def category_record(row: dict) -> tuple:
+    """The category record of a single line."""
+    return 1, int(row["quantity"]), [row["month"]]
+
+
+def merge_category_records(a: tuple, b: tuple) -> tuple:
+    """The record of two consecutive runs of lines (associative)."""
+    return a[0] + b[0], a[1] + b[1], a[2] + [m for m in b[2] if m not in a[2]]
+
+
+def category_values(acc: tuple) -> tuple:
+    return acc[0], acc[1], list(acc[2])
+
+
+def user_fold_rolling(
+    spark: SparkSession, tables: str, fold=category_fold, initial=None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
     """A caller-given fold over each category's valid sales lines, emitted after every line.
 
     By default the fold builds the record of rows, total quantity and months
     seen from the initial ``(0, 0, [])``, i.e. the same values as
-    :func:`sales_fold_by_category`, but computed by walking each category's
-    lines in order with plain Python.
+    :func:`sales_fold_by_category`.  That fold can also be written as a
+    record per line plus an associative merge, so by default it runs split:
+    each arrival-order bucket of a category is folded in its own task.  A
+    caller-given ``fold`` is walked through each category's lines in order.
     """
-    rows = valid_sales(sales_feed(spark, require_path(tables, "tables folder")), "int")
+    feed = sales_feed(spark, require_path(tables, "tables folder"))
+    rows = valid_sales(feed, "int")
+    emit = category_values
+    if fold is category_fold and initial is None:
+        bucket = order_buckets(feed, "received_at", rows_per_bucket)
+        return rolling_scan(
+            rows, ["category"], ARRIVAL_ORDER, category_record, merge_category_records, CATEGORY_FOLD,
+            emit=emit, keep=["line_id", "category"], bucket=bucket, distinct_on=DELIVERY,
+        )
     start = initial or (lambda: (0, 0, []))
     return rolling_fold(
         rows, ["category"], ARRIVAL_ORDER, start, fold, CATEGORY_FOLD,
-        emit=lambda acc: (acc[0], acc[1], list(acc[2])), keep=["line_id", "category"], distinct_on=DELIVERY,
+        emit=emit, keep=["line_id", "category"], distinct_on=DELIVERY,
     )
 
 
@@ -115,14 +142,44 @@ def rising_streak(acc: tuple, row: dict) -> tuple:
     return q, streak, max(longest, streak)
 
 
-def user_reducer_rolling(spark: SparkSession, tables: str, reducer=rising_streak) -> DataFrame:
+def streak_of_line(row: dict) -> tuple:
+    """Run summary of one line: (first, last, leading run, trailing run, longest run, all rising)."""
+    q = int(row["quantity"])
+    return q, q, 1, 1, 1, True
+
+
+def merge_streaks(a: tuple, b: tuple) -> tuple:
+    """Run summary of two consecutive runs of lines (associative).
+
+    The trailing run is the streak ending at the last line; the longest run
+    is the longest streak so far.
+    """
+    joins = a[1] <= b[0]
+    lead = a[2] + b[2] if a[5] and joins else a[2]
+    trail = b[3] + a[3] if b[5] and joins else b[3]
+    longest = max(a[4], b[4], a[3] + b[2] if joins else 0)
+    return a[0], b[1], lead, trail, longest, a[5] and b[5] and joins
+
+
+def user_reducer_rolling(
+    spark: SparkSession, tables: str, reducer=rising_streak, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
     """A caller-given, order-dependent reducer per landed file, emitted after every valid line.
 
     By default it tracks how many lines in a row a file's quantities have
-    not decreased, and the longest such run so far.
+    not decreased, and the longest such run so far.  That reducer also has
+    an associative form (a run summary per line and a merge of consecutive
+    summaries), so by default it runs split over arrival-order buckets; a
+    caller-given ``reducer`` is walked through each file's lines in order.
     """
-    rows = valid_sales(sales_feed(spark, require_path(tables, "tables folder")), "int")
+    feed = sales_feed(spark, require_path(tables, "tables folder"))
+    rows = valid_sales(feed, "int")
+    keep = ["line_id", "source", "quantity"]
+    if reducer is rising_streak:
+        bucket = order_buckets(feed, "received_at", rows_per_bucket)
+        return rolling_scan(rows, ["source"], ARRIVAL_ORDER, streak_of_line, merge_streaks, STREAK,
+                            emit=lambda acc: (acc[3], acc[4]), keep=keep, bucket=bucket, distinct_on=DELIVERY)
     return rolling_fold(
         rows, ["source"], ARRIVAL_ORDER, lambda: (None, 0, 0), reducer, STREAK,
-        emit=lambda acc: (acc[1], acc[2]), keep=["line_id", "source", "quantity"], distinct_on=DELIVERY,
+        emit=lambda acc: (acc[1], acc[2]), keep=keep, distinct_on=DELIVERY,
     )

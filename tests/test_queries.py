@@ -127,3 +127,17 @@ def test_rising_streak_reducer_equals_sequential_loop(spark, sf0001):
 def test_missing_tables_folder_fails_clearly(spark):
     with pytest.raises(ValueError, match="missing"):
         sales.sales_running_avg_by_product(spark, None)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [400, 5000])
+def test_split_user_functions_equal_sequential_walks(spark, odd, rows_per_bucket):
+    from rollframe.plans.sales_folds import category_fold, rising_streak
+
+    def walk(fold):
+        return sales_folds.user_fold_rolling(spark, odd, fold=lambda acc, row: fold(acc, row))
+
+    split_fold = rows_of(sales_folds.user_fold_rolling(spark, odd, rows_per_bucket=rows_per_bucket).toPandas())
+    assert split_fold == rows_of(walk(category_fold).toPandas())
+    split_streak = rows_of(sales_folds.user_reducer_rolling(spark, odd, rows_per_bucket=rows_per_bucket).toPandas())
+    sequential = sales_folds.user_reducer_rolling(spark, odd, reducer=lambda acc, row: rising_streak(acc, row))
+    assert split_streak == rows_of(sequential.toPandas())
