@@ -230,3 +230,140 @@ def rolling_scan(
     joined = rows.join(carry.hint("shuffle_hash"), [_KEY, _BUCKET], "inner")
     joined = joined.sortWithinPartitions(_KEY, _BUCKET, *order)
     return joined.mapInPandas(finish, out_schema)
+
+
+def rolling_monotone_reduce(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    seed: Callable[[dict[str, Any]], Any],
+    reduce: Callable[[Any, dict[str, Any]], Any],
+    lower: Any,
+    upper: Any,
+    result: T.StructType,
+    emit: Callable[[Any], Sequence[Any]],
+    keep: Sequence[str] = (),
+    bucket: Column | None = None,
+    distinct_on: Sequence[str] | None = None,
+) -> DataFrame:
+    """:func:`rolling_reduce` for a reducer that is monotone in its accumulator, split exactly.
+
+    Requires ``reduce(a, row) <= reduce(b, row)`` whenever ``a <= b`` (as
+    computed, rounding included) and every accumulator of the key to lie in
+    ``[lower, upper]``.  An exponentially smoothed value is such a reducer.
+
+    With ``bucket``, each ``(key, bucket)`` segment is reduced in its own
+    task from both ``lower`` and ``upper``.  Once the two runs meet, every
+    possible incoming accumulator leads to that same value, so the segment's
+    end value is known exactly without its predecessor; the rows before the
+    meeting point are kept only while the runs differ.  A small per-key pass
+    then chains the segments, replaying the few kept rows of any segment
+    whose runs never met, and a second pass reduces each segment again from
+    its exact incoming accumulator.  The result equals a sequential walk of
+    each key, value for value.
+    """
+    import pickle
+
+    from pyspark.sql import functions as F
+
+    if bucket is None:
+        return rolling_reduce(df, keys, order_by, seed, reduce, result, emit, keep, distinct_on)
+
+    inputs = df.schema
+    key_names, order, keep_names = list(keys), list(order_by), list(keep)
+    rows = df.withColumn(_KEY, F.to_json(F.struct(*[F.col(k) for k in key_names]))).withColumn(
+        _BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(-1).cast("bigint"))
+    )
+    rows = rows.repartition(_KEY, _BUCKET)
+    if distinct_on:
+        rows = rows.dropDuplicates(list(dict.fromkeys([_KEY, _BUCKET, *order, *distinct_on])))
+    columns = rows.columns
+    summary_schema = T.StructType([
+        T.StructField(_KEY, T.StringType()),
+        T.StructField(_BUCKET, T.LongType()),
+        T.StructField(_TOTAL, T.BinaryType()),
+    ])
+
+    def summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        segment: Any = _NO_KEY
+        seeded = low = high = None
+        pending: list = []
+        done = []
+
+        def close() -> None:
+            met = low == high
+            done.append((segment[0], segment[1], pickle.dumps((seeded, met, high if met else None, pending))))
+
+        for pdf in batches:
+            for row in _records(pdf[columns]):
+                seg = (row[_KEY], row[_BUCKET])
+                if seg != segment:
+                    if segment is not _NO_KEY:
+                        close()
+                    segment, seeded, low, high, pending = seg, None, lower, upper, []
+                seeded = seed(row) if seeded is None else reduce(seeded, row)
+                if low != high:
+                    pending.append({c: row[c] for c in columns if c not in (_KEY, _BUCKET)})
+                    low, high = reduce(low, row), reduce(high, row)
+                    if low == high:
+                        pending = []
+                else:
+                    # The runs have met: one run carries on to the segment's end.
+                    low = high = reduce(high, row)
+            if done:
+                yield pd.DataFrame(done, columns=summary_schema.fieldNames())
+                done = []
+        if segment is not _NO_KEY:
+            close()
+            yield pd.DataFrame(done, columns=summary_schema.fieldNames())
+
+    ordered = rows.sortWithinPartitions(_KEY, _BUCKET, *order)
+    totals = ordered.mapInPandas(summaries, summary_schema)
+    carry_schema = T.StructType([
+        T.StructField(_KEY, T.StringType()),
+        T.StructField(_BUCKET, T.LongType()),
+        T.StructField("_rf_carry", T.BinaryType()),
+    ])
+
+    def carry_ins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current: Any = _NO_KEY
+        acc: Any = None
+        for pdf in batches:
+            carried = []
+            for key, blob in zip(pdf[_KEY], pdf[_TOTAL]):
+                seeded, met, end, pending = pickle.loads(blob)
+                if key != current:
+                    current = key
+                    carried.append(None)
+                    acc = seeded
+                    continue
+                carried.append(pickle.dumps(acc))
+                if met:
+                    acc = end
+                else:
+                    for row in pending:
+                        acc = reduce(acc, row)
+            yield pd.DataFrame({_KEY: pdf[_KEY].values, _BUCKET: pdf[_BUCKET].values, "_rf_carry": carried})
+
+    carry = totals.repartition(_KEY).sortWithinPartitions(_KEY, _BUCKET).mapInPandas(carry_ins, carry_schema)
+    out_schema = T.StructType([inputs[c] for c in keep_names] + list(result.fields))
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        segment: Any = _NO_KEY
+        acc: Any = None
+        for pdf in batches:
+            out = []
+            for row in _records(pdf):
+                seg = (row[_KEY], row[_BUCKET])
+                if seg != segment:
+                    segment = seg
+                    acc = None if row["_rf_carry"] is None else pickle.loads(row["_rf_carry"])
+                    first_of_key = row["_rf_carry"] is None
+                else:
+                    first_of_key = False
+                acc = seed(row) if first_of_key else reduce(acc, row)
+                out.append([row[c] for c in keep_names] + list(emit(acc)))
+            yield pd.DataFrame(out, columns=out_schema.fieldNames())
+
+    joined = rows.join(carry.hint("shuffle_hash"), [_KEY, _BUCKET], "inner")
+    return joined.sortWithinPartitions(_KEY, _BUCKET, *order).mapInPandas(finish, out_schema)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollframe.operators.reduce import rolling_fold, rolling_reduce, rolling_scan
+from rollframe.operators.reduce import rolling_fold, rolling_monotone_reduce, rolling_scan
 from rollframe.operators.rolling import (
     DEFAULT_ROWS_PER_BUCKET,
     first_value,
@@ -113,18 +113,33 @@ def user_fold_rolling(
 EMA = T.StructType([T.StructField("ema", T.DoubleType())])
 
 
-def sales_quantity_ema_by_product(spark: SparkSession, tables: str, weight: float = 0.5) -> DataFrame:
+# Every smoothed quantity lies between the smallest and largest INT quantity;
+# these bounds hold with room to spare for rounding.
+EMA_BOUNDS = (-(2.0 ** 32), 2.0 ** 32)
+
+
+def sales_quantity_ema_by_product(
+    spark: SparkSession, tables: str, weight: float = 0.5, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
     """Per product, the exponentially smoothed quantity after every valid line.
 
     Seeds with the product's first quantity; each later line gives
-    ``(1 - weight) * previous + weight * quantity``.
+    ``(1 - weight) * previous + weight * quantity``, evaluated in arrival
+    order exactly as a sequential walk would.  The step is monotone in the
+    previous value and forgets it geometrically, so a busy product is split
+    over arrival-order buckets without changing a single value (see
+    :func:`rollframe.operators.reduce.rolling_monotone_reduce`).
     """
-    rows = valid_sales(sales_feed(spark, require_path(tables, "tables folder")), "int")
-    return rolling_reduce(
+    feed = sales_feed(spark, require_path(tables, "tables folder"))
+    rows = valid_sales(feed, "int")
+    bucket = order_buckets(feed, "received_at", rows_per_bucket)
+    return rolling_monotone_reduce(
         rows, ["product"], ARRIVAL_ORDER,
         seed=lambda r: float(r["quantity"]),
         reduce=lambda acc, r: (1.0 - weight) * acc + weight * float(r["quantity"]),
-        result=EMA, emit=lambda acc: (acc,), keep=["line_id", "product", "quantity"], distinct_on=DELIVERY,
+        lower=EMA_BOUNDS[0], upper=EMA_BOUNDS[1],
+        result=EMA, emit=lambda acc: (acc,), keep=["line_id", "product", "quantity"],
+        bucket=bucket, distinct_on=DELIVERY,
     )
 
 

@@ -141,3 +141,14 @@ def test_split_user_functions_equal_sequential_walks(spark, odd, rows_per_bucket
     split_streak = rows_of(sales_folds.user_reducer_rolling(spark, odd, rows_per_bucket=rows_per_bucket).toPandas())
     sequential = sales_folds.user_reducer_rolling(spark, odd, reducer=lambda acc, row: rising_streak(acc, row))
     assert split_streak == rows_of(sequential.toPandas())
+
+
+@pytest.mark.parametrize("rows_per_bucket", [150, 3000])
+def test_split_ema_equals_sequential_value_for_value(spark, odd, rows_per_bucket):
+    split = rows_of(sales_folds.sales_quantity_ema_by_product(spark, odd, rows_per_bucket=rows_per_bucket).toPandas())
+    whole = rows_of(sales_folds.sales_quantity_ema_by_product(spark, odd).toPandas())
+    assert split == whole
+    raw = sales_folds.sales_quantity_ema_by_product(spark, odd, rows_per_bucket=rows_per_bucket).toPandas()
+    plain = sales_folds.sales_quantity_ema_by_product(spark, odd).toPandas()
+    merged = raw.merge(plain, on="line_id")
+    assert (merged["ema_x"].to_numpy() == merged["ema_y"].to_numpy()).all()
