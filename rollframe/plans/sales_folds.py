@@ -3,8 +3,9 @@
 ``sales_fold_by_category`` is built from associative pieces (a running count
 and sum, and the months marked where they first appear per category), so it
 splits hot categories like every other rolling job.  The other jobs run
-caller-supplied Python functions through :mod:`rollframe.operators.reduce`,
-which walks each key's rows in order.
+Python functions through :mod:`rollframe.operators.reduce`: in an
+associative form or as a monotone reducer they are split over arrival-order
+buckets; a caller's own function is walked through each key's rows in order.
 """
 
 from __future__ import annotations
