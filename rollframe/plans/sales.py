@@ -47,9 +47,9 @@ def sales_running_avg_by_product(
 ) -> DataFrame:
     """Running mean quantity per product, labelled with the product's first month and category.
 
-    This is what the sales job computes: its second key selection replaces
-    the first, so the running average is keyed by product alone, and the
-    reducer keeps the labels of the product's first line.
+    The average is keyed by product alone; every row carries the month and
+    category of the product's first line, the way a reducer that keeps its
+    accumulator's labels would report them.
     """
     out = _running(spark, tables, "double", ["product"], {
         "first_month": first_value("month"),
@@ -65,7 +65,7 @@ def sales_running_avg_by_product(
 def sales_avg_by_month_category(
     spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
-    """Running mean quantity per (month, category), as the sales job's comments describe it."""
+    """Running mean quantity per (month, category), for every valid line."""
     out = _running(spark, tables, "double", ["month", "category"],
                    {"avg_quantity": running_avg("quantity")}, rows_per_bucket)
     return out.select("line_id", "month", "category", "avg_quantity")

@@ -1,10 +1,10 @@
 """Cab-trip analyses: running and final results per destination, pickup, cab and driver.
 
-The trip job answers three questions for every trip it reads, each keyed
-differently: the first trip seen for the trip's destination, the running
-passengers per trip at its pickup, and the running number of trips of its
-cab.  The described questions (most popular destination, passengers per
-trip per driver, both over ongoing trips only) are separate jobs here.
+For every trip three running results are kept, each keyed differently: the
+first trip seen for the trip's destination, the running passengers per trip
+at its pickup, and the running number of trips of its cab.  The most popular
+destination and the passengers per trip of each driver, both over ongoing
+trips only, are jobs of their own.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def trips_avg_passengers_by_driver(
 def cab_trip_running_stats(
     spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
-    """The trip job's three results for every trip, from one parse of the feed.
+    """The three per-trip running results side by side, from one parse of the feed.
 
     The three rolling aggregates run one after the other over the same rows,
     each with its own key; each one shuffles the rows once by its key, and no

@@ -98,7 +98,7 @@ def cab_trip_stream(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
 ) -> DataFrame:
-    """The trip job's three running results as three result streams, joined by line for reading.
+    """The three per-trip running results as three result streams, joined by line for reading.
 
     ``sink`` and ``checkpoint`` are parent folders holding one folder per
     result stream.
