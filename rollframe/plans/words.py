@@ -77,10 +77,11 @@ def distinct_words_approx(spark: SparkSession, tables: str, relative_error: floa
     """Estimated number of distinct words per terminal channel (HyperLogLog++).
 
     Each task builds a fixed-size sketch per channel and the sketches merge
-    after the shuffle, so memory does not grow with the vocabulary.
+    after the shuffle, so memory does not grow with the vocabulary.  A
+    redelivered line repeats words already counted, so copies need no
+    removal here and the lines are never shuffled.
     """
-    lines = word_feed(spark, tables).dropDuplicates(["line_id"])
-    words = tokenize(lines, "line", ["channel"])
+    words = tokenize(word_feed(spark, tables), "line", ["channel"])
     return words.groupBy("channel").agg(
         F.approx_count_distinct("word", relative_error).cast("double").alias("est_distinct")
     )
