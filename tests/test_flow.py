@@ -99,3 +99,23 @@ def test_text_stream_reads_landed_files_once(spark, scratch):
         f.write("3\n")
     run_available(stream_lines(spark, folder), out, ck)
     assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["1", "2", "3"]
+
+
+def test_print_stream_prints_rendered_rows(spark, scratch):
+    from rollframe.functions.render import printed_tuple
+    from rollframe.sources.text import stream_lines
+    from rollframe.streaming.sinks import print_stream
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("x\ny\n")
+    rendered = stream_lines(spark, folder).select(printed_tuple("value", F.length("value")).alias("row"))
+    query = print_stream(rendered, os.path.join(scratch, "ck"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+    batch = spark.read.text(folder).select(printed_tuple("value", F.length("value")).alias("row"))
+    assert sorted(r.row for r in batch.collect()) == ["(x,1)", "(y,1)"]
