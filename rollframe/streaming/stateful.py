@@ -41,61 +41,79 @@ def _result_type(a: Running, schema: T.StructType) -> T.DataType:
     raise ValueError(f"rolling kind {a.kind!r} is not available on streams")
 
 
-def _numbers(s: pd.Series, integral: bool) -> pd.Series:
-    return s.astype("Int64") if integral else s.astype("float64")
+def _values(column: np.ndarray, integral: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Values as float64 or int64 with nulls replaced by 0, and the mask of present values."""
+    present = ~pd.isna(column)
+    if integral:
+        values = np.where(present, column, 0).astype("int64")
+    else:
+        values = np.where(present, column, 0.0).astype("float64")
+    return values, present
+
+
+def _nullable(values: np.ndarray, present: np.ndarray, integral: bool) -> pd.Series:
+    out = pd.Series(values).astype("Int64" if integral else "float64")
+    return out.where(present)
+
 
+def _running_sum(column: np.ndarray, carried, integral: bool):
+    """Running sum of non-null values continuing from ``carried`` (None: nothing yet).
 
-def _running_sum(v: pd.Series, carried, integral: bool):
-    """Running sum of non-null values continuing from ``carried`` (None: nothing yet)."""
-    seed = pd.Series([carried if carried is not None else 0])
-    vals = pd.concat([_numbers(seed, integral), _numbers(v, integral).fillna(0)], ignore_index=True)
-    sums = vals.cumsum().iloc[1:].reset_index(drop=True)
-    seen = v.notna().cumsum().reset_index(drop=True) + (1 if carried is not None else 0)
-    out = sums.where(seen > 0)
-    last = out.iloc[-1]
-    return out, (None if pd.isna(last) else (int(last) if integral else float(last)))
+    The carried sum is added first and the values in order, as one
+    sequential sum over the key's whole history would add them.
+    """
+    values, present = _values(column, integral)
+    seed = np.array([carried if carried is not None else 0], dtype=values.dtype)
+    sums = np.concatenate([seed, values]).cumsum()[1:]
+    seen = present.cumsum() + (1 if carried is not None else 0)
+    last = None if seen[-1] == 0 else (int(sums[-1]) if integral else float(sums[-1]))
+    return _nullable(sums, seen > 0, integral), last
 
 
-def _running_count(v: pd.Series | None, n: int, carried):
+def _running_count(column: np.ndarray | None, n: int, carried):
     start = carried or 0
-    counts = (pd.Series(np.ones(n, dtype="int64")) if v is None else v.notna().astype("int64").reset_index(drop=True))
-    out = counts.cumsum() + start
-    return out, int(out.iloc[-1])
+    counts = np.arange(1, n + 1, dtype="int64") if column is None else (~pd.isna(column)).cumsum()
+    out = counts + start
+    return pd.Series(out, dtype="int64"), int(out[-1])
 
 
-def _running_extreme(v: pd.Series, carried, smallest: bool, integral: bool):
-    vals = _numbers(v, integral).reset_index(drop=True)
-    run = (vals.cummin() if smallest else vals.cummax()).ffill()
+def _running_extreme(column: np.ndarray, carried, smallest: bool, integral: bool):
+    present = ~pd.isna(column)
+    values = np.where(present, column, np.nan).astype("float64")
     if carried is not None:
-        run = run.fillna(carried).clip(upper=carried) if smallest else run.fillna(carried).clip(lower=carried)
-    last = run.iloc[-1]
-    return run, (None if pd.isna(last) else (int(last) if integral else float(last)))
+        values = np.concatenate([[float(carried)], values])
+    run = (np.fmin if smallest else np.fmax).accumulate(values)
+    if carried is not None:
+        run = run[1:]
+    have = ~np.isnan(run)
+    last = None if not have[-1] else (int(run[-1]) if integral else float(run[-1]))
+    return _nullable(np.where(have, run, 0), have, integral), last
 
 
-def _running_by(value: pd.Series, by: pd.Series, carried, smallest: bool, integral: bool):
+def _running_by(value: np.ndarray, by: np.ndarray, carried, smallest: bool, integral: bool):
     """Earliest row holding the running extreme of ``by``; carried is (by, value) or None."""
-    b = _numbers(by, integral).reset_index(drop=True)
-    value = value.reset_index(drop=True)
-    seed = None if carried is None else carried[0]
-    run, _ = _running_extreme(b, seed, smallest, integral)
-    before = run.shift(1)
-    if seed is not None:
-        before.iloc[0] = seed
+    present = ~pd.isna(by)
+    b = np.where(present, by, np.nan).astype("float64")
+    best = np.nan if carried is None else float(carried[0])
+    prefix = np.concatenate([[best], b])
+    run = (np.fmin if smallest else np.fmax).accumulate(prefix)
+    before = run[:-1]
     better = (b < before) if smallest else (b > before)
-    wins = b.notna() & (before.isna() | better.fillna(False))
-    idx = pd.Series(np.where(wins.to_numpy(dtype=bool), np.arange(len(b)), np.nan)).ffill()
-    out = pd.Series([None] * len(b), dtype=object)
-    have = idx.notna()
-    out[have] = value.to_numpy(dtype=object)[idx[have].astype(int).to_numpy()]
-    if carried is not None:
-        out[~have] = carried[1]
-    if have.iloc[-1]:
-        last_i = int(idx.iloc[-1])
-        new = (b.iloc[last_i], value.iloc[last_i])
-        new = (int(new[0]) if integral else float(new[0]), None if pd.isna(new[1]) else new[1])
+    wins = present & (np.isnan(before) | better)
+    n = len(b)
+    idx = np.where(wins, np.arange(n), -1)
+    idx = np.maximum.accumulate(idx)
+    out = np.empty(n, dtype=object)
+    have = idx >= 0
+    out[have] = value[idx[have]]
+    out[~have] = None if carried is None else carried[1]
+    if have[-1]:
+        i = int(idx[-1])
+        kept = value[i]
+        new = (int(by[i]) if integral else float(by[i]), None if pd.isna(kept) else kept)
     else:
         new = carried
-    return out, new
+    return pd.Series(out, dtype=object), new
 
 
 def stream_rolling(
@@ -114,35 +132,38 @@ def stream_rolling(
     integral = {c: isinstance(schema[c].dataType, _INTEGRAL) for c in schema.fieldNames()}
     order = list(order_by)
     keep = list(keep)
+    needed = list(dict.fromkeys([*keep, *[c for a in aggs.values() for c in (a.value, a.by) if c]]))
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
+        parts = list(batches)
+        pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        n = len(pdf)
+        if n == 0:
             return
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
+        idx = np.lexsort([pdf[c].to_numpy() for c in reversed(order)]) if n > 1 else np.arange(1)
+        col = {c: pdf[c].to_numpy()[idx] for c in needed}
         acc = pickle.loads(state.get[0]) if state.exists else {}
-        out = {c: pdf[c] for c in keep}
-        n = len(pdf)
+        out = {c: col[c] for c in keep}
         for name, a in aggs.items():
             carried = acc.get(name)
             if a.kind == "sum":
-                out[name], acc[name] = _running_sum(pdf[a.value], carried, integral[a.value])
+                out[name], acc[name] = _running_sum(col[a.value], carried, integral[a.value])
             elif a.kind == "count":
-                out[name], acc[name] = _running_count(pdf[a.value] if a.value else None, n, carried)
+                out[name], acc[name] = _running_count(col[a.value] if a.value else None, n, carried)
             elif a.kind == "avg":
-                s, st_s = _running_sum(pdf[a.value], (carried or {}).get("s"), integral[a.value])
-                c, st_c = _running_count(pdf[a.value], n, (carried or {}).get("c"))
-                out[name] = s.astype("float64") / c.where(c > 0).astype("float64")
+                s_, st_s = _running_sum(col[a.value], (carried or {}).get("s"), integral[a.value])
+                c_, st_c = _running_count(col[a.value], n, (carried or {}).get("c"))
+                out[name] = s_.astype("float64") / c_.where(c_ > 0).astype("float64")
                 acc[name] = {"s": st_s, "c": st_c}
             elif a.kind in ("min", "max"):
-                out[name], acc[name] = _running_extreme(pdf[a.value], carried, a.kind == "min", integral[a.value])
+                out[name], acc[name] = _running_extreme(col[a.value], carried, a.kind == "min", integral[a.value])
             elif a.kind == "first":
-                first = carried if carried is not None else (pdf[a.value].iloc[0],)
+                first = carried if carried is not None else (col[a.value][0],)
                 out[name] = pd.Series([first[0]] * n, dtype=object)
                 acc[name] = first
             elif a.kind in ("min_by", "max_by"):
                 out[name], acc[name] = _running_by(
-                    pdf[a.value], pdf[a.by], carried, a.kind == "min_by", integral[a.by]
+                    col[a.value], col[a.by], carried, a.kind == "min_by", integral[a.by]
                 )
         state.update((pickle.dumps(acc),))
         yield pd.DataFrame(out)
