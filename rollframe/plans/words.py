@@ -50,6 +50,18 @@ def word_count_running(
     return out.select("line_id", "position", "word", "count")
 
 
+def word_count_running_by_channel(
+    spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """For each word occurrence, the occurrences of that word so far on the same terminal channel."""
+    feed = word_feed(spark, tables)
+    occurrences = tokenize(feed, "line", ["line_id", "received_at", "channel"])
+    bucket = order_buckets(feed, "received_at", rows_per_bucket, weight=F.length("line") / CHARS_PER_WORD)
+    out = rolling(occurrences, ["channel", "word"], ARRIVAL_ORDER, {"count": running_count()},
+                  bucket=bucket, distinct_on=["line_id", "position"])
+    return out.select("line_id", "position", "channel", "word", "count")
+
+
 def word_count_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Total occurrences of each word: the final value of the running word count.
 
@@ -143,3 +155,12 @@ SELECT doc_id, CAST(position AS INTEGER) AS position, word,
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
 FROM occ
 """
+
+# Reference SQL (DuckDB): running word count per channel in arrival order.
+WORD_COUNT_RUNNING_BY_CHANNEL_SQL = f"""
+WITH {_WORDS_SQL}
+SELECT line_id, CAST(position AS INTEGER) AS position, channel, word,
+       count(*) OVER (PARTITION BY channel, word ORDER BY received_at, line_id, position
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM occ
+"""

@@ -18,7 +18,7 @@ CASES = [
     (trips, "trips_count_by_cab"), (trips, "trips_avg_passengers_by_driver"), (trips, "cab_trip_running_stats"),
     (trips, "cab_trip_totals"), (trips, "pickup_avg_passengers_final"), (trips, "driver_avg_passengers_final"),
     (trips, "trips_popular_destination"), (trips, "trip_status_routes"),
-    (words, "tokenize_word_lines"), (words, "word_count_running"), (words, "word_count_totals"),
+    (words, "tokenize_word_lines"), (words, "word_count_running"), (words, "word_count_totals"), (words, "word_count_running_by_channel"),
     (words, "documents_word_count_running"),
     (numbers, "parse_number_lines"), (numbers, "number_parity_split"), (numbers, "number_parity_counts"),
     (numbers, "iterate_to_ten_over_numbers"), (numbers, "events_parity_routes"), (numbers, "events_iterate_to_ten"),
