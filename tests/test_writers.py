@@ -44,3 +44,13 @@ def test_printed_lines_are_written_as_text(spark, sf0001, scratch):
     avg = sales.sales_avg_printed_lines(spark, sf0001)
     sales.write_printed_lines(avg, os.path.join(scratch, "avg"))
     assert spark.read.text(os.path.join(scratch, "avg")).count() == avg.count()
+
+
+def test_event_routes_are_written_one_folder_each(spark, sf0001, scratch):
+    out = os.path.join(scratch, "events")
+    numbers.write_events_parity_routes(spark, sf0001, out)
+    even = sorted(int(r.value) for r in spark.read.text(os.path.join(out, "route=even")).collect())
+    odd = sorted(int(r.value) for r in spark.read.text(os.path.join(out, "route=odd")).collect())
+    ids = sorted(r.event_id for r in numbers.events_parity_routes(spark, sf0001).collect())
+    assert sorted(even + odd) == ids
+    assert all(i % 2 == 0 for i in even) and all(i % 2 != 0 for i in odd)
