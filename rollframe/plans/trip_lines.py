@@ -41,11 +41,11 @@ def is_ongoing(ongoing: str | Column = "ongoing") -> Column:
     return F.lower(trim_control(c)) == "yes"
 
 
-def valid_trips(feed: DataFrame) -> DataFrame:
-    """Valid trips: line_id, received_at, the eight text fields and ``passenger_count``."""
+def valid_trips(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Valid trips: line_id, received_at, the eight text fields, ``passenger_count`` and ``extra``."""
     parsed = with_trip_fields(feed).withColumn("passenger_count", count_or_zero("passengers"))
     return parsed.where((F.col("n_fields") == 8) & F.col("passenger_count").isNotNull()).select(
-        "line_id", "received_at", *TRIP_FIELDS, "passenger_count"
+        "line_id", "received_at", *TRIP_FIELDS, "passenger_count", *extra
     )
 
 

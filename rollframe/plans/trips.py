@@ -22,6 +22,7 @@ from rollframe.operators.rolling import (
     running_count,
     running_sum,
 )
+from rollframe.functions.parse import trim_control
 from rollframe.operators.routing import route, write_routes
 from rollframe.plans.trip_lines import (
     ARRIVAL_ORDER,
@@ -180,24 +181,27 @@ def popular_destinations_approx(spark: SparkSession, tables: str, k: int = 10) -
     )
 
 
-def trip_status_routes(spark: SparkSession, tables: str) -> DataFrame:
-    """Every valid trip with its outputs: its status route, then ``no_passengers`` when unrecorded."""
-    trips = valid_trips(trip_feed(spark, require_path(tables, "tables folder")).dropDuplicates(DELIVERY))
-    status = F.lower(F.regexp_replace("ongoing", r"\A[\x00-\x20]+|[\x00-\x20]+\z", ""))
-    routed = route(trips.withColumn("_status", status), {
+def _routed_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid trips (one per delivery) with their original line and their outputs."""
+    feed = trip_feed(spark, require_path(tables, "tables folder")).dropDuplicates(DELIVERY)
+    trips = valid_trips(feed, extra=("line",))
+    status = F.lower(trim_control("ongoing"))
+    return route(trips.withColumn("_status", status), {
         "ongoing": F.col("_status") == "yes",
         "finished": F.col("_status") == "no",
         "unknown_status": ~F.col("_status").isin("yes", "no"),
         "no_passengers": F.col("passengers").isin("null", "'null'", ""),
     })
-    return routed.select("line_id", "routes")
+
+
+def trip_status_routes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every valid trip with its outputs: its status route, then ``no_passengers`` when unrecorded."""
+    return _routed_trips(spark, tables).select("line_id", "routes")
 
 
 def write_trip_status_routes(spark: SparkSession, tables: str, path: str) -> None:
     """Write each route's trips, as their original lines, to ``path/route=<name>/``."""
-    feed = trip_feed(spark, require_path(tables, "tables folder")).dropDuplicates(DELIVERY)
-    routed = trip_status_routes(spark, tables).join(feed.select("line_id", "line"), "line_id")
-    write_routes(routed, path, "line")
+    write_routes(_routed_trips(spark, tables), path, "line")
 
 
 _W = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
