@@ -119,3 +119,16 @@ def test_max_by_handles_extreme_order_values(spark):
     df = spark.createDataFrame(rows, "key string, seq long, value int")
     out = rolling(df, ["key"], ["seq"], {"best": running_max_by("seq", "value")})
     assert [r.best for r in out.orderBy("seq").collect()] == [-9223372036854775808] * 3
+
+
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_input_partitioning_changes_nothing(spark, bucketed):
+    df = spark.range(0, 2000).select(
+        (F.col("id") % 3).alias("key"), F.col("id").alias("seq"),
+        ((F.col("id") * 31) % 97).cast("int").alias("value"), F.col("id").cast("string").alias("label"),
+    )
+    bucket = F.floor(F.col("seq") / 150) if bucketed else None
+    base = rolling(df, ["key"], ["seq"], AGGS, bucket=bucket)
+    shuffled = rolling(df.repartition(7).sortWithinPartitions(F.rand(3)), ["key"], ["seq"], AGGS, bucket=bucket)
+    assert base.count() == df.count() == shuffled.count()
+    assert base.exceptAll(shuffled).count() == 0
