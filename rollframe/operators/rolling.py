@@ -272,6 +272,7 @@ def rolling(
         part = [_KEY, _BUCKET]
     extra = [p for p in part if p not in base_cols]
     rows = rows.select(*base_cols, *extra, *[c.alias(n) for n, _, c in states])
+    undeduplicated = rows
     if distinct_on:
         # Copies share their key and bucket, so they meet in one partition
         # of the shuffle the window needs anyway: no extra shuffle of the rows.
@@ -290,10 +291,14 @@ def rolling(
         running = rows.select(*base_cols, *[_over(k, F.col(n), window).alias(n) for n, k, _ in states])
         return running.select(*base_cols, *plan.finish())
 
-    # Bucket totals: without copies to drop, each task pre-aggregates its
-    # rows before the shuffle, so only one small row per (key, bucket, task)
-    # crosses the network; the rows themselves are shuffled once, for the window.
-    partial = rows.groupBy(*part).agg(*[_agg(k, F.col(n)).alias(n) for n, k, _ in states])
+    # Bucket totals: each task pre-aggregates its rows before the shuffle, so
+    # only one small row per (key, bucket, task) crosses the network; the
+    # rows themselves are shuffled once, for the window.  Copies change only
+    # states that add up, so when every state is a minimum or maximum the
+    # totals are taken before copies are dropped and need no second shuffle.
+    idempotent = all(k in ("min", "max") for _, k, _ in states)
+    source = undeduplicated if idempotent else rows
+    partial = source.groupBy(*part).agg(*[_agg(k, F.col(n)).alias(n) for n, k, _ in states])
     before = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = partial.select(
         *part, *[_carry(k, F.col(n), before).alias(f"{n}_in") for n, k, _ in states]

@@ -132,3 +132,13 @@ def test_input_partitioning_changes_nothing(spark, bucketed):
     shuffled = rolling(df.repartition(7).sortWithinPartitions(F.rand(3)), ["key"], ["seq"], AGGS, bucket=bucket)
     assert base.count() == df.count() == shuffled.count()
     assert base.exceptAll(shuffled).count() == 0
+
+
+def test_min_max_states_with_copies_in_buckets(spark):
+    rows = [("k", 1, "a", 6), ("k", 2, "b", 3), ("k", 1, "a", 6), ("k", 3, "c", 9), ("k", 2, "b", 3), ("k", 4, "d", 1)]
+    df = spark.createDataFrame(rows, "key string, seq long, label string, value int")
+    aggs = {"first": first_value("label"), "low": running_min_by("label", "value"), "high": running_max("value")}
+    out = rolling(df, ["key"], ["seq"], aggs, bucket=F.floor(F.col("seq") / 2), distinct_on=["seq"])
+    assert collect(out, ["seq", "first", "low", "high"]) == [
+        (1, "a", "a", 6), (2, "a", "b", 6), (3, "a", "b", 9), (4, "a", "d", 9)
+    ]
