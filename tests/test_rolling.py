@@ -142,3 +142,48 @@ def test_min_max_states_with_copies_in_buckets(spark):
     assert collect(out, ["seq", "first", "low", "high"]) == [
         (1, "a", "a", 6), (2, "a", "b", 6), (3, "a", "b", 9), (4, "a", "d", 9)
     ]
+
+
+def brute_force(rows):
+    """Every aggregate of AGGS computed by walking each key's rows in order."""
+    out = {}
+    by_key = {}
+    for key, seq, label, value in sorted(rows, key=lambda r: r[1]):
+        by_key.setdefault(key, []).append((seq, label, value))
+        seen = by_key[key]
+        values = [v for _, _, v in seen if v is not None]
+        lows = [(v, s, lab) for s, lab, v in seen if v is not None]
+        out[seq] = (
+            sum(values) if values else None,
+            min(values) if values else None,
+            min(lows)[2] if lows else None,
+            max(values) if values else None,
+            min(lows, key=lambda t: (-t[0], t[1]))[2] if lows else None,
+            sum(values) / len(values) if values else None,
+            seen[0][1],
+            len(values),
+        )
+    return out
+
+
+def test_rolling_matches_brute_force_on_random_rows(spark):
+    import random
+
+    rng = random.Random(7)
+    for trial in range(4):
+        rows = []
+        for seq in rng.sample(range(1000), 120):
+            key = rng.choice([None, "a", "b", "c"])
+            value = rng.choice([None, 0, 1, 1, 2, 5, -3, 2147483647])
+            rows.append((key, seq, f"l{seq}", value))
+        df = spark.createDataFrame(rows, "key string, seq long, label string, value int")
+        want = brute_force(rows)
+        for bucket in (None, F.floor(F.col("seq") / rng.choice([7, 50, 400]))):
+            out = rolling(df, ["key"], ["seq"], AGGS, bucket=bucket)
+            got = {r.seq: (r["sum"], r["min"], r["min_by"], r["max"], r["max_by"], r["avg"], r["first"], r["n"])
+                   for r in out.collect()}
+            assert got.keys() == want.keys()
+            for seq, expected in want.items():
+                g = got[seq]
+                assert g[:5] == expected[:5] and g[6:] == expected[6:], (trial, seq, g, expected)
+                assert (g[5] is None and expected[5] is None) or abs(g[5] - expected[5]) < 1e-9
