@@ -56,9 +56,10 @@ def feed_line_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 def redelivered_line_report(spark: SparkSession, tables: str) -> DataFrame:
     """Lines delivered more than once, per table: copies and whether all copies are identical.
 
-    One grouped pass per table keeps a count and the smallest and largest
-    whole row per line_id; the copies are identical exactly when those two
-    rows are equal.
+    One grouped pass per table counts the rows and the distinct whole rows
+    of every line_id (nulls compare equal); the copies are identical exactly
+    when there is one distinct row.  Each task first drops its own repeated
+    rows, so a row crosses the network once per task that holds it.
     """
     tables = require_path(tables, "tables folder")
     reports = []
@@ -66,10 +67,10 @@ def redelivered_line_report(spark: SparkSession, tables: str) -> DataFrame:
         df = read_table(spark, tables, name)
         row = F.struct(*[F.col(c) for c in df.columns])
         grouped = df.groupBy("line_id").agg(
-            F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+            F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("_versions")
         )
         reports.append(grouped.where(F.col("copies") >= 2).select(
-            F.lit(name).alias("feed"), "line_id", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
+            F.lit(name).alias("feed"), "line_id", "copies", (F.col("_versions") == 1).alias("identical")
         ))
     return reduce(DataFrame.unionByName, reports)
 
