@@ -187,3 +187,21 @@ def test_rolling_matches_brute_force_on_random_rows(spark):
                 g = got[seq]
                 assert g[:5] == expected[:5] and g[6:] == expected[6:], (trial, seq, g, expected)
                 assert (g[5] is None and expected[5] is None) or abs(g[5] - expected[5]) < 1e-9
+
+
+def test_order_buckets_sizes_ranges_and_puts_nulls_first(spark):
+    df = spark.range(0, 1000).select(F.when(F.col("id") % 100 == 0, None).otherwise(F.col("id")).alias("t"))
+    assert order_buckets(df, "t", rows_per_bucket=5000) is None
+    bucket = order_buckets(df, "t", rows_per_bucket=100)
+    rows = df.select("t", bucket.alias("b")).collect()
+    assert all(r.b is None for r in rows if r.t is None)
+    ranges = {}
+    for r in rows:
+        if r.t is not None:
+            ranges.setdefault(r.b, []).append(r.t)
+    bounds = sorted((min(v), max(v)) for v in ranges.values())
+    assert all(a[1] < b[0] for a, b in zip(bounds, bounds[1:]))
+    assert 8 <= len(ranges) <= 11 and max(len(v) for v in ranges.values()) <= 110
+    out = rolling(df.withColumn("k", F.lit(1)), ["k"], ["t"], {"n": running_count()},
+                  bucket=bucket, distinct_on=None)
+    assert sorted(r.n for r in out.collect()) == list(range(1, 1001))
