@@ -326,7 +326,10 @@ def rolling_final(
     """
     plan = _Plan(df, order_by, aggs)
     states = plan.states()
-    rows = df.dropDuplicates(list(distinct_on)) if distinct_on else df
+    # Copies change only states that add up; minimum and maximum states
+    # need no shuffle to drop them.
+    additive = any(k not in ("min", "max") for _, k, _ in states)
+    rows = df.dropDuplicates(list(distinct_on)) if distinct_on and additive else df
     rows = _with_key(rows, keys)
     totals = rows.groupBy(_KEY).agg(*[_agg(k, c).alias(n) for n, k, c in states])
     return totals.select(*[F.col(_KEY)[k].alias(k) for k in keys], *plan.finish())

@@ -205,3 +205,15 @@ def test_order_buckets_sizes_ranges_and_puts_nulls_first(spark):
     out = rolling(df.withColumn("k", F.lit(1)), ["k"], ["t"], {"n": running_count()},
                   bucket=bucket, distinct_on=None)
     assert sorted(r.n for r in out.collect()) == list(range(1, 1001))
+
+
+def test_final_min_max_ignores_copies_without_dropping_them(spark):
+    rows = [("k", 1, "a", 6), ("k", 2, "b", 3), ("k", 2, "b", 3), ("j", 3, "c", 1)]
+    df = spark.createDataFrame(rows, "key string, seq long, label string, value int")
+    aggs = {"first": first_value("label"), "low": running_min_by("label", "value"), "high": running_max("value")}
+    final = rolling_final(df, ["key"], ["seq"], aggs, distinct_on=["seq"])
+    plan = final._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in final.collect()) == [("j", "c", "c", 1), ("k", "a", "b", 6)]
+    counted = rolling_final(df, ["key"], ["seq"], {"n": running_count()}, distinct_on=["seq"])
+    assert sorted(tuple(r) for r in counted.collect()) == [("j", 1), ("k", 2)]
