@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollframe.llm.corpus import read_corpus_table
 from rollframe.llm.text_arrays import mixed, run_hashes, span_hashes, spans, text_chunks
@@ -135,7 +136,7 @@ def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(collect, "id long, shingles binary")
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def similarity_of(one: pa.Array, other: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of two columns of shingle sets."""
     return pa.array([
@@ -184,10 +185,9 @@ def near_duplicates(
     be whole numbers.
 
     Equal texts are compared as one.  Of the documents that meet in a band, one
-    leads and the others are compared with it; while some are not connected,
-    twice as many lead in the next round.  So groups of any size cost a few
-    comparisons per document, yet no two classes that a comparison could join
-    stay apart.
+    leads and the others are compared with it.  As long as that finds links
+    between classes, twice as many lead in the next round.  So a group of any
+    size costs a few comparisons per document instead of one per pair.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
@@ -217,12 +217,10 @@ def near_duplicates(
         named = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
         pairs = pairs.join(named("one"), "one").join(named("other"), "other")
         found = pairs.where(similarity_of("one_set", "other_set") >= similarity).select("one", "other").checkpoint()
-        tried = apart.limit(1).count()
-        if not tried:
+        if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        if found.limit(1).count():
-            roots = degree.select("id").join(components(links), "id", "left").select("id", F.coalesce("root", "id").alias("root"))
+        roots = degree.select("id").join(components(links), "id", "left").select("id", F.coalesce("root", "id").alias("root"))
         first, last = last + 1, 2 * last + 1
     by_content = contents.select("content", "id").join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("root"))
     keyed = texts.select("id", F.unhex(F.sha2("text", 256)).alias("content"))
