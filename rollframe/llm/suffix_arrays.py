@@ -36,26 +36,28 @@ def _induce(text: np.ndarray, smaller: np.ndarray, order: np.ndarray, heads: np.
     smaller ones fill them from the back.  ``order`` holds -1 where empty.
     """
     size, at = len(order), 0 if forward else len(order) - 1
-    sign, chunk = 1 if forward else -1, 64
+    sign, chunk, single = 1 if forward else -1, 64, 64
     fill = heads.copy()
+    # Whether a suffix has a left neighbour to place, and that one's first symbol;
+    # the last entry answers for empty places.
+    wanted = np.zeros(size + 1, bool)
+    wanted[1:size] = smaller[:-1] != forward
+    symbol = np.roll(text, 1)
     while 0 <= at < size:
+        begin = at
         stop = min(size, at + chunk) if forward else max(-1, at - chunk)
         batch = order[at:stop] if forward else order[at : stop if stop >= 0 else None : -1]
-        before = batch - 1
-        real = before >= 0
-        real &= smaller[before] != forward
-        source = np.flatnonzero(real)
+        source = wanted[batch].nonzero()[0]
         if len(source):
-            before = before[source]
-            letters = text[before]
-            by = np.argsort(letters, kind="stable")
+            before = batch[source]
+            letters = symbol[before]
+            by = letters.argsort(kind="stable")
             sorted_letters = letters[by]
-            new = np.ones(len(by), bool)
-            new[1:] = sorted_letters[1:] != sorted_letters[:-1]
-            first = np.flatnonzero(new)
-            many = np.diff(np.append(first, len(by)))
-            rank = np.arange(len(by)) - np.repeat(first, many)
-            target = np.empty(len(by), np.int64)
+            place = np.arange(len(by))
+            new = np.zeros(len(by), np.int64)
+            new[1:] = place[1:] * (sorted_letters[1:] != sorted_letters[:-1])
+            rank = place - np.maximum.accumulate(new)
+            target = np.empty(len(by), fill.dtype)
             target[by] = fill[sorted_letters] + sign * rank
             # Everything before the first target that lies in this batch is final.
             reach = int(target.min() if forward else target.max())
@@ -63,9 +65,20 @@ def _induce(text: np.ndarray, smaller: np.ndarray, order: np.ndarray, heads: np.
                 stop = reach
                 inside = source < abs(stop - at)
                 before, letters, target = before[inside], letters[inside], target[inside]
-            order[target] = before
+            order[target] = before - 1
             np.add.at(fill, letters, sign)
         at, chunk = stop, max(64, 2 * abs(stop - at))
+        if abs(at - begin) >= 32:
+            single = 64
+            continue
+        # Runs of one symbol put each suffix right behind the last; go one by one.
+        for at in range(at, min(size, at + single) if forward else max(-1, at - single), sign):
+            suffix = order[at]
+            if wanted[suffix]:
+                letter = symbol[suffix]
+                order[fill[letter]] = suffix - 1
+                fill[letter] += sign
+        at, single = at + sign, min(4096, 2 * single)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -85,7 +98,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     heads = tails - sizes + 1
 
     def induced(sorted_leftmost: np.ndarray) -> np.ndarray:
-        order = np.full(size, -1, np.int64)
+        order = np.full(size, -1, np.int32)
         letters = text[sorted_leftmost]
         if len(letters):
             # They lie at the back of their buckets, in the order given.
@@ -131,7 +144,7 @@ def _names(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray) -> np.nda
         step += 1
         left = left[equal]
         left = left[long[left] > step]
-    names = np.empty(size, np.int64)
+    names = np.empty(size, np.int32)
     names[ranked] = np.concatenate([[0], np.cumsum(~same)])
     return names[leftmost]
 
@@ -139,7 +152,7 @@ def _names(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray) -> np.nda
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each place in a byte string, the prefix its suffix shares with the one before it in ``order``."""
     size = len(text)
-    before = np.full(size, -1, np.int64)
+    before = np.full(size, -1, np.int32)
     before[order[1:]] = order[:-1]
     place = np.arange(size)
     # Where both suffixes continue a match to the left, the prefix is one shorter than there.
@@ -172,10 +185,10 @@ def repeated_starts(pieces: list[bytes], least: int) -> np.ndarray:
     sizes = np.array([len(piece) + 1 for piece in pieces])
     ends = np.cumsum(sizes)
     # Bytes move up by one so that zero marks only the end of a piece.
-    text = joined.astype(np.int64) + 1
+    text = joined + np.uint8(1)
     text[ends - 1] = 0
     order = suffix_array(text)
-    shared = common_prefixes(text.astype(np.uint8), order)
+    shared = common_prefixes(text, order)
     long = shared >= least
     again = np.zeros(len(text), bool)
     again[long] = True

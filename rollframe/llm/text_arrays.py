@@ -63,12 +63,18 @@ def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` consecutive symbols."""
     if len(symbols) < length:
         return np.zeros(0, np.uint64)
-    out, width = mixed(symbols.astype(np.uint64) + _STEP), 1
+    if symbols.dtype == np.uint8:
+        out = mixed(np.arange(256, dtype=np.uint64) + _STEP)[symbols]
+    else:
+        out = mixed(symbols + _STEP)
+    width = 1
     while width < length:
         step = min(width, length - width)
-        out = mixed(out[:-step] * _STEP + out[step:])
-        width += step
-    return out
+        longer = out[:-step] * _STEP
+        longer += out[step:]
+        longer ^= longer >> np.uint64(29)
+        out, width = longer, width + step
+    return mixed(out)
 
 
 def running_minimum(values: np.ndarray, length: int) -> np.ndarray:
