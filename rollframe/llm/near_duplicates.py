@@ -176,6 +176,7 @@ def near_duplicates(
     words: int = SHINGLE_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    leaders: int = 8,
 ) -> DataFrame:
     """The class of every document: the smallest id of its near-duplicates.
 
@@ -185,9 +186,11 @@ def near_duplicates(
     be whole numbers.
 
     Equal texts are compared as one.  Of the documents that meet in a band, one
-    leads and the others are compared with it.  As long as that finds links
-    between classes, twice as many lead in the next round.  So a group of any
-    size costs a few comparisons per document instead of one per pair.
+    leads and the others are compared with it; those it does not connect are
+    then compared with the next ``leaders - 1``.  Those who meet the most others
+    lead first, as they are in the middle of their group.  So a group of any size
+    costs a few comparisons per document instead of one per pair; a link is
+    missed only where no chain of links leads over a leader.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
@@ -202,26 +205,25 @@ def near_duplicates(
     met = met.join(degree, "id").select("id", "band", "key", F.row_number().over(leading).alias("turn")).checkpoint()
     sets = shingle_sets(texts.join(degree.select("id"), "id", "left_semi"), words).checkpoint()
 
-    links, roots, first, last = None, degree.select("id", F.col("id").alias("root")), 1, 1
-    while True:
+    def named(name: str) -> DataFrame:
+        return sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
+
+    roots, links = degree.select("id", F.col("id").alias("root")), None
+    for first, last in ((1, 1), (2, leaders)):
         placed = met.join(roots, "id")
-        apart = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("turn").alias("turns"))
-        apart = apart.where((F.col("low") < F.col("high")) & (F.col("turns") >= first)).select("band", "key")
-        placed = placed.join(apart, ["band", "key"])
-        leaders = placed.where(F.col("turn").between(first, last)).select(
+        apart = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        placed = placed.join(apart.where("low < high").select("band", "key"), ["band", "key"])
+        leading = placed.where(F.col("turn").between(first, last)).select(
             "band", "key", F.col("id").alias("leader"), F.col("root").alias("leader_root")
         )
-        pairs = placed.join(leaders, ["band", "key"]).where("root <> leader_root").select(
+        pairs = placed.join(leading, ["band", "key"]).where("root <> leader_root").select(
             F.least("id", "leader").alias("one"), F.greatest("id", "leader").alias("other")
         ).distinct()
-        named = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
         pairs = pairs.join(named("one"), "one").join(named("other"), "other")
         found = pairs.where(similarity_of("one_set", "other_set") >= similarity).select("one", "other").checkpoint()
-        if found.isEmpty():
-            break
         links = found if links is None else links.union(found)
         roots = degree.select("id").join(components(links), "id", "left").select("id", F.coalesce("root", "id").alias("root"))
-        first, last = last + 1, 2 * last + 1
+        roots = roots.checkpoint()
     by_content = contents.select("content", "id").join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("root"))
     keyed = texts.select("id", F.unhex(F.sha2("text", 256)).alias("content"))
     return keyed.join(by_content, "content", "left").select("id", F.coalesce("root", "id").alias("class_id"))
