@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollframe.llm.text_arrays import mixed, run_hashes, running_minimum, text_chunks
+from rollframe.llm.text_arrays import longer_runs, run_hashes, running_minimum, text_chunks
 from rollframe.session import checkpoint_root
 
 # Turns the bytes and offsets of texts into symbols, their offsets, and the
@@ -27,6 +27,26 @@ _PACKED = "part int, keys binary, contents binary, ids binary, starts binary, co
 _FOUND = "id long, part int, start int, count int, known boolean"
 
 
+# Bytes kept of each value on its way to its part.  Keys and contents are compared
+# only within a part, so fewer than eight bytes tell them apart at any size.
+_WIDTHS = {"keys": 4, "contents": 6, "ids": 8, "starts": 4, "counts": 4}
+
+
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of 64-bit values, all first bytes first.
+
+    Small numbers then leave long runs of zeros, which compress to nothing.
+    """
+    return values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _from_planes(rows: list[bytes], width: int) -> np.ndarray:
+    parts = [np.frombuffer(row, np.uint8).reshape(width, -1).T for row in rows]
+    out = np.zeros((sum(map(len, parts)), 8), np.uint8)
+    out[:, :width] = np.concatenate(parts)
+    return out.view(np.int64).ravel()
+
+
 def segments_of(symbols: np.ndarray, offsets: np.ndarray, window: int, anchor: int):
     """Cut the windows of a chunk of texts into segments.
 
@@ -49,8 +69,7 @@ def segments_of(symbols: np.ndarray, offsets: np.ndarray, window: int, anchor: i
     new[offsets[:-1][long]] = True
     starts = np.flatnonzero(new)
     counts = np.diff(np.append(starts, len(lowest)))
-    windows = mixed(hashes[: len(lowest)] + np.uint64(5) * hashes[window - anchor :])
-    contents = np.add.reduceat(windows, starts) + counts.astype(np.uint64)
+    contents = np.add.reduceat(longer_runs(hashes, anchor, window), starts) + counts.astype(np.uint64)
     real = whole[starts]
     starts, counts = starts[real], counts[real]
     text = np.searchsorted(offsets, starts, "right") - 1
@@ -76,29 +95,28 @@ def repeated_segments(texts: DataFrame, symbols: Symbols, window: int, anchor: i
         for rows, data, offsets in text_chunks(batches, "text"):
             symbol, bounds, _, _ = symbols(data, offsets)
             keys, contents, text, starts, counts, often = segments_of(symbol, bounds, window, anchor)
-            # A negative count marks a segment that may repeat windows inside.
-            counts = np.where(often, -counts, counts)
-            ids = rows.column(0).to_numpy(zero_copy_only=False)[text]
+            ids = rows.column(0).to_numpy(zero_copy_only=False).astype(np.int64)[text]
+            # The lowest bit of a count marks a segment that may repeat windows inside.
+            counts = 2 * counts + often
             part = (keys % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             present, first = np.unique(part[order], return_index=True)
-            cut = lambda values: [bytes(x) for x in np.split(values[order], first[1:])] if len(present) else []
-            yield pa.record_batch(
-                [pa.array(present, pa.int32())]
-                + [pa.array(cut(x), pa.binary()) for x in (keys, contents, ids.astype(np.int64), starts.astype(np.int32), counts.astype(np.int32))],
-                ["part", "keys", "contents", "ids", "starts", "counts"],
-            )
+            ends = np.append(first, len(order))[1:]
+            columns = [pa.array(present, pa.int32())]
+            for values, width in zip((keys // np.uint64(parts), contents, ids, starts, counts), _WIDTHS.values()):
+                values = values[order]
+                columns.append(pa.array([_planes(values[a:b], width) for a, b in zip(first, ends)], pa.binary()))
+            yield pa.record_batch(columns, ["part", *_WIDTHS])
 
     def compare(table: pa.Table) -> pa.Table:
         part = table["part"][0]
-        kinds = {"keys": np.uint64, "contents": np.uint64, "ids": np.int64, "starts": np.int32, "counts": np.int32}
         keys, contents, ids, starts, counts = (
-            np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()
+            _from_planes(table[name].to_pylist(), width) for name, width in _WIDTHS.items()
         )
         order = np.lexsort((starts, ids, contents, keys))
         keys, contents, ids, starts, counts = (x[order] for x in (keys, contents, ids, starts, counts))
-        again = _in_groups(keys, ids, within) | (within & (counts < 0))
-        counts = np.abs(counts)
+        again = _in_groups(keys, ids, within) | (within & (counts % 2 == 1))
+        counts //= 2
         place = np.arange(len(keys))
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (contents[1:] != contents[:-1])
@@ -107,7 +125,8 @@ def repeated_segments(texts: DataFrame, symbols: Symbols, window: int, anchor: i
         other[1:] |= ids[1:] != ids[:-1] if not within else True
         rank = np.cumsum(other) - np.cumsum(other)[np.maximum.accumulate(np.where(new, place, 0))]
         return pa.table(
-            [ids[again], pa.repeat(part, int(again.sum())), starts[again], counts[again], rank[again] >= 2],
+            [ids[again], pa.repeat(part, int(again.sum())), starts[again].astype(np.int32),
+             counts[again].astype(np.int32), rank[again] >= 2],
             ["id", "part", "start", "count", "known"],
         )
 
@@ -139,7 +158,7 @@ def compared(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches, "text"):
             _, bounds, begins, ends = symbols(data, offsets)
-            wanted = rows.column(2)
+            wanted = rows.column(2).fill_null([])
             owner = np.repeat(np.arange(len(rows)), np.diff(wanted.offsets.to_numpy()))
             part, start, count = (wanted.flatten().field(k) for k in range(3))
             first = bounds[owner] + start.to_numpy()
@@ -160,7 +179,9 @@ def compared(
         )
 
     unknown = found.where("not known").groupBy("id").agg(F.collect_list(F.struct("part", "start", "count")).alias("wanted"))
-    pieces = texts.join(unknown, "id").select("id", "text", "wanted").mapInArrow(
+    # A left join reads the texts just as the caller's own join of the result
+    # does, so Spark shuffles them once for both.
+    pieces = texts.join(unknown, "id", "left").select("id", "text", "wanted").mapInArrow(
         cut, "part int, id long, start int, content binary"
     )
     matched = pieces.groupBy("part").applyInArrow(match, "id long, start int, count int")

@@ -67,14 +67,18 @@ def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
         out = mixed(np.arange(256, dtype=np.uint64) + _STEP)[symbols]
     else:
         out = mixed(symbols + _STEP)
-    width = 1
+    return longer_runs(out, 1, length)
+
+
+def longer_runs(hashes: np.ndarray, width: int, length: int) -> np.ndarray:
+    """Hashes of runs of ``length`` symbols from those of all runs of ``width``."""
     while width < length:
         step = min(width, length - width)
-        longer = out[:-step] * _STEP
-        longer += out[step:]
+        longer = hashes[:-step] * _STEP
+        longer += hashes[step:]
         longer ^= longer >> np.uint64(29)
-        out, width = longer, width + step
-    return mixed(out)
+        hashes, width = longer, width + step
+    return mixed(hashes)
 
 
 def running_minimum(values: np.ndarray, length: int) -> np.ndarray:
