@@ -122,16 +122,15 @@ def _order_number(c: Column, dt: T.DataType) -> Column:
 
 
 def _reversed(name: str, dt: T.DataType) -> Column:
-    """A column that orders opposite to ``name``.
+    """A column that orders opposite to ``name``, so nulls come last.
 
     Whole numbers (and timestamps as microseconds) are bit-inverted, which
     reverses their order without the overflow that negating the smallest
     BIGINT would raise; fractional numbers are negated.
     """
     n = _order_number(F.col(name), dt)
-    if isinstance(dt, (T.FractionalType,)):
-        return -n
-    return F.bitwise_not(n.cast("bigint"))
+    opposite = -n if isinstance(dt, T.FractionalType) else F.bitwise_not(n.cast("bigint"))
+    return F.struct(n.isNull().alias("missing"), opposite.alias("opposite"))
 
 
 class _Plan:

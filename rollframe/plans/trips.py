@@ -32,7 +32,7 @@ from rollframe.plans.trip_lines import (
     trip_feed,
     valid_trips,
 )
-from rollframe.session import require_path
+from rollframe.session import checkpoint_root, require_new_paths, require_path
 
 DELIVERY = ["line_id"]
 
@@ -110,6 +110,28 @@ def cab_trip_running_stats(
                          "cab_id", "cab_trips")
 
 
+# The columns of each running trip result.
+TRIP_RESULTS = {
+    "first_per_destination": ["line_id", "destination", "first_line_id"],
+    "avg_passengers_by_pickup": ["line_id", "pickup", "pickup_avg_passengers"],
+    "count_by_cab": ["line_id", "cab_id", "cab_trips"],
+}
+
+
+def write_trip_results(spark: SparkSession, tables: str, path: str) -> None:
+    """Write the three running trip results below ``path``, one row per trip each.
+
+    The feed is read and parsed once; its results are kept in a checkpoint
+    while the three folders are written.
+    """
+    outputs = {name: f"{require_path(path, 'output path')}/{name}" for name in TRIP_RESULTS}
+    require_new_paths(spark, *outputs.values())
+    checkpoint_root(spark)
+    results = cab_trip_running_stats(spark, tables).checkpoint()
+    for name, columns in TRIP_RESULTS.items():
+        results.select(*columns).write.parquet(outputs[name])
+
+
 def trips_running_passengers_by_destination(
     spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:

@@ -41,3 +41,12 @@ def require_path(path: str | None, what: str = "input path") -> str:
     if path is None or not str(path).strip():
         raise ValueError(f"missing {what}: the job needs it as an argument")
     return str(path)
+
+
+def require_new_paths(spark: SparkSession, *paths: str) -> None:
+    """Refuse to go on when any of the output paths exists, before one is written."""
+    configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if target.getFileSystem(configuration).exists(target):
+            raise FileExistsError(f"output path exists: {path}")

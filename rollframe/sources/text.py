@@ -17,9 +17,6 @@ from rollframe.session import require_path
 
 LINE_SEPARATOR = "\n"
 
-# Most file splits whose offsets table is broadcast (about 100 bytes each).
-MAX_BROADCAST_SPLITS = 500_000
-
 
 def write_lines(df: DataFrame, path: str, line: str | Column, order_by: list[str | Column]) -> None:
     """Write ``line`` as text, ordered by ``order_by`` across part files; refuses an existing path.
@@ -46,14 +43,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     # Rows of one split are consecutive inside one scan task, so their ids
     # are consecutive too; the first id of a split anchors its lines.
     splits = raw.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    # Part numbers outgrow their five digits, so names alone do not order them.
+    part = F.expr(r"try_cast(nullif(regexp_extract(_file, '^part-(\\d+)', 1), '') AS BIGINT)")
+    before = Window.orderBy(part, "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    # One small row per file split: broadcast when the count is within bounds,
-    # otherwise let the optimizer join the two sides by shuffling.
-    small = splits.count() <= MAX_BROADCAST_SPLITS
-    located = raw.join(F.broadcast(offsets) if small else offsets, ["_file", "_block"])
+    located = raw.join(offsets, ["_file", "_block"])
     return located.select(
         (F.col("_offset") + F.col("_row") - F.col("_first")).alias("position"), "line"
     )

@@ -1,35 +1,24 @@
 """Streaming reads of the landing feeds with redelivered lines removed.
 
-A redelivered line is a whole copy of an earlier row (same ``line_id``, same
-arrival time) that lands shortly after it.  Copies are dropped with a
-watermark on the arrival time, so the dedup state only holds the line ids of
-the last ``delay`` of arrivals, not of the whole stream.  A copy that comes
-later than that is older than the watermark and dropped as late data, which
-is also right: it is a copy.
+A redelivered line is a whole copy of an earlier row (same ``line_id``).  The
+ids of all lines seen so far are kept in Spark's state store, spread over its
+partitions, so a copy is recognised however late it lands and no first delivery
+is lost, whatever the order in which files arrive.  The state grows by one id
+per line; for long-running streams choose the RocksDB state store, which keeps
+it on disk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rollframe.session import require_path
 from rollframe.sources.tables import read_table_stream
 
-DEFAULT_DEDUP_DELAY = "1 hour"
 
-
-def event_time(column: str) -> Column:
-    """A TIMESTAMP that orders like the TIMESTAMP_NTZ ``column``, for watermarks."""
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(column)))
-
-
-def drop_redelivered(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def drop_redelivered(stream: DataFrame) -> DataFrame:
     """Keep the first delivery of every ``line_id``."""
-    marked = stream.withColumn("_rf_event_time", event_time("received_at"))
-    deduped = marked.withWatermark("_rf_event_time", delay).dropDuplicatesWithinWatermark(["line_id"])
-    return deduped.drop("_rf_event_time")
+    return stream.dropDuplicates(["line_id"])
 
 
 def feed_stream(
@@ -37,9 +26,6 @@ def feed_stream(
     source: str,
     name: str,
     max_files_per_trigger: int | None = None,
-    delay: str = DEFAULT_DEDUP_DELAY,
 ) -> DataFrame:
     """The feed ``name`` below ``source`` as a stream of first deliveries."""
-    return drop_redelivered(
-        read_table_stream(spark, require_path(source, "input path"), name, max_files_per_trigger), delay
-    )
+    return drop_redelivered(read_table_stream(spark, require_path(source, "input path"), name, max_files_per_trigger))

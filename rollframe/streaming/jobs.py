@@ -1,8 +1,8 @@
 """Streaming forms of the feed jobs.
 
 Each job reads its feed as a stream (``<source>/<feed>.parquet``, one file or
-a folder of part files that keeps growing), drops redelivered lines with a
-watermark, and writes its results to a sink with a checkpoint.  Started again
+a folder of part files that keeps growing), drops redelivered lines,
+and writes its results to a sink with a checkpoint.  Started again
 with the same ``checkpoint`` a job continues where it stopped.  The functions
 run all input available now and return the results read back as a table.
 
@@ -36,7 +36,7 @@ from rollframe.plans.sales_lines import ARRIVAL_ORDER, SALES_FIELDS, SALES_FIELD
 from rollframe.plans.trip_lines import TRIP_FIELDS, TRIP_FIELDS_SQL, is_ongoing, valid_trips, with_trip_fields
 from rollframe.functions.parse import count_or_zero, strict_int
 from rollframe.session import checkpoint_root
-from rollframe.streaming.feeds import DEFAULT_DEDUP_DELAY, feed_stream
+from rollframe.streaming.feeds import feed_stream
 from rollframe.streaming.sinks import (
     default_paths,
     read_keyed_table,
@@ -53,10 +53,10 @@ def _read_sink(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
 
 def sales_running_avg_stream(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running mean quantity per product, one row per arriving valid sales line."""
-    rows = valid_sales(feed_stream(spark, source, "sales_feed", max_files_per_trigger, delay), "double")
+    rows = valid_sales(feed_stream(spark, source, "sales_feed", max_files_per_trigger), "double")
     out = stream_rolling(rows, ["product"], ARRIVAL_ORDER, {
         "month": first_value("month"),
         "category": first_value("category"),
@@ -75,10 +75,10 @@ MONTH_COLUMNS = [
 
 def sales_month_rolling_stream(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per month, running sum, min, max and the earliest lines holding min and max, per arriving line."""
-    rows = valid_sales(feed_stream(spark, source, "sales_feed", max_files_per_trigger, delay), "int")
+    rows = valid_sales(feed_stream(spark, source, "sales_feed", max_files_per_trigger), "int")
     out = stream_rolling(rows, ["month"], ARRIVAL_ORDER, {
         "sum_quantity": running_sum("quantity"),
         "min_quantity": running_min("quantity"),
@@ -96,7 +96,7 @@ def sales_month_rolling_stream(
 
 def cab_trip_stream(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The three per-trip running results as three result streams, joined by line for reading.
 
@@ -110,7 +110,7 @@ def cab_trip_stream(
         "cab_id": ({"cab_trips": running_count()}, ["line_id", "cab_id"]),
     }
     for key, (aggs, keep) in results.items():
-        trips = valid_trips(feed_stream(spark, source, "trip_feed", max_files_per_trigger, delay))
+        trips = valid_trips(feed_stream(spark, source, "trip_feed", max_files_per_trigger))
         out = stream_rolling(trips, [key], ARRIVAL_ORDER, aggs, keep=keep)
         run_available(out, f"{sink}/{key}", f"{checkpoint}/{key}")
     by_destination = spark.read.parquet(f"{sink}/destination")
@@ -123,10 +123,10 @@ def cab_trip_stream(
 
 def word_count_live(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """For each word occurrence of the live text feed, the occurrences of that word so far."""
-    lines = feed_stream(spark, source, "word_feed", max_files_per_trigger, delay)
+    lines = feed_stream(spark, source, "word_feed", max_files_per_trigger)
     words = tokenize(lines, "line", ["line_id", "received_at"])
     out = stream_rolling(words, ["word"], ["received_at", "line_id", "position"],
                          {"count": running_count()}, keep=["line_id", "position", "word"])
@@ -137,7 +137,7 @@ def word_count_live(
 
 def number_parity_split_stream(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append valid numbers to ``<sink>/text/route=even`` or ``route=odd`` as text lines.
 
@@ -147,7 +147,7 @@ def number_parity_split_stream(
     sink, checkpoint = default_paths(spark, "number-parity", sink, checkpoint)
 
     def routed() -> DataFrame:
-        lines = feed_stream(spark, source, "number_feed", max_files_per_trigger, delay)
+        lines = feed_stream(spark, source, "number_feed", max_files_per_trigger)
         numbers = lines.select("line_id", strict_int("line").alias("n")).where(F.col("n").isNotNull())
         return numbers.withColumn("route", parity_route("n"))
 
@@ -159,12 +159,12 @@ def number_parity_split_stream(
 
 def iterate_to_ten_stream(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY, max_iterations: int = 100,
+    max_files_per_trigger: int | None = None, max_iterations: int = 100,
 ) -> DataFrame:
     """The add-one-until-ten loop run to the end on each micro-batch of seeds from the number feed."""
     checkpoint_root(spark)
     sink, checkpoint = default_paths(spark, "iterate-to-ten", sink, checkpoint)
-    lines = feed_stream(spark, source, "number_feed", max_files_per_trigger, delay)
+    lines = feed_stream(spark, source, "number_feed", max_files_per_trigger)
     seeds = lines.select("line_id", strict_int("line").alias("n")).where(F.col("n").isNotNull()).select(
         "line_id",
         F.pmod("n", F.lit(10)).alias("seed"),
@@ -207,10 +207,10 @@ def _upsert_job(
 
 def word_totals_upsert(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A per-word total table, merged after every micro-batch of the text feed."""
-    lines = feed_stream(spark, source, "word_feed", max_files_per_trigger, delay)
+    lines = feed_stream(spark, source, "word_feed", max_files_per_trigger)
     words = tokenize(lines, "line", ["line_id"])
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _upsert_job(spark, totals, ["word"], ["word", "count"], "word-totals", sink, checkpoint)
@@ -218,10 +218,10 @@ def word_totals_upsert(
 
 def sales_month_totals_upsert(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A per-month summary table (rows, sum, min, max, first category, min/max lines), merged per micro-batch."""
-    rows = valid_sales(feed_stream(spark, source, "sales_feed", max_files_per_trigger, delay), "int")
+    rows = valid_sales(feed_stream(spark, source, "sales_feed", max_files_per_trigger), "int")
     rows = rows.withColumn("_row", F.struct("line_id", "category"))
     totals = rolling_final(rows, ["month"], ARRIVAL_ORDER, {
         "rows": running_count(),
@@ -241,20 +241,20 @@ def sales_month_totals_upsert(
 
 def cab_trip_count_upsert(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A per-cab trip count table, merged after every micro-batch of the trip feed."""
-    trips = valid_trips(feed_stream(spark, source, "trip_feed", max_files_per_trigger, delay))
+    trips = valid_trips(feed_stream(spark, source, "trip_feed", max_files_per_trigger))
     totals = rolling_final(trips, ["cab_id"], ARRIVAL_ORDER, {"trips": running_count()})
     return _upsert_job(spark, totals, ["cab_id"], ["cab_id", "trips"], "cab-trip-counts", sink, checkpoint)
 
 
 def pickup_avg_passengers_upsert(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A per-pickup table of trips, passengers and passengers per trip, merged per micro-batch."""
-    trips = valid_trips(feed_stream(spark, source, "trip_feed", max_files_per_trigger, delay))
+    trips = valid_trips(feed_stream(spark, source, "trip_feed", max_files_per_trigger))
     totals = rolling_final(trips, ["pickup"], ARRIVAL_ORDER, {
         "trips": running_count(),
         "passengers": running_sum("passenger_count"),
@@ -266,7 +266,7 @@ def pickup_avg_passengers_upsert(
 
 def trips_popular_destination_stream(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep totals for every destination and, after each micro-batch, the current leader.
 
@@ -275,7 +275,7 @@ def trips_popular_destination_stream(
     passengers so far, ties to the smaller name.
     """
     sink, checkpoint = default_paths(spark, "popular-destination", sink, checkpoint)
-    trips = valid_trips(feed_stream(spark, source, "trip_feed", max_files_per_trigger, delay))
+    trips = valid_trips(feed_stream(spark, source, "trip_feed", max_files_per_trigger))
     totals = trips.where(is_ongoing()).groupBy("destination").agg(
         F.sum("passenger_count").alias("passengers"), F.count(F.lit(1)).alias("trips")
     )
@@ -324,10 +324,10 @@ SALES_TYPED = ["line_id", "received_at", "source", *SALES_FIELDS, "quantity"]
 
 def sales_feed_ingest(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Typed, deduplicated sales rows in ``<sink>/typed``; unparseable lines in ``<sink>/quarantine``."""
-    lines = feed_stream(spark, source, "sales_feed", max_files_per_trigger, delay)
+    lines = feed_stream(spark, source, "sales_feed", max_files_per_trigger)
     parsed = with_sales_fields(lines).withColumn("quantity", F.col("quantity_int"))
     valid = F.coalesce(F.col("quantity").isNotNull(), F.lit(False))
     return _ingest(spark, parsed, valid, SALES_TYPED, "sales-ingest", sink, checkpoint)
@@ -338,10 +338,10 @@ TRIP_TYPED = ["line_id", "received_at", *TRIP_FIELDS[:-1], "passengers"]
 
 def trip_feed_ingest(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Typed, deduplicated trips in ``<sink>/typed``; unparseable lines in ``<sink>/quarantine``."""
-    lines = feed_stream(spark, source, "trip_feed", max_files_per_trigger, delay)
+    lines = feed_stream(spark, source, "trip_feed", max_files_per_trigger)
     parsed = with_trip_fields(lines).withColumn("passenger_count", count_or_zero("passengers"))
     parsed = parsed.withColumn("passengers", F.col("passenger_count"))
     valid = F.coalesce((F.col("n_fields") == 8) & F.col("passenger_count").isNotNull(), F.lit(False))

@@ -77,15 +77,25 @@ def _running_count(column: np.ndarray | None, n: int, carried):
     return pd.Series(out, dtype="int64"), int(out[-1])
 
 
-def _running_extreme(column: np.ndarray, carried, smallest: bool, integral: bool):
+def _numbers(column: np.ndarray, carried, smallest: bool, integral: bool) -> np.ndarray:
+    """``carried`` and the column; what is missing can never be the extreme.
+
+    Whole numbers stay whole, so none beyond 2**53 is rounded.
+    """
+    kind = np.int64 if integral else np.float64
+    worst = (np.iinfo(kind).max if smallest else np.iinfo(kind).min) if integral else (np.inf if smallest else -np.inf)
+    values = np.full(len(column) + 1, worst, kind)
     present = ~pd.isna(column)
-    values = np.where(present, column, np.nan).astype("float64")
-    if carried is not None:
-        values = np.concatenate([[float(carried)], values])
-    run = (np.fmin if smallest else np.fmax).accumulate(values)
+    values[1:][present] = column[present].astype(kind)
     if carried is not None:
-        run = run[1:]
-    have = ~np.isnan(run)
+        values[0] = carried
+    return values
+
+
+def _running_extreme(column: np.ndarray, carried, smallest: bool, integral: bool):
+    values = _numbers(column, carried, smallest, integral)
+    run = (np.minimum if smallest else np.maximum).accumulate(values)[1:]
+    have = np.logical_or.accumulate(~pd.isna(column)) | (carried is not None)
     last = None if not have[-1] else (int(run[-1]) if integral else float(run[-1]))
     return _nullable(np.where(have, run, 0), have, integral), last
 
@@ -93,15 +103,14 @@ def _running_extreme(column: np.ndarray, carried, smallest: bool, integral: bool
 def _running_by(value: np.ndarray, by: np.ndarray, carried, smallest: bool, integral: bool):
     """Earliest row holding the running extreme of ``by``; carried is (by, value) or None."""
     present = ~pd.isna(by)
-    b = np.where(present, by, np.nan).astype("float64")
-    best = np.nan if carried is None else float(carried[0])
-    prefix = np.concatenate([[best], b])
-    run = (np.fmin if smallest else np.fmax).accumulate(prefix)
-    before = run[:-1]
-    better = (b < before) if smallest else (b > before)
-    wins = present & (np.isnan(before) | better)
-    n = len(b)
-    idx = np.where(wins, np.arange(n), -1)
+    values = _numbers(by, None if carried is None else carried[0], smallest, integral)
+    before = (np.minimum if smallest else np.maximum).accumulate(values)[:-1]
+    better = (values[1:] < before) if smallest else (values[1:] > before)
+    n = len(by)
+    first = np.zeros(n, bool)
+    if carried is None and present.any():
+        first[present.argmax()] = True
+    idx = np.where(present & (better | first), np.arange(n), -1)
     idx = np.maximum.accumulate(idx)
     out = np.empty(n, dtype=object)
     have = idx >= 0

@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from oracle import assert_same_rows, duck, rows_of
-from rollframe.plans import feeds, numbers, people, sales, sales_folds, sales_lines, trip_lines, trips, warehouse, words
+from rollframe.plans import feeds, numbers, people, reports, sales, sales_folds, sales_lines, trip_lines, trips, warehouse, words
 
 CASES = [
     (sales, "sales_running_avg_by_product"), (sales, "sales_avg_by_month_category"),
@@ -29,6 +29,7 @@ CASES = [
     (warehouse, "lineitem_running_avg_by_part"), (warehouse, "events_rolling_value_by_user"),
     (warehouse, "customer_orders_left_fill"), (warehouse, "customer_orders_full_fill"),
     (trips, "trips_running_passengers_by_destination"), (sales, "sales_product_category_conflicts"),
+    (reports, "trip_driver_changes"), (reports, "trip_daily_report"), (reports, "sales_late_lines"),
     (feeds, "feed_line_quarantine"), (feeds, "redelivered_line_report"), (feeds, "text_lines_roundtrip"),
 ]
 
@@ -152,3 +153,18 @@ def test_split_ema_equals_sequential_value_for_value(spark, odd, rows_per_bucket
     plain = sales_folds.sales_quantity_ema_by_product(spark, odd).toPandas()
     merged = raw.merge(plain, on="line_id")
     assert (merged["ema_x"].to_numpy() == merged["ema_y"].to_numpy()).all()
+
+
+def test_people_directory_lists_names_and_places_in_line_order(spark, data_root):
+    for where in ("sf0.001", "odd"):
+        tables = f"{data_root}/{where}"
+        names, places = {}, {}
+        for found, sql in ((names, people.PARSE_PERSON_LINES_SQL), (places, people.PARSE_PLACE_LINES_SQL)):
+            for _, key, text in duck(sql, tables).sort_values("line_id").itertuples(index=False):
+                found.setdefault(key, []).append(text)
+        expected = {
+            key: (of[-1], [x for x in dict.fromkeys(of) if x != of[-1]], list(dict.fromkeys(places.get(key, []))))
+            for key, of in names.items()
+        }
+        got = {r.id: (r["name"], r.earlier_names, r.locations) for r in reports.people_directory(spark, tables).collect()}
+        assert got == expected

@@ -217,3 +217,9 @@ def test_final_min_max_ignores_copies_without_dropping_them(spark):
     assert sorted(tuple(r) for r in final.collect()) == [("j", "c", "c", 1), ("k", "a", "b", 6)]
     counted = rolling_final(df, ["key"], ["seq"], {"n": running_count()}, distinct_on=["seq"])
     assert sorted(tuple(r) for r in counted.collect()) == [("j", 1), ("k", 2)]
+
+
+def test_of_equal_maxima_the_row_without_an_order_value_comes_first(spark):
+    rows = spark.createDataFrame([("k", None, 5, "first"), ("k", 1, 5, "second")], "key string, at long, v long, name string")
+    out = rolling(rows, ["key"], ["at"], {"best": running_max_by("name", "v")})
+    assert {r["name"]: r.best for r in out.collect()} == {"first": "first", "second": "first"}

@@ -2,12 +2,13 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from feeds_on_disk import stage_parts
 from oracle import rows_of
 from rollframe.plans import numbers, sales, trips, words
-from rollframe.streaming import jobs
+from rollframe.streaming import jobs, stateful
 
 PAIRS = [
     ("sales_running_avg_stream", "sales_feed", sales.sales_running_avg_by_product),
@@ -33,17 +34,31 @@ def test_stream_in_file_order_with_late_copies(spark, sf0001, scratch, name, fee
     assert rows_of(got.toPandas()) == rows_of(table_job(spark, sf0001).toPandas())
 
 
+# Running values depend on the order in which lines land; the other jobs do not.
+RUNNING = {"sales_running_avg_stream", "sales_month_rolling_stream", "cab_trip_stream", "word_count_live"}
+
+
 @pytest.mark.parametrize("name,feed,table_job", PAIRS, ids=[p[0] for p in PAIRS])
 def test_stream_with_restart_equals_table_job(spark, odd, scratch, name, feed, table_job):
     source, sink, checkpoint = (os.path.join(scratch, p) for p in ("src", "out", "ck"))
-    run = getattr(jobs, name)
-    stage_parts(odd, feed, source, 4, upto=2)
+    run, in_order = getattr(jobs, name), name in RUNNING
+    stage_parts(odd, feed, source, 4, upto=2, arrival_sorted=in_order)
     run(spark, source, sink=sink, checkpoint=checkpoint, max_files_per_trigger=1)
-    stage_parts(odd, feed, source, 4)
+    stage_parts(odd, feed, source, 4, arrival_sorted=in_order)
     got = run(spark, source, sink=sink, checkpoint=checkpoint, max_files_per_trigger=1)
     assert rows_of(got.toPandas()) == rows_of(table_job(spark, odd).toPandas())
 
 
+@pytest.mark.parametrize("name,feed,table_job", [p for p in PAIRS if p[0] in RUNNING], ids=[p[0] for p in PAIRS if p[0] in RUNNING])
+def test_lines_that_land_months_late_are_emitted_once(spark, odd, scratch, name, feed, table_job):
+    source = os.path.join(scratch, "src")
+    stage_parts(odd, feed, source, 4, arrival_sorted=False)
+    got = getattr(jobs, name)(spark, source, max_files_per_trigger=1)
+    assert sorted(r[0] for r in got.select("line_id").collect()) == sorted(
+        r[0] for r in table_job(spark, odd).select("line_id").collect()
+    )
+
+
 def test_parity_stream_writes_each_number_to_one_folder(spark, sf0001, scratch):
     source, sink = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     stage_parts(sf0001, "number_feed", source, 3, arrival_sorted=False)
@@ -61,11 +76,18 @@ def test_ingest_splits_typed_rows_and_quarantine(spark, odd, scratch, name):
 
     feed = "sales_feed" if name.startswith("sales") else "trip_feed"
     source, sink, checkpoint = (os.path.join(scratch, p) for p in ("src", "out", "ck"))
-    stage_parts(odd, feed, source, 3, upto=1)
+    stage_parts(odd, feed, source, 3, upto=1, arrival_sorted=False)
     getattr(jobs, name)(spark, source, sink=sink, checkpoint=checkpoint, max_files_per_trigger=1)
-    stage_parts(odd, feed, source, 3)
+    stage_parts(odd, feed, source, 3, arrival_sorted=False)
     typed = getattr(jobs, name)(spark, source, sink=sink, checkpoint=checkpoint, max_files_per_trigger=1)
     assert_same_rows(typed, getattr(jobs, f"{name.upper()}_SQL"), odd)
     quarantined = spark.read.parquet(os.path.join(sink, "quarantine")).select("line_id")
     expected = feeds.feed_line_quarantine(spark, odd).where(f"feed = '{feed}'").select("line_id")
     assert sorted(quarantined.collect()) == sorted(expected.collect())
+
+
+def test_running_extremes_keep_whole_numbers_beyond_double_precision():
+    values, last = stateful._running_extreme(np.array([2**53 + 1, 2**53 + 3]), None, True, True)
+    assert values.tolist() == [2**53 + 1] * 2 and last == 2**53 + 1
+    rows, kept = stateful._running_by(np.array([1, 2]), np.array([2**53, 2**53 + 1]), None, False, True)
+    assert rows.tolist() == [1, 2] and kept == (2**53 + 1, 2)

@@ -19,6 +19,9 @@ def test_parity_split_writes_two_folders_and_reports_unparsed(spark, sf0001, scr
     assert all(int(r.value) % 2 != 0 for r in spark.read.text(odd).collect())
     with pytest.raises(Exception):
         numbers.write_number_parity_split(spark, sf0001, even, os.path.join(scratch, "odd2"))
+    with pytest.raises(FileExistsError):
+        numbers.write_number_parity_split(spark, sf0001, os.path.join(scratch, "even2"), odd)
+    assert not os.path.exists(os.path.join(scratch, "even2"))
     with pytest.raises(ValueError):
         numbers.write_number_parity_split(spark, sf0001, None, odd)
 
@@ -54,3 +57,11 @@ def test_event_routes_are_written_one_folder_each(spark, sf0001, scratch):
     ids = sorted(r.event_id for r in numbers.events_parity_routes(spark, sf0001).collect())
     assert sorted(even + odd) == ids
     assert all(i % 2 == 0 for i in even) and all(i % 2 != 0 for i in odd)
+
+
+def test_trip_results_go_to_three_folders_with_a_row_per_trip(spark, sf0001, scratch):
+    trips.write_trip_results(spark, sf0001, scratch)
+    together = trips.cab_trip_running_stats(spark, sf0001)
+    for name, columns in trips.TRIP_RESULTS.items():
+        written = spark.read.parquet(os.path.join(scratch, name))
+        assert sorted(written.collect()) == sorted(together.select(*columns).collect())
