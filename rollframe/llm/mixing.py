@@ -20,7 +20,7 @@ from rollframe.llm.corpus import read_corpus_table
 
 CYCLE = 1000
 BLOCK_ROWS = 16
-ROWS_PER_RUN = 50_000
+ROWS_PER_RUN = 10_000
 
 
 def slot_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
