@@ -26,7 +26,7 @@ from rollframe.llm.text_arrays import text_chunks
 LEAST_BYTES = 400
 ANCHOR_BYTES = 64
 # Corpus text whose repeated stretches make up one shard.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, order: np.ndarray, heads: np.ndarray, forward: bool) -> None:
