@@ -56,21 +56,20 @@ def feed_line_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 def redelivered_line_report(spark: SparkSession, tables: str) -> DataFrame:
     """Lines delivered more than once, per table: copies and whether all copies are identical.
 
-    One grouped pass per table counts the rows and the distinct whole rows
-    of every line_id (nulls compare equal); the copies are identical exactly
-    when there is one distinct row.  Each task first drops its own repeated
-    rows, so a row crosses the network once per task that holds it.
+    One grouped pass per table counts the rows of every line_id and compares
+    hashes of the whole rows (which columns are null included), so only ids
+    and hashes cross the network.
     """
     tables = require_path(tables, "tables folder")
     reports = []
     for name in FEED_SCHEMAS:
         df = read_table(spark, tables, name)
-        row = F.struct(*[F.col(c) for c in df.columns])
+        row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
         grouped = df.groupBy("line_id").agg(
-            F.count(F.lit(1)).alias("copies"), F.count_distinct(row).alias("_versions")
+            F.count(F.lit(1)).alias("copies"), (F.min(row) == F.max(row)).alias("identical")
         )
         reports.append(grouped.where(F.col("copies") >= 2).select(
-            F.lit(name).alias("feed"), "line_id", "copies", (F.col("_versions") == 1).alias("identical")
+            F.lit(name).alias("feed"), "line_id", "copies", "identical"
         ))
     return reduce(DataFrame.unionByName, reports)
 

@@ -85,6 +85,7 @@ def category_values(acc: tuple) -> tuple:
 def user_fold_rolling(
     spark: SparkSession, tables: str, fold=category_fold, initial=None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    result: T.StructType = CATEGORY_FOLD, emit=category_values,
 ) -> DataFrame:
     """A caller-given fold over each category's valid sales lines, emitted after every line.
 
@@ -94,11 +95,12 @@ def user_fold_rolling(
     record per line plus an associative merge, so by default it runs split:
     each arrival-order bucket of a category is folded in its own task.  A
     caller-given ``fold`` is walked through each category's lines in order.
+    It starts from what ``initial()`` returns, and ``emit`` turns its value
+    into the columns of ``result``.
     """
     feed = sales_feed(spark, require_path(tables, "tables folder"))
     rows = valid_sales(feed, "int")
-    emit = category_values
-    if fold is category_fold and initial is None:
+    if fold is category_fold and initial is None and emit is category_values:
         bucket = order_buckets(feed, "received_at", rows_per_bucket)
         return rolling_scan(
             rows, ["category"], ARRIVAL_ORDER, category_record, merge_category_records, CATEGORY_FOLD,
@@ -106,7 +108,7 @@ def user_fold_rolling(
         )
     start = initial or (lambda: (0, 0, []))
     return rolling_fold(
-        rows, ["category"], ARRIVAL_ORDER, start, fold, CATEGORY_FOLD,
+        rows, ["category"], ARRIVAL_ORDER, start, fold, result,
         emit=emit, keep=["line_id", "category"], distinct_on=DELIVERY,
     )
 
@@ -177,8 +179,17 @@ def merge_streaks(a: tuple, b: tuple) -> tuple:
     return a[0], b[1], lead, trail, longest, a[5] and b[5] and joins
 
 
+def no_streak() -> tuple:
+    return None, 0, 0
+
+
+def streak_values(acc: tuple) -> tuple:
+    return acc[1], acc[2]
+
+
 def user_reducer_rolling(
-    spark: SparkSession, tables: str, reducer=rising_streak, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    spark: SparkSession, tables: str, reducer=rising_streak, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    seed=no_streak, result: T.StructType = STREAK, emit=streak_values,
 ) -> DataFrame:
     """A caller-given, order-dependent reducer per landed file, emitted after every valid line.
 
@@ -187,15 +198,16 @@ def user_reducer_rolling(
     an associative form (a run summary per line and a merge of consecutive
     summaries), so by default it runs split over arrival-order buckets; a
     caller-given ``reducer`` is walked through each file's lines in order.
+    It starts from what ``seed()`` returns, and ``emit`` turns its value into
+    the columns of ``result``.
     """
     feed = sales_feed(spark, require_path(tables, "tables folder"))
     rows = valid_sales(feed, "int")
     keep = ["line_id", "source", "quantity"]
-    if reducer is rising_streak:
+    if reducer is rising_streak and seed is no_streak and emit is streak_values:
         bucket = order_buckets(feed, "received_at", rows_per_bucket)
         return rolling_scan(rows, ["source"], ARRIVAL_ORDER, streak_of_line, merge_streaks, STREAK,
                             emit=lambda acc: (acc[3], acc[4]), keep=keep, bucket=bucket, distinct_on=DELIVERY)
     return rolling_fold(
-        rows, ["source"], ARRIVAL_ORDER, lambda: (None, 0, 0), reducer, STREAK,
-        emit=lambda acc: (acc[1], acc[2]), keep=keep, distinct_on=DELIVERY,
+        rows, ["source"], ARRIVAL_ORDER, seed, reducer, result, emit=emit, keep=keep, distinct_on=DELIVERY,
     )

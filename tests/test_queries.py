@@ -3,9 +3,11 @@
 import inspect
 
 import pytest
+from pyspark.sql import types as T
 
 from oracle import assert_same_rows, duck, rows_of
 from rollframe.plans import feeds, numbers, people, reports, sales, sales_folds, sales_lines, trip_lines, trips, warehouse, words
+from rollframe.sources.tables import FEED_SCHEMAS
 
 CASES = [
     (sales, "sales_running_avg_by_product"), (sales, "sales_avg_by_month_category"),
@@ -168,3 +170,27 @@ def test_people_directory_lists_names_and_places_in_line_order(spark, data_root)
         }
         got = {r.id: (r["name"], r.earlier_names, r.locations) for r in reports.people_directory(spark, tables).collect()}
         assert got == expected
+
+
+def test_copies_that_differ_are_reported(spark, scratch):
+    rows = {
+        "place_lines": [(1, "5,a"), (1, "5,a"), (2, "6,b"), (2, "6,c"), (3, "7,d"), (4, None), (4, "")],
+    }
+    for name, schema in FEED_SCHEMAS.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(f"{scratch}/{name}.parquet")
+    got = {(r.line_id, r.copies, r.identical) for r in feeds.redelivered_line_report(spark, scratch).collect()}
+    assert got == {(1, 2, True), (2, 2, False), (4, 2, False)}
+
+
+def test_callers_bring_their_own_fold_and_reducer(spark, sf0001):
+    longest = sales_folds.user_fold_rolling(
+        spark, sf0001, fold=lambda acc, row: max(acc, row["product"], key=len), initial=lambda: "",
+        result=T.StructType([T.StructField("longest_product", T.StringType())]), emit=lambda acc: (acc,),
+    )
+    assert longest.columns == ["line_id", "category", "longest_product"]
+    parity = sales_folds.user_reducer_rolling(
+        spark, sf0001, reducer=lambda acc, row: acc ^ (int(row["quantity"]) % 2 == 1), seed=lambda: False,
+        result=T.StructType([T.StructField("odd_total", T.BooleanType())]), emit=lambda acc: (acc,),
+    )
+    lines = duck(sales.SALES_RUNNING_COUNT_BY_SOURCE_SQL, sf0001)
+    assert longest.count() == parity.count() == len(lines)
