@@ -27,6 +27,8 @@ from rollframe.session import checkpoint_root
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 6
+# Shingle sets travel in blocks of about this many bytes when all of a crowd are compared.
+BLOCK_BYTES = 1 << 21
 
 # Chances of at most 0, 1, 2, … darts on one unit of area (Poisson with mean 1).
 _DARTS = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 16)]))
@@ -145,6 +147,92 @@ def similarity_of(one: pa.Array, other: pa.Array) -> pa.Array:
     ], pa.float64())
 
 
+def _units(sets: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Values, set numbers and sizes of shingle sets; each repeat of a shingle is a value of its own."""
+    sizes = np.array([len(x) // 4 for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    values = np.frombuffer(b"".join(sets), np.uint32)
+    new = np.ones(len(values), bool)
+    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+    place = np.arange(len(values))
+    repeat = place - np.maximum.accumulate(np.where(new, place, 0))
+    return values.astype(np.uint64) << np.uint64(32) | repeat.astype(np.uint64), owner, sizes
+
+
+def similarities(one: list[bytes], other: list[bytes], columns: int = 4096) -> np.ndarray:
+    """Weighted Jaccard similarity of every set of ``one`` to every set of ``other``.
+
+    Sets become rows of 0 and 1 over the values that both sides hold, ``columns``
+    of them at a time, and a matrix product counts what two rows share.
+    """
+    sides = [_units(one), _units(other)]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    cells = []
+    for values, owner, _ in sides:
+        inside = np.isin(values, common)
+        column = np.searchsorted(common, values[inside])
+        order = np.argsort(column, kind="stable")
+        cells.append((owner[inside][order], column[order]))
+    shared = np.zeros((len(one), len(other)))
+    for first in range(0, len(common), columns):
+        tables = []
+        for (rows, column), (_, _, sizes) in zip(cells, sides):
+            low, high = np.searchsorted(column, [first, first + columns])
+            table = np.zeros((len(sizes), columns), np.float32)
+            table[rows[low:high], column[low:high] - first] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared / np.maximum(1, sides[0][2][:, None] + sides[1][2][None, :] - shared)
+
+
+def links_in_crowds(crowds: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between different classes among all who meet in a band: ``one``, ``other``.
+
+    ``crowds`` has ``band``, ``key``, ``id`` and ``root``, the class so far.  A
+    crowd is cut into blocks and every two blocks meet in a task of their own,
+    which returns one link for each two classes that it finds linked.
+    """
+    sized = crowds.join(sets.select("id", F.length("shingles").alias("bytes")), "id")
+    before = Window.partitionBy("band", "key").orderBy("root", "id").rowsBetween(Window.unboundedPreceding, 0)
+    placed = sized.withColumn("block", F.floor(F.sum("bytes").over(before) / BLOCK_BYTES)).drop("bytes")
+    blocks = placed.join(sets, "id").groupBy("band", "key", "block").agg(
+        F.collect_list(F.struct("id", "root", "shingles")).alias("members"),
+        F.min("root").alias("low"), F.max("root").alias("high"),
+    ).checkpoint()
+    numbers = blocks.select("band", "key", "block", "low", "high")
+    met = numbers.toDF("band", "key", "one_block", "one_low", "one_high").join(
+        numbers.toDF("band", "key", "other_block", "other_low", "other_high"), ["band", "key"]
+    ).where("one_block <= other_block and least(one_low, other_low) < greatest(one_high, other_high)")
+    for side in ("one", "other"):
+        members = blocks.select("band", "key", F.col("block").alias(f"{side}_block"), F.col("members").alias(side))
+        met = met.join(members, ["band", "key", f"{side}_block"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                one, other = (batch.column(c)[row].values for c in (0, 1))
+                yield from _linked(one, other, similarity)
+
+    return met.select("one", "other").mapInArrow(compare, "one long, other long").distinct()
+
+
+def _linked(one: pa.StructArray, other: pa.StructArray, similarity: float, rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """One link for each two classes linked between two blocks, a few hundred sets at a time."""
+    for a in (one[i : i + rows] for i in range(0, len(one), rows)):
+        for b in (other[i : i + rows] for i in range(0, len(other), rows)):
+            roots = [x.field("root").to_numpy() for x in (a, b)]
+            apart = roots[0][:, None] != roots[1][None, :]
+            if not apart.any():
+                continue
+            alike = similarities(*(x.field("shingles").to_pylist() for x in (a, b)))
+            left, right = np.nonzero(apart & (alike >= similarity))
+            classes = np.stack([roots[0][left], roots[1][right]], axis=1)
+            first = np.unique(classes, axis=0, return_index=True)[1]
+            ids = [x.field("id").to_numpy() for x in (a, b)]
+            pair = np.sort(np.stack([ids[0][left[first]], ids[1][right[first]]]), axis=0)
+            yield pa.record_batch([pa.array(pair[0]), pa.array(pair[1])], ["one", "other"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id is connected to: ``id``, ``root``.
 
@@ -188,9 +276,10 @@ def near_duplicates(
     Equal texts are compared as one.  Of the documents that meet in a band, one
     leads and the others are compared with it; those it does not connect are
     then compared with the next ``leaders - 1``.  Those who meet the most others
-    lead first, as they are in the middle of their group.  So a group of any size
-    costs a few comparisons per document instead of one per pair; a link is
-    missed only where no chain of links leads over a leader.
+    lead first, as they are in the middle of their group.  This settles most
+    groups, of any size, in a few comparisons per document.  Where a group still
+    holds several classes, all its members of different classes are compared, in
+    blocks, so ``leaders`` changes the work and never the result.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
@@ -208,11 +297,18 @@ def near_duplicates(
     def named(name: str) -> DataFrame:
         return sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
 
+    def unsettled(members: DataFrame) -> DataFrame:
+        placed = members.join(roots, "id")
+        apart = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        return placed.join(apart.where("low < high").select("band", "key"), ["band", "key"])
+
+    def joined(links: DataFrame) -> DataFrame:
+        linked = degree.select("id").join(components(links), "id", "left")
+        return linked.select("id", F.coalesce("root", "id").alias("root")).checkpoint()
+
     roots, links = degree.select("id", F.col("id").alias("root")), None
     for first, last in ((1, 1), (2, leaders)):
-        placed = met.join(roots, "id")
-        apart = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        placed = placed.join(apart.where("low < high").select("band", "key"), ["band", "key"])
+        placed = unsettled(met)
         leading = placed.where(F.col("turn").between(first, last)).select(
             "band", "key", F.col("id").alias("leader"), F.col("root").alias("leader_root")
         )
@@ -222,8 +318,11 @@ def near_duplicates(
         pairs = pairs.join(named("one"), "one").join(named("other"), "other")
         found = pairs.where(similarity_of("one_set", "other_set") >= similarity).select("one", "other").checkpoint()
         links = found if links is None else links.union(found)
-        roots = degree.select("id").join(components(links), "id", "left").select("id", F.coalesce("root", "id").alias("root"))
-        roots = roots.checkpoint()
+        roots = joined(links)
+    # Leaders have met everyone, so only links among the others can be missing.
+    found = links_in_crowds(unsettled(met.where(F.col("turn") > leaders)), sets, similarity).checkpoint()
+    if not found.isEmpty():
+        roots = joined(links.union(found))
     by_content = contents.select("content", "id").join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("root"))
     keyed = texts.select("id", F.unhex(F.sha2("text", 256)).alias("content"))
     return keyed.join(by_content, "content", "left").select("id", F.coalesce("root", "id").alias("class_id"))

@@ -8,7 +8,13 @@ import pytest
 
 from oracle import assert_same_rows
 from rollframe.llm.exact_duplicates import DOCUMENT_COPIES_SQL, document_copies, exact_duplicates
-from rollframe.llm.near_duplicates import components, near_duplicates, without_near_duplicates
+from rollframe.llm.near_duplicates import (
+    components,
+    near_duplicates,
+    similarities,
+    weighted_jaccard,
+    without_near_duplicates,
+)
 from rollframe.llm.suffix_arrays import common_prefixes, repeated_starts, suffix_array, without_repeated_bytes
 from rollframe.llm.suffix_automata import earlier_windows, without_earlier_passages
 
@@ -126,6 +132,23 @@ def test_near_copies_share_a_class(spark):
     assert without_near_duplicates(docs).count() == 20
 
 
+def test_similarities_of_blocks_equal_those_of_pairs():
+    rng = np.random.default_rng(5)
+    sets = [np.sort(rng.integers(0, 40, n).astype(np.uint32)) for n in (0, 1, 30, 60, 200, 90)]
+    packed = [x.tobytes() for x in sets]
+    expected = [[weighted_jaccard(a, b) for b in sets[2:]] for a in sets]
+    assert np.allclose(similarities(packed, packed[2:], columns=16), expected)
+
+
+def test_a_chain_of_near_copies_is_one_class_with_any_number_of_leaders(spark):
+    words = [f"w{i}" for i in range(1000)]
+    # Each text drops ten words at its start and adds ten at its end: far ones share nothing.
+    rows = [(i, " ".join(words[10 * i : 10 * i + 300])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for leaders in (1, 8):
+        assert {r.class_id for r in near_duplicates(docs, leaders=leaders).collect()} == {0}
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     classes = {r.id: r.class_id for r in near_duplicates(odd_docs).collect()}
     assert classes == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7}
