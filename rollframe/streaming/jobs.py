@@ -9,7 +9,7 @@ run all input available now and return the results read back as a table.
 * Running jobs append one row per input row; their rows equal those of the
   table jobs in :mod:`rollframe.plans` when the feed arrives in order.
 * Upsert jobs keep a keyed table current: after every micro-batch the changed
-  keys are merged into a new snapshot (see :mod:`rollframe.streaming.sinks`).
+  keys are merged into the parts that hold them (see :mod:`rollframe.streaming.sinks`).
 * Ingest jobs split each micro-batch into typed rows and quarantined lines.
 """
 
@@ -39,10 +39,11 @@ from rollframe.session import checkpoint_root
 from rollframe.streaming.feeds import feed_stream
 from rollframe.streaming.sinks import (
     default_paths,
+    newest_epoch,
     read_keyed_table,
     run_available,
     run_batches,
-    upsert_snapshot,
+    upsert_keys,
 )
 from rollframe.streaming.stateful import stream_rolling
 
@@ -194,7 +195,7 @@ def _upsert_job(
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            upsert_snapshot(batch, epoch, sink, keys)
+            upsert_keys(batch, epoch, sink, keys)
         finally:
             batch.unpersist()
 
@@ -271,7 +272,7 @@ def trips_popular_destination_stream(
     """Keep totals for every destination and, after each micro-batch, the current leader.
 
     ``<sink>/totals`` is the keyed totals table and ``<sink>/leader`` holds
-    one row per micro-batch snapshot: the destination with the most
+    one row per micro-batch: the destination with the most
     passengers so far, ties to the smaller name.
     """
     sink, checkpoint = default_paths(spark, "popular-destination", sink, checkpoint)
@@ -283,7 +284,7 @@ def trips_popular_destination_stream(
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            upsert_snapshot(batch, epoch, f"{sink}/totals", ["destination"])
+            upsert_keys(batch, epoch, f"{sink}/totals", ["destination"])
             table = read_keyed_table(batch.sparkSession, f"{sink}/totals", before=epoch + 1)
             if table is not None:
                 leader = table.orderBy(F.col("passengers").desc(), F.col("destination").asc()).limit(1)
@@ -292,11 +293,11 @@ def trips_popular_destination_stream(
             batch.unpersist()
 
     run_batches(totals, handle, checkpoint, output_mode="update")
-    leader = read_keyed_table(spark, f"{sink}/leader")
+    newest = newest_epoch(spark, f"{sink}/leader")
     columns = ["destination", "passengers", "trips"]
-    if leader is None:
+    if newest is None:
         return spark.createDataFrame([], totals.select(*columns).schema)
-    return leader.select(*columns)
+    return spark.read.parquet(f"{sink}/leader/epoch={newest}").select(*columns)
 
 
 def _ingest(

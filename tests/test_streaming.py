@@ -8,7 +8,7 @@ import pytest
 from feeds_on_disk import stage_parts
 from oracle import rows_of
 from rollframe.plans import numbers, sales, trips, words
-from rollframe.streaming import jobs, stateful
+from rollframe.streaming import jobs, sinks, stateful
 
 PAIRS = [
     ("sales_running_avg_stream", "sales_feed", sales.sales_running_avg_by_product),
@@ -86,6 +86,26 @@ def test_ingest_splits_typed_rows_and_quarantine(spark, odd, scratch, name):
     assert sorted(quarantined.collect()) == sorted(expected.collect())
 
 
+def test_upsert_rewrites_only_parts_with_changed_keys(spark, scratch):
+    table = os.path.join(scratch, "totals")
+
+    def upsert(epoch, rows):
+        sinks.upsert_keys(spark.createDataFrame(rows, "k string, v long"), epoch, table, ["k"])
+
+    def content():
+        return {tuple(r) for r in sinks.read_keyed_table(spark, table).collect()}
+
+    first = [(None, 0), *((f"k{i}", i) for i in range(500))]
+    upsert(0, first)
+    upsert(1, [])
+    for _ in range(2):  # the second time as after a failure
+        upsert(2, [("k7", 70)])
+        assert content() == {*first, ("k7", 70)} - {("k7", 7)}
+    assert len([d for d in os.listdir(f"{table}/epoch=2") if "=" in d]) == 1
+    upsert(3, [(None, 5), ("new", 1)])
+    assert content() == {*first, ("k7", 70), (None, 5), ("new", 1)} - {("k7", 7), (None, 0)}
+
+
 def test_running_extremes_keep_whole_numbers_beyond_double_precision():
     values, last = stateful._running_extreme(np.array([2**53 + 1, 2**53 + 3]), None, True, True)
     assert values.tolist() == [2**53 + 1] * 2 and last == 2**53 + 1
