@@ -342,8 +342,10 @@ def order_buckets(
 ) -> Column | None:
     """A bucket column of equal-width ranges of ``column`` (non-decreasing in it).
 
-    Runs one small aggregate (row count, minimum, maximum) and sizes the
-    ranges so that about ``rows_per_bucket`` rows fall into each.  ``weight``
+    Runs one small aggregate (row count and two quantiles) and sizes the
+    ranges so that about ``rows_per_bucket`` rows fall into each.  The ranges
+    span all but the outermost thousandths of the rows, which join the first
+    and last range, so a few far-off values do not widen them.  ``weight``
     estimates how many rows each input row will become (for instance the
     words of a text), when the rows to be bucketed are derived from ``df``.
     Returns None when the whole table fits in one bucket.  Null values of
@@ -352,9 +354,11 @@ def order_buckets(
     dt = df.schema[column].dataType
     num = _order_number(F.col(column), dt)
     rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    n, lo, hi = df.agg(rows, F.min(num), F.max(num)).first()
-    if not n or n <= rows_per_bucket or lo is None or hi == lo:
+    n, ends = df.agg(rows, F.percentile_approx(num, [0.001, 0.999])).first()
+    if not n or n <= rows_per_bucket or not ends or ends[0] == ends[1]:
         return None
+    lo, hi = math.floor(ends[0]), math.ceil(ends[1])
     k = math.ceil(n / rows_per_bucket)
-    width = max(1, int(math.ceil((int(hi) - int(lo) + 1) / k)))
-    return F.floor((num - F.lit(int(lo))) / F.lit(width)).cast("bigint")
+    width = max(1, math.ceil((hi - lo + 1) / k))
+    inside = F.greatest(F.lit(lo), F.least(F.lit(hi), num))
+    return F.when(num.isNotNull(), F.floor((inside - F.lit(lo)) / F.lit(width)).cast("bigint"))

@@ -207,6 +207,16 @@ def test_order_buckets_sizes_ranges_and_puts_nulls_first(spark):
     assert sorted(r.n for r in out.collect()) == list(range(1, 1001))
 
 
+def test_far_off_order_values_do_not_undo_the_split(spark):
+    far = spark.createDataFrame([(2**63 - 1,), (-(2**63),)], "t long")
+    df = spark.range(0, 10_000).toDF("t").union(far)
+    bucket = order_buckets(df, "t", rows_per_bucket=1000)
+    sizes = [r["count"] for r in df.groupBy(bucket.alias("b")).count().collect()]
+    assert len(sizes) >= 10 and max(sizes) <= 1100
+    out = rolling(df.withColumn("k", F.lit(1)), ["k"], ["t"], {"n": running_count()}, bucket=bucket)
+    assert [r.n for r in out.orderBy("t").collect()] == list(range(1, 10_003))
+
+
 def test_final_min_max_ignores_copies_without_dropping_them(spark):
     rows = [("k", 1, "a", 6), ("k", 2, "b", 3), ("k", 2, "b", 3), ("j", 3, "c", 1)]
     df = spark.createDataFrame(rows, "key string, seq long, label string, value int")
