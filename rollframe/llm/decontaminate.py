@@ -1,8 +1,9 @@
 """Finding benchmark texts in documents despite small edits.
 
-Benchmark items are cut into probes.  A document that holds a probe with at
-most ``k`` edits shares at least ``m - q + 1 - k * q`` of its q-grams along
-neighbouring diagonals (the q-gram lemma), so q-grams are counted in
+Benchmark items are cut into short probes that overlap, so that a quote of a
+part holds a whole probe wherever it starts.  A document that holds a probe
+with at most ``k`` edits shares at least ``m - q + 1 - k * q`` of its q-grams
+along neighbouring diagonals (the q-gram lemma), so q-grams are counted in
 overlapping bands of diagonals and only bands that reach that count are
 aligned.  Probes go to the tasks in blocks of bounded size; a larger benchmark
 means more passes over the documents, not more memory.
@@ -22,14 +23,17 @@ from pyspark.sql import functions as F
 from rollframe.llm.corpus import read_corpus_table
 from rollframe.llm.text_arrays import mixed, text_chunks
 
-# Bytes of a probe, bytes of a q-gram, and edits allowed in a probe.
-PROBE_BYTES = 80
+# Bytes of a probe, bytes from one probe to the next, bytes of a q-gram, and
+# edits allowed in a probe.
+PROBE_BYTES = 64
+PROBE_STEP = 8
 GRAM_BYTES = 8
-EDIT_SHARE = 1 / 16
+EDIT_SHARE = 5 / 64
 # Benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 8 << 20
 
 _FILTER_BITS = np.uint64(22)
+_CELL_BITS = np.uint64(20)
 
 
 def _plain_bytes() -> np.ndarray:
@@ -62,11 +66,21 @@ def grams(text: np.ndarray) -> np.ndarray:
 
 
 class Probes(NamedTuple):
-    """Probes of one block and the index of their q-grams."""
+    """Probes of one block and the index of its q-grams.
+
+    ``items``, ``texts``, ``first`` and ``least`` have one entry per item, and
+    ``grams`` are those of whole items, each with its owner and place.  An
+    item's probes are numbered from ``first`` on, in the order of ``starts``.
+    """
 
     items: np.ndarray
     texts: list[bytes]
+    starts: np.ndarray
+    lengths: np.ndarray
     edits: np.ndarray
+    needed: np.ndarray
+    first: np.ndarray
+    least: np.ndarray
     filter: np.ndarray
     grams: np.ndarray
     owners: np.ndarray
@@ -74,30 +88,40 @@ class Probes(NamedTuple):
 
 
 def probes_of(items: list[tuple[int, str]]) -> Probes:
-    """Cut items into probes of equal length, the last one ending with its item.
+    """Cut items into overlapping probes, the last one ending with its item.
 
     Items shorter than one q-gram cannot tell a copy from chance and have no
     probe.
     """
-    owners, texts = [], []
+    owners, texts, starts, lengths, first = [], [], [], [], [0]
     for item, text in items:
         raw = np.frombuffer((text or "").encode(), np.uint8)
         letters = bytes(plain(raw, np.array([0, len(raw)]))[0]).strip()
         if len(letters) < GRAM_BYTES:
             continue
         last = max(0, len(letters) - PROBE_BYTES)
-        for start in sorted({*range(0, last, PROBE_BYTES), last}):
-            owners.append(item)
-            texts.append(letters[start : start + PROBE_BYTES])
-    edits = np.array([min(int(len(t) * EDIT_SHARE), (len(t) - GRAM_BYTES) // GRAM_BYTES) for t in texts], np.int64)
-    found = [grams(np.frombuffer(text, np.uint8)) for text in texts]
-    keys = np.concatenate([np.zeros(0, np.uint64), *found])
-    owner = np.repeat(np.arange(len(texts)), [len(x) for x in found])
-    place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(x)) for x in found]]).astype(np.int64)
+        places = [*range(0, last, PROBE_STEP), last]
+        owners.append(item)
+        texts.append(letters)
+        starts.extend(places)
+        lengths.extend([min(PROBE_BYTES, len(letters))] * len(places))
+        first.append(len(starts))
+    lengths = np.array(lengths, np.int64)
+    edits = np.minimum((lengths * EDIT_SHARE).astype(np.int64), (lengths - GRAM_BYTES) // GRAM_BYTES)
+    needed = lengths - GRAM_BYTES + 1 - edits * GRAM_BYTES
+    first = np.array(first, np.int64)
+    least = np.minimum.reduceat(needed, first[:-1]) if texts else needed
+    whole = [grams(np.frombuffer(text, np.uint8)) for text in texts]
+    keys = np.concatenate([np.zeros(0, np.uint64), *whole])
+    owner = np.repeat(np.arange(len(whole)), [len(x) for x in whole])
+    place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(x)) for x in whole]]).astype(np.int64)
     order = np.argsort(keys, kind="stable")
     seen = np.zeros(1 << int(_FILTER_BITS), bool)
     seen[(mixed(keys) >> (np.uint64(64) - _FILTER_BITS)).astype(np.int64)] = True
-    return Probes(np.array(owners, np.int64), texts, edits, seen, keys[order], owner[order], place[order])
+    return Probes(
+        np.array(owners, np.int64), texts, np.array(starts, np.int64), lengths, edits, needed, first, least,
+        seen, keys[order], owner[order], place[order],
+    )
 
 
 def edits_within(probe: bytes, region: bytes, most: int) -> bool:
@@ -132,27 +156,54 @@ def leaks_in(data: np.ndarray, offsets: np.ndarray, probes: Probes) -> list[tupl
     text = np.searchsorted(bounds, at, "right") - 1
     inside = at + GRAM_BYTES <= bounds[text + 1]
     at, text, hit = at[inside], text[inside], hit[inside]
-    probe = probes.owners[hit]
+    # Before probes are looked at one by one, q-grams are counted by item and
+    # band of diagonals.  Two neighbouring bands hold all that an alignment
+    # uses; counts that share a cell can only keep too much.
+    item, place = probes.owners[hit], probes.places[hit]
+    band = (at - place) // (int(probes.edits.max()) + 1)
+
+    def cells(band: np.ndarray) -> np.ndarray:
+        return (mixed((band * len(probes.texts) + item).astype(np.uint64)) >> (np.uint64(64) - _CELL_BITS)).astype(np.int64)
+
+    counts = np.bincount(cells(band), minlength=1 << int(_CELL_BITS))
+    nearby = counts[cells(band)] + np.maximum(counts[cells(band - 1)], counts[cells(band + 1)])
+    enough = nearby >= probes.least[item]
+    at, text, item, place = at[enough], text[enough], item[enough], place[enough]
+    if not len(at):
+        return []
+    # Probes that hold the q-gram: from the first that ends behind it to the last that starts before it.
+    low = probes.first[item] + np.maximum(0, -(-(place + GRAM_BYTES - PROBE_BYTES) // PROBE_STEP))
+    low = np.minimum(low, probes.first[item + 1] - 1)
+    many = np.minimum(probes.first[item] + place // PROBE_STEP + 2, probes.first[item + 1]) - low
+    probe = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+    at, text, place = np.repeat(at, many), np.repeat(text, many), np.repeat(place, many) - probes.starts[probe]
+    inside = (place >= 0) & (place + GRAM_BYTES <= probes.lengths[probe])
+    at, text, place, probe = at[inside], text[inside], place[inside], probe[inside]
     # Bands are as wide as two edit budgets and start every edit budget, so
     # every stretch of diagonals that an alignment can use lies in one of them.
     width = probes.edits[probe] + 1
-    diagonal = at - probes.places[hit]
+    diagonal = at - place
     band = np.concatenate([diagonal // width, diagonal // width - 1])
     lowest, bands = band.min(), int(band.max() - band.min()) + 1
-    key = (np.tile(text * len(probes.texts) + probe, 2)) * bands + band - lowest
-    key, counts = np.unique(key, return_counts=True)
-    lengths = np.array([len(t) for t in probes.texts])
-    needed = lengths - GRAM_BYTES + 1 - probes.edits * GRAM_BYTES
+    key = (np.tile(text * len(probes.starts) + probe, 2)) * bands + band - lowest
+    # A q-gram that a text repeats counts once for each place in the probe.
+    order = np.lexsort((np.tile(place, 2), key))
+    key, place = key[order], np.tile(place, 2)[order]
+    fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (place[1:] != place[:-1])])
+    key, counts = np.unique(key[fresh], return_counts=True)
     owner, band = np.divmod(key, bands)
-    text, probe = np.divmod(owner, len(probes.texts))
-    enough = counts >= needed[probe]
+    text, probe = np.divmod(owner, len(probes.starts))
+    enough = counts >= probes.needed[probe]
+    item = np.searchsorted(probes.first, probe, "right") - 1
     pairs = set()
-    for text, probe, band in zip(text[enough], probe[enough], band[enough] + lowest):
-        pair = (int(text), int(probes.items[probe]))
-        most = int(probes.edits[probe])
+    for text, item, probe, band in zip(text[enough], item[enough], probe[enough], band[enough] + lowest):
+        pair = (int(text), int(probes.items[item]))
+        if pair in pairs:
+            continue
+        most, start, length = int(probes.edits[probe]), probes.starts[probe], probes.lengths[probe]
         first = max(bounds[text], band * (most + 1) - most)
-        last = min(bounds[text + 1], (band + 2) * (most + 1) + lengths[probe] + most)
-        if pair not in pairs and edits_within(probes.texts[probe], bytes(letters[first:last]), most):
+        last = min(bounds[text + 1], (band + 2) * (most + 1) + length + most)
+        if edits_within(probes.texts[item][start : start + length], bytes(letters[first:last]), most):
             pairs.add(pair)
     return sorted(pairs)
 
@@ -172,7 +223,9 @@ def blocks_of(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Benchmark items that documents hold: one row per ``doc_id``, ``item_id``.
 
-    Case, punctuation and spacing are ignored.  Null and empty texts hold
+    A quote of part of an item counts from ``PROBE_BYTES + PROBE_STEP - 1``
+    bytes on (71, about 12 words), and a shorter item as a whole.  Case,
+    punctuation and spacing are ignored.  Null and empty texts hold
     nothing.  Rows that repeat an id are searched each.
     """
     context = docs.sparkSession.sparkContext

@@ -64,6 +64,15 @@ def test_benchmark_texts_are_found_despite_edits(spark):
     assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == set(range(40))
 
 
+def test_quotes_of_a_part_are_found_wherever_they_start(spark):
+    chance = random.Random(5)
+    words = ["".join(chance.choices("abcdefghij", k=6)) for _ in range(40)]
+    quotes = [(start, f"before it {' '.join(words[start : start + 13])} after it") for start in range(28)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame(quotes, "doc_id long, text string")
+    assert {r.doc_id for r in benchmark_leaks(docs, benchmark).collect()} == set(range(28))
+
+
 def test_leaks_of_odd_rows(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, "word word word word")], "item_id long, text string")
     assert {r.doc_id for r in benchmark_leaks(odd_docs, benchmark).collect()} == {6}
