@@ -5,7 +5,8 @@ part holds a whole probe wherever it starts.  A document that holds a probe
 with at most ``k`` edits shares at least ``m - q + 1 - k * q`` of its q-grams
 along neighbouring diagonals (the q-gram lemma), so q-grams are counted in
 overlapping bands of diagonals and only bands that reach that count are
-aligned.  Probes go to the tasks in blocks of bounded size; a larger benchmark
+aligned.  Edits side by side, as in a replaced word, spoil fewer q-grams than
+scattered ones, so far more of them are allowed.  Probes go to the tasks in blocks of bounded size; a larger benchmark
 means more passes over the documents, not more memory.
 """
 
@@ -23,12 +24,16 @@ from pyspark.sql import functions as F
 from rollframe.llm.corpus import read_corpus_table
 from rollframe.llm.text_arrays import mixed, text_chunks
 
-# Bytes of a probe, bytes from one probe to the next, bytes of a q-gram, and
-# edits allowed in a probe.
+# Bytes of a probe, bytes from one probe to the next, and bytes of a q-gram.
 PROBE_BYTES = 64
 PROBE_STEP = 8
 GRAM_BYTES = 8
+# Edits allowed anywhere in a probe, and in up to two replaced words of a probe
+# that is long enough to be told from chance without them.
 EDIT_SHARE = 5 / 64
+WORD_SHARE = 1 / 4
+WORDS = 2
+LEAST_WITH_WORDS = 32
 # Benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 8 << 20
 
@@ -108,7 +113,10 @@ def probes_of(items: list[tuple[int, str]]) -> Probes:
         first.append(len(starts))
     lengths = np.array(lengths, np.int64)
     edits = np.minimum((lengths * EDIT_SHARE).astype(np.int64), (lengths - GRAM_BYTES) // GRAM_BYTES)
-    needed = lengths - GRAM_BYTES + 1 - edits * GRAM_BYTES
+    in_words = np.where(lengths < LEAST_WITH_WORDS, 0, (lengths * WORD_SHARE).astype(np.int64))
+    spoilt = np.maximum(edits * GRAM_BYTES, np.where(in_words > 0, in_words + WORDS * (GRAM_BYTES - 1), 0))
+    needed = np.maximum(1, lengths - GRAM_BYTES + 1 - spoilt)
+    edits = np.maximum(edits, in_words)
     first = np.array(first, np.int64)
     least = np.minimum.reduceat(needed, first[:-1]) if texts else needed
     whole = [grams(np.frombuffer(text, np.uint8)) for text in texts]
@@ -223,7 +231,8 @@ def blocks_of(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Benchmark items that documents hold: one row per ``doc_id``, ``item_id``.
 
-    A quote of part of an item counts from ``PROBE_BYTES + PROBE_STEP - 1``
+    Up to two words of usual length may be replaced in a probe, or any five
+    letters.  A quote of part of an item counts from ``PROBE_BYTES + PROBE_STEP - 1``
     bytes on (71, about 12 words), and a shorter item as a whole.  Case,
     punctuation and spacing are ignored.  Null and empty texts hold
     nothing.  Rows that repeat an id are searched each.

@@ -73,6 +73,24 @@ def test_quotes_of_a_part_are_found_wherever_they_start(spark):
     assert {r.doc_id for r in benchmark_leaks(docs, benchmark).collect()} == set(range(28))
 
 
+def test_items_are_found_despite_replaced_words(spark):
+    chance = random.Random(6)
+
+    def words(count: int) -> list[str]:
+        return ["".join(chance.choices("abcdefghijklmnop", k=chance.randint(4, 8))) for _ in range(count)]
+
+    items, docs = [], []
+    for key in range(40):
+        item = words(15)
+        items.append((key, " ".join(item)))
+        for at in chance.sample(range(15), 2):
+            item[at] = words(1)[0]
+        docs.append((key, " ".join(words(30) + item + words(30))))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(key, key) for key in range(40)}
+
+
 def test_leaks_of_odd_rows(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, "word word word word")], "item_id long, text string")
     assert {r.doc_id for r in benchmark_leaks(odd_docs, benchmark).collect()} == {6}
