@@ -42,10 +42,10 @@ _CELL_BITS = np.uint64(20)
 
 
 def _plain_bytes() -> np.ndarray:
-    """Lower-case ASCII letters; ASCII that is no letter or digit becomes a space."""
+    """ASCII that is no letter or digit becomes a space; all else stays."""
     table = np.arange(256, dtype=np.uint8)
     for code in range(128):
-        table[code] = ord(chr(code).lower()) if chr(code).isalnum() else 32
+        table[code] = code if chr(code).isalnum() else 32
     return table
 
 
@@ -53,7 +53,7 @@ _PLAIN = _plain_bytes()
 
 
 def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts without case and punctuation, with single spaces between words."""
+    """Lower-case texts without punctuation, with single spaces between words."""
     letters = _PLAIN[data]
     blank = letters == 32
     after_blank = np.ones(len(data), bool)
@@ -219,7 +219,7 @@ def leaks_in(data: np.ndarray, offsets: np.ndarray, probes: Probes) -> list[tupl
 def blocks_of(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Probes]:
     """Read a benchmark (item_id, text) in blocks of bounded size."""
     block, size = [], 0
-    for row in benchmark.select("item_id", "text").where("item_id is not null").toLocalIterator():
+    for row in benchmark.select("item_id", F.lower("text").alias("text")).where("item_id is not null").toLocalIterator():
         block.append((row["item_id"], row["text"]))
         size += len(row["text"] or "")
         if size >= block_bytes:
@@ -238,7 +238,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     nothing.  Rows that repeat an id are searched each.
     """
     context = docs.sparkSession.sparkContext
-    slim = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
+    slim = docs.select(docs[id_column].alias("doc_id"), F.lower(docs[text_column]).alias("text"))
     schema = f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, item_id long"
 
     def search(shared) -> DataFrame:
@@ -273,7 +273,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "tex
         return is_clean
 
     for block in blocks_of(benchmark):
-        docs = docs.where(clean(context.broadcast(block))(docs[text_column]))
+        docs = docs.where(clean(context.broadcast(block))(F.lower(docs[text_column])))
     return docs
 
 

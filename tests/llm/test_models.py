@@ -91,6 +91,14 @@ def test_items_are_found_despite_replaced_words(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(key, key) for key in range(40)}
 
 
+def test_case_of_accented_letters_is_ignored(spark):
+    item = "été où élève âgé reçût çà été où déjà âgé léger été"
+    benchmark = spark.createDataFrame([(1, item), (2, "ÜBER ÄRGER ÖFTER GRÜßEN ÄPFEL ÖL ÜBEN")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, item.upper()), (2, "über ärger öfter grüßen äpfel öl üben")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()} == {(1, 1), (2, 2)}
+    assert without_leaks(docs, benchmark).count() == 0
+
+
 def test_leaks_of_odd_rows(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, "word word word word")], "item_id long, text string")
     assert {r.doc_id for r in benchmark_leaks(odd_docs, benchmark).collect()} == {6}
