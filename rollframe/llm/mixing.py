@@ -1,24 +1,28 @@
 """Interleaving sources so that every stretch of the corpus has target weights.
 
-Each source has a share of a cycle of slots.  Its k-th block of documents may
+Each source has a share of a cycle of slots, which is so long that shares are
+as exact as the weights.  Its k-th block of documents may
 start at slot ``(k - 1) / weight`` and must be placed before ``k / weight``;
 in every slot the waiting block with the earliest deadline goes first.  With
 one block per slot and weights that add up to one, no deadline is missed, so
 at any point a source is less than one block away from its weight.  The
-schedule repeats after one cycle, so only that cycle is worked out on the
-driver, whatever the size of the corpus.
+driver works out one slot per block, which takes it 8 bytes and a few
+microseconds each, and sends them out as a table.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollframe.llm.corpus import read_corpus_table
 
-CYCLE = 1000
+CYCLE = 1 << 40
 BLOCK_ROWS = 16
 ROWS_PER_RUN = 10_000
 
@@ -38,21 +42,27 @@ def slot_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]
     return shares
 
 
-def cycle_slots(shares: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source in one cycle, by earliest deadline first."""
-    cycle = sum(shares.values())
-    released = {slot: [] for slot in range(cycle)}
-    for source, share in shares.items():
-        for k in range(share):
-            released[k * cycle // share].append((-(-(k + 1) * cycle // share), source))
-    slots = {source: [] for source in shares}
+def cycle_slots(shares: dict[str, int], blocks: dict[str, int] | None = None) -> dict[str, array]:
+    """Slots of each source, by earliest deadline first.
+
+    The schedule ends when every source has its number of ``blocks``, by
+    default those of one whole cycle.
+    """
+    cycle, blocks = sum(shares.values()), blocks or shares
+    slots = {source: array("q") for source in shares}
+    coming = [(0, source) for source in sorted(shares)]
     waiting: list[tuple[int, str]] = []
-    for slot in range(cycle):
-        for block in released[slot]:
-            heapq.heappush(waiting, block)
+    slot, unfinished = 0, len(shares)
+    while unfinished:
+        while coming and coming[0][0] <= slot:
+            _, source = heapq.heappop(coming)
+            heapq.heappush(waiting, (-(-(len(slots[source]) + 1) * cycle // shares[source]), source))
         deadline, source = heapq.heappop(waiting)
         assert slot < deadline
         slots[source].append(slot)
+        unfinished -= len(slots[source]) == blocks[source]
+        heapq.heappush(coming, (len(slots[source]) * cycle // shares[source], source))
+        slot += 1
     return slots
 
 
@@ -67,7 +77,6 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
     block_rows: int = BLOCK_ROWS,
-    cycle: int = CYCLE,
 ) -> DataFrame:
     """Lay documents out in blocks so that sources have their target weights.
 
@@ -90,15 +99,9 @@ def mix_sources(
     weights = smoothed_weights(counts) if weights is None else weights
     if missing := sorted(counts.keys() - weights.keys()):
         raise ValueError(f"no weight for the sources {missing[:5]}")
-    shares = slot_shares({source: weights[source] for source in counts}, cycle)
-    slots = cycle_slots(shares)
-
+    shares = slot_shares({source: weights[source] for source in counts})
     # The mix ends with the last block that a source needs to be used up once.
-    def slot_of(source: str, block: int) -> int:
-        return block // shares[source] * cycle + slots[source][block % shares[source]]
-
-    end = 1 + max(slot_of(source, (rows - 1) // block_rows) for source, rows in counts.items())
-    blocks = {s: end // cycle * shares[s] + sum(slot < end % cycle for slot in slots[s]) for s in counts}
+    slots = cycle_slots(shares, {source: -(-rows // block_rows) for source, rows in counts.items()})
 
     runs = max(1, sum(counts.values()) // ROWS_PER_RUN)
     run = F.pmod(F.xxhash64("spread"), F.lit(runs)).alias("run")
@@ -106,9 +109,14 @@ def mix_sources(
     earlier = Window.partitionBy("origin").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("origin", "run", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
     sources = spark.createDataFrame(
-        [(s, counts[s], blocks[s] * block_rows, shares[s], slots[s]) for s in counts],
-        "origin string, source_rows long, places long, share int, slots array<int>",
+        [(s, number, counts[s], len(slots[s]) * block_rows) for number, s in enumerate(slots)],
+        "origin string, number long, source_rows long, places long",
     )
+    schedule = spark.createDataFrame(pa.table({
+        "number": np.repeat(np.arange(len(slots)), [len(of) for of in slots.values()]),
+        "block": np.concatenate([np.arange(len(of)) for of in slots.values()]),
+        "slot": np.concatenate([np.frombuffer(of, np.int64) for of in slots.values()]),
+    }))
     within = Window.partitionBy("origin", "run").orderBy("spread", "id")
     return (
         docs.select(row, F.coalesce(docs[source_column], F.lit("")).alias("origin"), spread.alias("spread"),
@@ -121,7 +129,7 @@ def mix_sources(
         .withColumn("mix_epoch", F.explode(F.expr("sequence(0, cast((places - 1 - place) div source_rows as int))")))
         .withColumn("place", F.col("place") + F.col("mix_epoch") * F.col("source_rows"))
         .withColumn("block", F.expr(f"place div {block_rows}"))
-        .withColumn("slot", F.expr(f"block div share * {cycle} + slots[cast(block % share as int)]"))
+        .join(schedule, ["number", "block"])
         .select("row.*", (F.col("slot") * block_rows + F.col("place") % block_rows).alias("mix_position"), "mix_epoch")
     )
 

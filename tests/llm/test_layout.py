@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 import corpus_pipeline
-from rollframe.llm.mixing import cycle_slots, mix_sources, slot_shares
+from rollframe.llm.mixing import cycle_slots, mix_sources, slot_shares, smoothed_weights
 from rollframe.llm.sharding import document_shards, longest_first, shard_documents
 from rollframe.llm.url_lists import allowed_captures, check_captures
 
@@ -47,6 +47,21 @@ def test_no_source_is_a_block_away_from_its_weight(weights):
             assert abs(placed - (slot + 1) * share / 500) < 1
 
 
+def test_long_mixes_keep_exact_weights():
+    rows = {"large": 17_000 * 16, **{str(k): 1_800 * 16 for k in range(19)}, "rare": 1}
+    weights = smoothed_weights(rows)
+    slots = cycle_slots(slot_shares(weights), {source: -(-count // 16) for source, count in rows.items()})
+    end, total = sum(map(len, slots.values())), sum(weights.values())
+    assert all(abs(len(of) - end * weights[source] / total) < 1.001 for source, of in slots.items())
+
+
+def test_thousands_of_sources_are_mixed(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "cast(id % 1500 as string) as source")
+    rows = mix_sources(docs).collect()
+    assert {r.doc_id for r in rows} == set(range(3000))
+    assert sorted(r.mix_position for r in rows) == list(range(len(rows)))
+
+
 def test_mix_holds_every_document_at_target_weights(spark):
     docs = spark.createDataFrame([(k, "big" if k % 4 else "small") for k in range(4000)], "doc_id long, source string")
     rows = sorted(mix_sources(docs, {"big": 1, "small": 1, "absent": 3}, block_rows=10).collect(), key=lambda r: r.mix_position)
