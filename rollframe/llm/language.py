@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollframe.llm.corpus import read_corpus_table
@@ -155,24 +155,37 @@ def rarities(texts: DataFrame) -> np.ndarray:
     return np.log((1 + table[0]) / (1 + table[1:])) + 1
 
 
+def even_sample(known: DataFrame, counts: dict[str, int], share: int) -> DataFrame:
+    """At most ``share`` distinct texts of each language, the first by a hash.
+
+    ``counts`` holds the number of distinct texts by language.
+    """
+    # A hash below its language's bound takes a little more than the share; the rank is then exact.
+    wanted = share + 6 * share**0.5 + 10
+    bounds = F.create_map(*[F.lit(x) for lang, count in counts.items() for x in (lang, min(1.0, wanted / count))])
+    spread = F.xxhash64("text")
+    near = known.where(F.pmod(spread, F.lit(1_000_003)) < bounds[F.col("lang")] * 1_000_003).distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(spread, "text"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= share).select("text", "lang")
+
+
 def fit_language(docs: DataFrame, max_rows: int = MAX_FIT_ROWS, text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
     """Fit a model to documents with a language.
 
     The rarity of n-grams comes from all rows, weights from at most
-    ``max_rows`` of them, the same number for every language and the first by
-    a hash of the text.  Rows without text or language are ignored.  With no
+    ``max_rows`` distinct ones, the same number for every language and the
+    first by a hash of the text.  Rows without text or language are ignored.  With no
     rows left the model knows only the language ``und``.
     """
     known = docs.select(docs[text_column].alias("text"), docs[lang_column].alias("lang")).dropna()
-    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    texts = known.select("lang", F.xxhash64("text")).distinct()
+    counts = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([UNKNOWN], np.ones(FEATURES), np.zeros((FEATURES, 1)), 1.0)
     rarity = rarities(known)
     share = max(1, max_rows // len(languages))
-    # A hash below its language's bound takes about the share; the bound on rows is then exact.
-    bounds = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, 1.2 * share / counts[lang]))])
-    sampled = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < bounds[F.col("lang")] * 1_000_003)
+    sampled = even_sample(known, counts, share)
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches, "text"):
@@ -186,7 +199,7 @@ def fit_language(docs: DataFrame, max_rows: int = MAX_FIT_ROWS, text_column: str
             )
 
     sample = sampled.mapInArrow(vectors, "lang string, features array<int>, weights array<float>")
-    sample = sample.orderBy(F.hash("features"), "lang").limit(max_rows).toArrow()
+    sample = sample.orderBy(F.hash("features"), "lang").limit(share * len(languages)).toArrow()
     labels = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()], np.int64)
     features, values = (sample[name].combine_chunks() for name in ("features", "weights"))
     rows = [(features[k].values.to_numpy(), values[k].values.to_numpy().astype(float)) for k in range(len(labels))]

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rollframe.llm.decontaminate import benchmark_leaks, without_leaks
-from rollframe.llm.language import document_languages, fit_language, predict_language
+from rollframe.llm.language import document_languages, even_sample, fit_language, predict_language
 from rollframe.llm.quality import document_quality, fit_quality, fit_trees, score_quality
 
 
@@ -36,6 +36,12 @@ def test_language_of_held_out_documents(spark, sf001):
     assert guessed.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_copies_of_a_text_do_not_crowd_out_others(spark):
+    rows = [("copy", "en")] * 2000 + [(f"text {k}", lang) for k in range(200) for lang in ("en", "de")]
+    sample = even_sample(spark.createDataFrame(rows, "text string, lang string"), {"en": 201, "de": 200}, 50).collect()
+    assert len(set(sample)) == len(sample) == 100 and sum(r.lang == "de" for r in sample) == 50
+
+
 def test_language_of_odd_rows(odd_docs, no_docs):
     model = fit_language(odd_docs)
     rows = predict_language(odd_docs, model).collect()
