@@ -16,18 +16,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollframe.llm.corpus import read_corpus_table
 from rollframe.llm.text_arrays import mixed, run_hashes, span_hashes, spans, text_chunks
+from rollframe.operators.components import connected_components
 from rollframe.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 6
-# Shingle sets travel in blocks of about this many bytes when all of a crowd are compared.
+# Shingle sets meet in blocks of about this many bytes where a band still holds several classes.
 BLOCK_BYTES = 1 << 21
 
 # Chances of at most 0, 1, 2, … darts on one unit of area (Poisson with mean 1).
@@ -147,8 +148,8 @@ def similarity_of(one: pa.Array, other: pa.Array) -> pa.Array:
     ], pa.float64())
 
 
-def _units(sets: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Values, set numbers and sizes of shingle sets; each repeat of a shingle is a value of its own."""
+def _units(sets: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Sets as numbers from 0 on, end to end, and their sizes; each repeat of a shingle is a number of its own."""
     sizes = np.array([len(x) // 4 for x in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     values = np.frombuffer(b"".join(sets), np.uint32)
@@ -156,106 +157,74 @@ def _units(sets: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
     place = np.arange(len(values))
     repeat = place - np.maximum.accumulate(np.where(new, place, 0))
-    return values.astype(np.uint64) << np.uint64(32) | repeat.astype(np.uint64), owner, sizes
+    return np.unique(values.astype(np.uint64) << np.uint64(32) | repeat.astype(np.uint64), return_inverse=True)[1], sizes
 
 
-def similarities(one: list[bytes], other: list[bytes], columns: int = 4096) -> np.ndarray:
-    """Weighted Jaccard similarity of every set of ``one`` to every set of ``other``.
+def links_between_classes(sets: list[bytes], classes: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links between sets that connect all classes whose sets are at least ``similarity`` alike, without circles.
 
-    Sets become rows of 0 and 1 over the values that both sides hold, ``columns``
-    of them at a time, and a matrix product counts what two rows share.
+    From one class on, each set that is reached is compared with all that are
+    not; a set that is alike brings the rest of its class with it.
     """
-    sides = [_units(one), _units(other)]
-    common = np.intersect1d(sides[0][0], sides[1][0])
-    cells = []
-    for values, owner, _ in sides:
-        inside = np.isin(values, common)
-        column = np.searchsorted(common, values[inside])
-        order = np.argsort(column, kind="stable")
-        cells.append((owner[inside][order], column[order]))
-    shared = np.zeros((len(one), len(other)))
-    for first in range(0, len(common), columns):
-        tables = []
-        for (rows, column), (_, _, sizes) in zip(cells, sides):
-            low, high = np.searchsorted(column, [first, first + columns])
-            table = np.zeros((len(sizes), columns), np.float32)
-            table[rows[low:high], column[low:high] - first] = 1
-            tables.append(table)
-        shared += tables[0] @ tables[1].T
-    return shared / np.maximum(1, sides[0][2][:, None] + sides[1][2][None, :] - shared)
-
-
-def links_in_crowds(crowds: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between different classes among all who meet in a band: ``one``, ``other``.
-
-    ``crowds`` has ``band``, ``key``, ``id`` and ``root``, the class so far.  A
-    crowd is cut into blocks and every two blocks meet in a task of their own,
-    which returns one link for each two classes that it finds linked.
+    units, sizes = _units(sets)
+    mine = np.zeros(len(units) and int(units.max()) + 1, bool)
+    ends = np.cumsum(sizes)
+    left, rest, reached, links = np.arange(len(sets)), units, [], []
+    while len(left):
+        if not reached:
+            joining = classes[left] == classes[left[0]]
+        else:
+            one = reached.pop()
+            own = units[ends[one] - sizes[one] : ends[one]]
+            mine[own] = True
+            shared = np.add.reduceat(mine[rest], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
+            mine[own] = False
+            alike = np.flatnonzero(shared >= similarity * (sizes[one] + sizes[left] - shared))
+            found, first = np.unique(classes[left[alike]], return_index=True)
+            links += [(one, int(other)) for other in left[alike[first]]]
+            joining = np.isin(classes[left], found)
+        if joining.any():
+            reached.extend(left[joining].tolist())
+            rest, left = rest[np.repeat(~joining, sizes[left])], left[~joining]
+    return links
+
+
+def links_in_crowds(crowds: DataFrame, sets: DataFrame, similarity: float, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Links that connect the classes of all who meet in a crowd: ``one``, ``other``.
+
+    ``crowds`` has ``crowd``, ``id`` and ``root``, the class so far.  Crowds of
+    the same members are compared once.  A large crowd is dealt to blocks, and
+    every two blocks meet in a row of their own.
     """
     sized = crowds.join(sets.select("id", F.length("shingles").alias("bytes")), "id")
-    before = Window.partitionBy("band", "key").orderBy("root", "id").rowsBetween(Window.unboundedPreceding, 0)
-    placed = sized.withColumn("block", F.floor(F.sum("bytes").over(before) / BLOCK_BYTES)).drop("bytes")
-    blocks = placed.join(sets, "id").groupBy("band", "key", "block").agg(
-        F.collect_list(F.struct("id", "root", "shingles")).alias("members"),
-        F.min("root").alias("low"), F.max("root").alias("high"),
-    ).checkpoint()
-    numbers = blocks.select("band", "key", "block", "low", "high")
-    met = numbers.toDF("band", "key", "one_block", "one_low", "one_high").join(
-        numbers.toDF("band", "key", "other_block", "other_low", "other_high"), ["band", "key"]
-    ).where("one_block <= other_block and least(one_low, other_low) < greatest(one_high, other_high)")
-    for side in ("one", "other"):
-        members = blocks.select("band", "key", F.col("block").alias(f"{side}_block"), F.col("members").alias(side))
-        met = met.join(members, ["band", "key", f"{side}_block"])
+    member = F.xxhash64("id")
+    placed = sized.groupBy("crowd").agg(
+        F.struct(F.count("*"), F.bit_xor(member), F.sum(member.cast("decimal(38, 0)"))).alias("members"),
+        F.ceil(F.sum("bytes") / block_bytes).alias("blocks"),
+    ).groupBy("members").agg(F.min("crowd").alias("crowd"), F.first("blocks").alias("blocks"))
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block"))
+    )
+    met = (
+        crowds.join(placed, "crowd")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("other", F.explode(others))
+        .select("id", "root", F.struct("crowd", F.least("block", "other"), F.greatest("block", "other")).alias("row"))
+        .join(sets, "id")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("id", "root", "shingles")).alias("members"))
+    )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                one, other = (batch.column(c)[row].values for c in (0, 1))
-                yield from _linked(one, other, similarity)
-
-    return met.select("one", "other").mapInArrow(compare, "one long, other long").distinct()
-
-
-def _linked(one: pa.StructArray, other: pa.StructArray, similarity: float, rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """One link for each two classes linked between two blocks, a few hundred sets at a time."""
-    for a in (one[i : i + rows] for i in range(0, len(one), rows)):
-        for b in (other[i : i + rows] for i in range(0, len(other), rows)):
-            roots = [x.field("root").to_numpy() for x in (a, b)]
-            apart = roots[0][:, None] != roots[1][None, :]
-            if not apart.any():
-                continue
-            alike = similarities(*(x.field("shingles").to_pylist() for x in (a, b)))
-            left, right = np.nonzero(apart & (alike >= similarity))
-            classes = np.stack([roots[0][left], roots[1][right]], axis=1)
-            first = np.unique(classes, axis=0, return_index=True)[1]
-            ids = [x.field("id").to_numpy() for x in (a, b)]
-            pair = np.sort(np.stack([ids[0][left[first]], ids[1][right[first]]]), axis=0)
-            yield pa.record_batch([pa.array(pair[0]), pa.array(pair[1])], ["one", "other"])
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The smallest id that each linked id is connected to: ``id``, ``root``.
-
-    ``links`` has the columns ``one`` and ``other``.  Every step points ids
-    at the smallest neighbour of their neighbours, alternately over all and
-    over smaller ones, until each group is a star around its smallest id.
-    """
-    stars = links.select(F.greatest("one", "other").alias("id"), F.least("one", "other").alias("root")).distinct().checkpoint()
-    before = None
-    while True:
-        both = stars.union(stars.select("root", "id")).toDF("id", "near")
-        lowest = both.groupBy("id").agg(F.least("id", F.min("near")).alias("low"))
-        wide = both.join(lowest, "id").where("near > id").select(F.col("near").alias("id"), F.col("low").alias("root"))
-        wide = wide.where("id <> root").distinct()
-        low = wide.groupBy("id").agg(F.min("root").alias("low"))
-        near = wide.join(low, "id")
-        stars = near.select("id", F.col("low").alias("root")).union(
-            near.where("root <> low").select(F.col("root"), F.col("low"))
-        ).distinct().checkpoint()
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))).first()
-        if state == before:
-            return stars
-        before = state
+            found = [np.zeros((0, 2), np.int64)]
+            for members in batch.column(0):
+                ids, roots, packed = (members.values.field(k) for k in range(3))
+                links = links_between_classes(packed.to_pylist(), roots.to_numpy(), similarity)
+                found.append(ids.to_numpy()[np.array(links, np.int64).reshape(-1, 2)])
+            yield pa.record_batch([pa.array(side) for side in np.concatenate(found).T], ["one", "other"])
+
+    return met.select("members").mapInArrow(compare, "one long, other long")
 
 
 def near_duplicates(
@@ -264,7 +233,6 @@ def near_duplicates(
     words: int = SHINGLE_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
-    leaders: int = 8,
 ) -> DataFrame:
     """The class of every document: the smallest id of its near-duplicates.
 
@@ -273,13 +241,11 @@ def near_duplicates(
     are one class; a text without words, or null, is like no other.  Ids must
     be whole numbers.
 
-    Equal texts are compared as one.  Of the documents that meet in a band, one
-    leads and the others are compared with it; those it does not connect are
-    then compared with the next ``leaders - 1``.  Those who meet the most others
-    lead first, as they are in the middle of their group.  This settles most
-    groups, of any size, in a few comparisons per document.  Where a group still
-    holds several classes, all its members of different classes are compared, in
-    blocks, so ``leaders`` changes the work and never the result.
+    Equal texts are compared as one.  Each document is first compared with one
+    other, that which meets the most of all it shares a band with; it is likely
+    in the middle of their group.  This settles most groups, of any size.  Where
+    a band still holds several classes, its members are compared until all that
+    are alike are linked.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].alias("text"))
@@ -288,51 +254,47 @@ def near_duplicates(
     met = contents.select("id", F.posexplode("bands").alias("band", "key"))
     crowded = met.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1")
     # Whoever meets the most others is likely in the middle of its group and leads.
-    met = met.join(crowded, ["band", "key"])
-    degree = met.groupBy("id").agg(F.sum("size").alias("degree")).checkpoint()
-    leading = Window.partitionBy("band", "key").orderBy(F.desc("degree"), "id")
-    met = met.join(degree, "id").select("id", "band", "key", F.row_number().over(leading).alias("turn")).checkpoint()
-    sets = shingle_sets(texts.join(degree.select("id"), "id", "left_semi"), words).checkpoint()
-
-    def named(name: str) -> DataFrame:
-        return sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
+    members = met.join(crowded, ["band", "key"]).groupBy("id").agg(
+        F.sum("size").alias("degree"), F.collect_list(F.struct("band", "key")).alias("crowds")
+    ).checkpoint()
+    met = members.select("id", "degree", F.explode("crowds").alias("crowd"))
+    sets = shingle_sets(texts.join(members.select("id"), "id", "left_semi"), words).checkpoint()
 
-    def unsettled(members: DataFrame) -> DataFrame:
-        placed = members.join(roots, "id")
-        apart = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        return placed.join(apart.where("low < high").select("band", "key"), ["band", "key"])
+    def linked(pairs: DataFrame) -> DataFrame:
+        for end in ("one", "other"):
+            pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"{end}_set")), end)
+        return pairs.where(similarity_of("one_set", "other_set") >= similarity).select("one", "other")
 
     def joined(links: DataFrame) -> DataFrame:
-        linked = degree.select("id").join(components(links), "id", "left")
-        return linked.select("id", F.coalesce("root", "id").alias("root")).checkpoint()
-
-    roots, links = degree.select("id", F.col("id").alias("root")), None
-    for first, last in ((1, 1), (2, leaders)):
-        placed = unsettled(met)
-        leading = placed.where(F.col("turn").between(first, last)).select(
-            "band", "key", F.col("id").alias("leader"), F.col("root").alias("leader_root")
-        )
-        pairs = placed.join(leading, ["band", "key"]).where("root <> leader_root").select(
-            F.least("id", "leader").alias("one"), F.greatest("id", "leader").alias("other")
-        ).distinct()
-        pairs = pairs.join(named("one"), "one").join(named("other"), "other")
-        found = pairs.where(similarity_of("one_set", "other_set") >= similarity).select("one", "other").checkpoint()
-        links = found if links is None else links.union(found)
-        roots = joined(links)
-    # Leaders have met everyone, so only links among the others can be missing.
-    found = links_in_crowds(unsettled(met.where(F.col("turn") > leaders)), sets, similarity).checkpoint()
-    if not found.isEmpty():
-        roots = joined(links.union(found))
+        found = members.select("id").join(connected_components(links), "id", "left")
+        return found.select("id", F.coalesce("root", "id").alias("root")).checkpoint()
+
+    leaders = met.groupBy("crowd").agg(F.max(F.struct("degree", (-F.col("id")).alias("id"))).alias("leader"))
+    follows = met.join(leaders, "crowd").groupBy("id").agg((-F.max("leader")["id"]).alias("other"))
+    links = linked(follows.where("id <> other").withColumnRenamed("id", "one")).checkpoint()
+    roots = joined(links)
+    placed = met.join(roots, "id").select("crowd", "id", "root")
+    apart = placed.groupBy("crowd").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    roots = joined(links.union(links_in_crowds(placed.join(apart.select("crowd"), "crowd"), sets, similarity)))
     by_content = contents.select("content", "id").join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("root"))
     keyed = texts.select("id", F.unhex(F.sha2("text", 256)).alias("content"))
     return keyed.join(by_content, "content", "left").select("id", F.coalesce("root", "id").alias("class_id"))
 
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Keep one row of every class, the one with the smallest id."""
-    classes = near_duplicates(docs, id_column=id_column, text_column=text_column)
-    gone = classes.where("id <> class_id").select(F.col("id").alias(id_column))
-    return docs.join(gone, id_column, "left_anti").select(docs.columns)
+    """Keep one row of every class, the one with the smallest id.
+
+    Of rows that repeat an id, which must hold the same text, one stays.  All
+    rows without an id stay.
+    """
+    classes = near_duplicates(docs, id_column=id_column, text_column=text_column).checkpoint()
+    gone = classes.where("not id <=> class_id")
+    kept = docs.join(gone.select(F.col("id").alias(id_column)), id_column, "left_anti").select(docs.columns)
+    again = classes.where("id is not null").groupBy(F.col("id").alias(id_column)).count().where("count > 1").select(id_column).checkpoint()
+    if again.isEmpty():
+        return kept
+    once = kept.join(again, id_column, "left_semi").dropDuplicates([id_column])
+    return kept.join(again, id_column, "left_anti").unionByName(once).select(docs.columns)
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,9 +9,9 @@ import pytest
 from oracle import assert_same_rows
 from rollframe.llm.exact_duplicates import DOCUMENT_COPIES_SQL, document_copies, exact_duplicates
 from rollframe.llm.near_duplicates import (
-    components,
+    links_between_classes,
+    links_in_crowds,
     near_duplicates,
-    similarities,
     weighted_jaccard,
     without_near_duplicates,
 )
@@ -112,12 +112,6 @@ def test_passage_operators_take_odd_rows(odd_docs, no_docs):
         assert remove(no_docs).count() == 0
 
 
-def test_components_join_chains(spark):
-    links = [(k, k + 1) for k in range(30)] + [(100, 101), (103, 101)]
-    got = {r.id: r.root for r in components(spark.createDataFrame(links, "one long, other long")).collect()}
-    assert {got.get(k, k) for k in range(31)} == {0} and {got.get(k, k) for k in (100, 101, 103)} == {100}
-
-
 def test_near_copies_share_a_class(spark):
     chance = random.Random(9)
     base = [[f"w{chance.randint(0, 5000)}" for _ in range(200)] for _ in range(20)]
@@ -132,25 +126,79 @@ def test_near_copies_share_a_class(spark):
     assert without_near_duplicates(docs).count() == 20
 
 
-def test_similarities_of_blocks_equal_those_of_pairs():
-    rng = np.random.default_rng(5)
-    sets = [np.sort(rng.integers(0, 40, n).astype(np.uint32)) for n in (0, 1, 30, 60, 200, 90)]
-    packed = [x.tobytes() for x in sets]
-    expected = [[weighted_jaccard(a, b) for b in sets[2:]] for a in sets]
-    assert np.allclose(similarities(packed, packed[2:], columns=16), expected)
+def _classes(members, links):
+    """The smallest member that each one reaches over links."""
+    root = {member: member for member in members}
+    for _ in members:
+        for one, other in links:
+            root[one] = root[other] = min(root[one], root[other])
+    return root
+
+
+def _shingle_sets(seed: int) -> list[np.ndarray]:
+    rng = np.random.default_rng(seed)
+    base = [rng.integers(0, 60, 40) for _ in range(4)]
+    return [np.sort(np.concatenate([base[k % 4][: rng.integers(30, 41)], rng.integers(0, 60, 3)])).astype(np.uint32) for k in range(60)]
+
+
+def test_classes_are_linked_like_all_pairs():
+    for seed in range(20):
+        sets = _shingle_sets(seed)
+        before = np.array([k if k % 3 else k % 12 for k in range(len(sets))])
+        known = list(zip(range(len(sets)), before.tolist()))
+        alike = [(a, b) for a in range(len(sets)) for b in range(a) if weighted_jaccard(sets[a], sets[b]) >= 0.8]
+        links = links_between_classes([x.tobytes() for x in sets], before, 0.8)
+        assert all((max(link), min(link)) in alike for link in links)
+        assert _classes(range(len(sets)), known + links) == _classes(range(len(sets)), known + alike)
+        assert len(links) < len(set(before.tolist()))
+
+
+def test_large_crowds_meet_in_blocks(spark):
+    sets = _shingle_sets(7)
+    rows = [(crowd, k, k, sets[k].tobytes()) for crowd in (1, 2) for k in range(60) if crowd == 1 or k % 2]
+    table = spark.createDataFrame(rows, "crowd int, id long, root long, shingles binary")
+    contents = table.where("crowd = 1").select("id", "shingles")
+    alike = [(a, b) for a in range(60) for b in range(a) if weighted_jaccard(sets[a], sets[b]) >= 0.8]
+    for block_bytes in (300, 1 << 20):
+        links = links_in_crowds(table.select("crowd", "id", "root"), contents, 0.8, block_bytes).collect()
+        assert _classes(range(60), [tuple(link) for link in links]) == _classes(range(60), alike)
 
 
-def test_a_chain_of_near_copies_is_one_class_with_any_number_of_leaders(spark):
+def test_a_chain_of_near_copies_is_one_class(spark):
     words = [f"w{i}" for i in range(1000)]
     # Each text drops ten words at its start and adds ten at its end: far ones share nothing.
     rows = [(i, " ".join(words[10 * i : 10 * i + 300])) for i in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for leaders in (1, 8):
-        assert {r.class_id for r in near_duplicates(docs, leaders=leaders).collect()} == {0}
+    assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
+
+
+def test_classes_of_random_texts_equal_those_of_all_pairs(spark):
+    chance = random.Random(10)
+    texts = []
+    for _ in range(60):
+        words = [f"w{chance.randint(0, 3000)}" for _ in range(chance.choice([30, 120, 300]))]
+        for _ in range(chance.randint(1, 6)):
+            for _ in range(chance.randint(0, 4)):
+                words[chance.randrange(len(words))] = f"new{chance.randint(0, 99)}"
+            texts.append(list(words))
+    bags = [Counter(tuple(text[k : k + 5]) for k in range(len(text) - 4)) for text in texts]
+    alike = [
+        (a, b) for a in range(len(bags)) for b in range(a)
+        if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()
+    ]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    found = {r.id: r.class_id for r in near_duplicates(docs).collect()}
+    together = sum(found[a] == found[b] for a, b in alike)
+    assert len(alike) > 50 and together >= 0.99 * len(alike)
+    roots = _classes(range(len(texts)), alike)
+    assert all(roots[key] == roots[root] for key, root in found.items())
 
 
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     classes = {r.id: r.class_id for r in near_duplicates(odd_docs).collect()}
     assert classes == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7}
-    assert without_near_duplicates(odd_docs).columns == odd_docs.columns
+    # Document 5 is there twice and equals document 4.
+    kept = without_near_duplicates(odd_docs.union(odd_docs.where("doc_id in (2, 6)")))
+    assert kept.columns == odd_docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 6, 7]
     assert near_duplicates(no_docs).count() == 0
