@@ -73,12 +73,14 @@ def grams(text: np.ndarray) -> np.ndarray:
 class Probes(NamedTuple):
     """Probes of one block and the index of its q-grams.
 
-    ``items``, ``texts``, ``first`` and ``least`` have one entry per item, and
+    ``items``, ``texts``, ``first`` and ``least`` have one entry per item that is
+    long enough to have probes; ``short`` has the items of each other text.
     ``grams`` are those of whole items, each with its owner and place.  An
     item's probes are numbered from ``first`` on, in the order of ``starts``.
     """
 
-    items: np.ndarray
+    items: list[int | None]
+    short: dict[bytes, list[int | None]]
     texts: list[bytes]
     starts: np.ndarray
     lengths: np.ndarray
@@ -92,17 +94,20 @@ class Probes(NamedTuple):
     places: np.ndarray
 
 
-def probes_of(items: list[tuple[int, str]]) -> Probes:
+def probes_of(items: list[tuple[int | None, str | None]]) -> Probes:
     """Cut items into overlapping probes, the last one ending with its item.
 
-    Items shorter than one q-gram cannot tell a copy from chance and have no
-    probe.
+    Items shorter than one q-gram cannot tell a copy from chance within a text
+    and have no probe.
     """
+    short = {}
     owners, texts, starts, lengths, first = [], [], [], [], [0]
     for item, text in items:
         raw = np.frombuffer((text or "").encode(), np.uint8)
         letters = bytes(plain(raw, np.array([0, len(raw)]))[0]).strip()
         if len(letters) < GRAM_BYTES:
+            if letters:
+                short.setdefault(letters, []).append(item)
             continue
         last = max(0, len(letters) - PROBE_BYTES)
         places = [*range(0, last, PROBE_STEP), last]
@@ -127,7 +132,7 @@ def probes_of(items: list[tuple[int, str]]) -> Probes:
     seen = np.zeros(1 << int(_FILTER_BITS), bool)
     seen[(mixed(keys) >> (np.uint64(64) - _FILTER_BITS)).astype(np.int64)] = True
     return Probes(
-        np.array(owners, np.int64), texts, np.array(starts, np.int64), lengths, edits, needed, first, least,
+        owners, short, texts, np.array(starts, np.int64), lengths, edits, needed, first, least,
         seen, keys[order], owner[order], place[order],
     )
 
@@ -149,16 +154,27 @@ def edits_within(probe: bytes, region: bytes, most: int) -> bool:
     return True
 
 
-def leaks_in(data: np.ndarray, offsets: np.ndarray, probes: Probes) -> list[tuple[int, int]]:
+def leaks_in(data: np.ndarray, offsets: np.ndarray, probes: Probes) -> list[tuple[int, int | None]]:
     """Pairs of text number and benchmark item found in a chunk of texts."""
     letters, bounds = plain(data, offsets)
+    pairs = {
+        (int(text), item)
+        for text in np.flatnonzero(np.diff(bounds) <= GRAM_BYTES) if probes.short
+        for item in probes.short.get(bytes(letters[bounds[text] : bounds[text + 1]]).strip(), [])
+    }
+    pairs.update(_quotes(letters, bounds, probes))
+    return sorted(pairs, key=lambda pair: (pair[0], pair[1] is None, pair[1]))
+
+
+def _quotes(letters: np.ndarray, bounds: np.ndarray, probes: Probes) -> set[tuple[int, int | None]]:
+    """Texts that hold a probe, with its item."""
     found = grams(letters)
     at = np.flatnonzero(probes.filter[(mixed(found) >> (np.uint64(64) - _FILTER_BITS)).astype(np.int64)])
     low = np.searchsorted(probes.grams, found[at], "left")
     many = np.searchsorted(probes.grams, found[at], "right") - low
     at, low, many = at[many > 0], low[many > 0], many[many > 0]
     if not len(at):
-        return []
+        return set()
     hit = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
     at = np.repeat(at, many)
     text = np.searchsorted(bounds, at, "right") - 1
@@ -178,7 +194,7 @@ def leaks_in(data: np.ndarray, offsets: np.ndarray, probes: Probes) -> list[tupl
     enough = nearby >= probes.least[item]
     at, text, item, place = at[enough], text[enough], item[enough], place[enough]
     if not len(at):
-        return []
+        return set()
     # Probes that hold the q-gram: from the first that ends behind it to the last that starts before it.
     low = probes.first[item] + np.maximum(0, -(-(place + GRAM_BYTES - PROBE_BYTES) // PROBE_STEP))
     low = np.minimum(low, probes.first[item + 1] - 1)
@@ -205,7 +221,7 @@ def leaks_in(data: np.ndarray, offsets: np.ndarray, probes: Probes) -> list[tupl
     item = np.searchsorted(probes.first, probe, "right") - 1
     pairs = set()
     for text, item, probe, band in zip(text[enough], item[enough], probe[enough], band[enough] + lowest):
-        pair = (int(text), int(probes.items[item]))
+        pair = (int(text), probes.items[item])
         if pair in pairs:
             continue
         most, start, length = int(probes.edits[probe]), probes.starts[probe], probes.lengths[probe]
@@ -213,13 +229,13 @@ def leaks_in(data: np.ndarray, offsets: np.ndarray, probes: Probes) -> list[tupl
         last = min(bounds[text + 1], (band + 2) * (most + 1) + length + most)
         if edits_within(probes.texts[item][start : start + length], bytes(letters[first:last]), most):
             pairs.add(pair)
-    return sorted(pairs)
+    return pairs
 
 
 def blocks_of(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Probes]:
     """Read a benchmark (item_id, text) in blocks of bounded size."""
     block, size = [], 0
-    for row in benchmark.select("item_id", F.lower("text").alias("text")).where("item_id is not null").toLocalIterator():
+    for row in benchmark.select("item_id", F.lower("text").alias("text")).toLocalIterator():
         block.append((row["item_id"], row["text"]))
         size += len(row["text"] or "")
         if size >= block_bytes:
@@ -233,9 +249,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
 
     Up to two words of usual length may be replaced in a probe, or any five
     letters.  A quote of part of an item counts from ``PROBE_BYTES + PROBE_STEP - 1``
-    bytes on (71, about 12 words), and a shorter item as a whole.  Case,
+    bytes on (71, about 12 words), and a shorter item as a whole; one of less than
+    ``GRAM_BYTES`` bytes counts only where a text holds nothing else.  Case,
     punctuation and spacing are ignored.  Null and empty texts hold
-    nothing.  Rows that repeat an id are searched each.
+    nothing, and null and empty items are found nowhere.  Items without an id are
+    found like others, with a null ``item_id``.  Rows that repeat an id are
+    searched each.
     """
     context = docs.sparkSession.sparkContext
     slim = docs.select(docs[id_column].alias("doc_id"), F.lower(docs[text_column]).alias("text"))

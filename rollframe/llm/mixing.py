@@ -80,7 +80,8 @@ def mix_sources(
 ) -> DataFrame:
     """Lay documents out in blocks so that sources have their target weights.
 
-    Adds ``mix_position`` (0, 1, 2, … over the whole mix) and ``mix_epoch``.
+    Adds ``mix_position`` (0, 1, 2, … over the whole mix) and ``mix_epoch``,
+    which replace columns of these names.
     Every document appears at least once: the mix ends when each source has
     been used up, and a source that ends sooner starts again, its documents
     then appearing once more with the next epoch.  Within a source, documents
@@ -90,6 +91,7 @@ def mix_sources(
     left out.
     """
     spark = docs.sparkSession
+    docs = docs.drop("mix_position", "mix_epoch")
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
     spread = F.xxhash64(docs[id_column])
     slim = docs.select(F.coalesce(docs[source_column], F.lit("")).alias("origin"), spread.alias("spread"))

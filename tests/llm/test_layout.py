@@ -93,6 +93,9 @@ def test_shards_hold_near_equal_bytes_and_whole_groups(spark, sf001):
 def test_odd_rows_are_mixed_and_sharded(odd_docs, no_docs):
     assert {r.doc_id for r in mix_sources(odd_docs).collect()} == set(range(1, 8))
     assert mix_sources(no_docs).count() == 0
+    again = mix_sources(mix_sources(odd_docs))
+    assert again.columns == [*odd_docs.columns, "mix_position", "mix_epoch"]
+    assert mix_sources(mix_sources(no_docs)).columns == again.columns
     sharded = shard_documents(odd_docs, 3)
     assert sharded.count() == odd_docs.count() and sharded.columns == [*odd_docs.columns, "shard"]
     assert shard_documents(no_docs).count() == 0
@@ -101,6 +104,11 @@ def test_odd_rows_are_mixed_and_sharded(odd_docs, no_docs):
 def test_pipeline_keeps_clean_documents_and_shards_them(spark, sf0001):
     sharded = corpus_pipeline.run(spark, sf0001)
     documents = spark.read.parquet(f"{sf0001}/documents.parquet")
-    assert sharded.columns == [*documents.columns, "shard"]
+    assert sharded.columns == [*documents.columns, "mix_position", "shard"]
+    assert sharded.select("mix_position").distinct().count() == sharded.count()
+    # The order of the mix holds over all files: every stretch has nearly the same share of each source.
+    sources = [r.source for r in sharded.orderBy("mix_position").collect()]
+    common, half = max(set(sources), key=sources.count), len(sources) // 2
+    assert abs(sources[:half].count(common) / half - sources.count(common) / len(sources)) < 16 / half
     assert 0.6 * documents.count() < sharded.select("doc_id").distinct().count() < documents.count()
     assert sharded.where("shard not between 0 and 7").count() == 0

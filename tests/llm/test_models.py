@@ -105,6 +105,17 @@ def test_case_of_accented_letters_is_ignored(spark):
     assert without_leaks(docs, benchmark).count() == 0
 
 
+def test_items_without_id_and_very_short_ones(spark):
+    quote = "some words that a benchmark asks for and that nobody else would write"
+    items = [(None, quote), (7, "Yes!"), (8, "yes"), (None, "no"), (9, None), (9, " . ")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(1, f"before {quote} after"), (2, "YES"), (3, "yes of course"), (4, " no. "), (5, ""), (6, None), (7, "?")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(1, None), (2, 7), (2, 8), (4, None)}
+    assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == {3, 5, 6, 7}
+
+
 def test_leaks_of_odd_rows(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame([(1, "word word word word")], "item_id long, text string")
     assert {r.doc_id for r in benchmark_leaks(odd_docs, benchmark).collect()} == {6}
