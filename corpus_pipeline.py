@@ -46,8 +46,14 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Deal documents to shards of equal size."""
-    return shard_documents(docs, SHARDS)
+    """Deal documents to shards of equal size.
+
+    ``mix_position`` ascends in the order of the mix, which the files that the
+    stage before wrote hold in their names and rows.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    placed = docs.withColumn("mix_position", F.shiftleft(file, 40) + F.col("_metadata.row_index"))
+    return shard_documents(placed, SHARDS)
 
 
 STAGES = [
