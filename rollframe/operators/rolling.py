@@ -2,12 +2,13 @@
 
 A rolling aggregate keeps one accumulator per key and emits, for every input
 row, the key's value so far (that row included), in a given order.  On tables
-this is a cumulative window; on streams see :mod:`rollframe.streaming.stateful`.
+this is a cumulative window; on streams see :mod:`rollframe.streaming.rolling`.
 
 Every aggregate here is a running *sum* or a running *min/max* of a per-row
 contribution:
 
-* ``sum``, ``count`` and ``avg`` add up values and counts;
+* ``sum``, ``count`` and ``avg`` add up values and counts; fractions are added
+  as decimals, so their sum does not depend on the order or on how rows are split;
 * ``min`` and ``max`` take the extreme value;
 * ``first`` takes the smallest ``(order, value)`` pair, i.e. the key's first row;
 * ``min_by`` / ``max_by`` take the extreme ``(value, order, returned)`` struct, so
@@ -25,7 +26,7 @@ tasks as it has buckets, while the full rows cross the network only once.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +40,12 @@ from pyspark.sql import types as T
 # cost a second pass over the input for the bucket totals.
 DEFAULT_ROWS_PER_BUCKET = 8_000_000
 
+# Ranges of the order column between its quantiles; each can be cut further.
+ORDER_RANGES = 64
+
+# Fractions below the limit are summed to nine places as decimals, what is left as doubles.
+_DECIMAL, _DECIMAL_SUM, _DECIMAL_LIMIT = "decimal(24, 9)", "decimal(36, 9)", 1e15
+
 _KEY = "_rf_key"
 _BUCKET = "_rf_bucket"
 
@@ -152,9 +159,13 @@ class _Plan:
         for name, a in self.aggs.items():
             v = F.col(a.value) if a.value else None
             if a.kind in ("sum", "avg"):
-                dt = self.types[a.value]
-                summand = v.cast("bigint") if _is_integral(dt) else v.cast("double")
-                out.append((f"_rf_{name}_s", "sum", summand))
+                if _is_integral(self.types[a.value]):
+                    out.append((f"_rf_{name}_s", "sum", v.cast("bigint")))
+                else:
+                    v = v.cast("double")
+                    exact = F.when(F.abs(v) < _DECIMAL_LIMIT, v).when(v.isNotNull(), 0.0).cast(_DECIMAL)
+                    out.append((f"_rf_{name}_s", "exact sum", exact))
+                    out.append((f"_rf_{name}_r", "sum", v - exact.cast("double")))
             if a.kind in ("count", "avg"):
                 present = F.lit(1) if v is None else F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0))
                 out.append((f"_rf_{name}_c", "sum", present.cast("bigint")))
@@ -177,16 +188,20 @@ class _Plan:
                 out.append((f"_rf_{name}_l", "collect", F.when(v.isNotNull(), s)))
         return out
 
+    def _sum(self, name: str, value: str) -> Column:
+        total = F.col(f"_rf_{name}_s")
+        return total if _is_integral(self.types[value]) else total.cast("double") + F.col(f"_rf_{name}_r")
+
     def finish(self) -> list[Column]:
         """Result columns from the state columns."""
         cols = []
         for name, a in self.aggs.items():
             if a.kind == "sum":
-                cols.append(F.col(f"_rf_{name}_s").alias(name))
+                cols.append(self._sum(name, a.value).alias(name))
             elif a.kind == "count":
                 cols.append(F.coalesce(F.col(f"_rf_{name}_c"), F.lit(0).cast("bigint")).alias(name))
             elif a.kind == "avg":
-                s, c = F.col(f"_rf_{name}_s"), F.col(f"_rf_{name}_c")
+                s, c = self._sum(name, a.value), F.col(f"_rf_{name}_c")
                 cols.append(F.when(c > 0, s.cast("double") / c.cast("double")).alias(name))
             elif a.kind in ("min", "max"):
                 cols.append(F.col(f"_rf_{name}_m").alias(name))
@@ -201,31 +216,41 @@ class _Plan:
         return cols
 
 
+_COMBINE: dict[str, Callable[[Column], Column]] = {
+    "sum": F.sum,
+    "exact sum": lambda c: F.sum(c).cast(_DECIMAL_SUM),
+    "min": F.min,
+    "max": F.max,
+}
+
+
 def _agg(kind: str, c: Column) -> Column:
     """Grouped aggregate of a state (a collected list is put in order)."""
     if kind == "collect":
         return F.array_sort(F.collect_list(c))
-    return {"sum": F.sum, "min": F.min, "max": F.max}[kind](c)
+    return _COMBINE[kind](c)
 
 
 def _over(kind: str, c: Column, window: WindowSpec) -> Column:
     """Running aggregate of per-row contributions over an ordered window."""
     if kind == "collect":
         return F.collect_list(c).over(window)
-    return {"sum": F.sum, "min": F.min, "max": F.max}[kind](c).over(window)
+    if kind == "exact sum":
+        return F.sum(c).over(window).cast(_DECIMAL_SUM)
+    return _COMBINE[kind](c).over(window)
 
 
 def _carry(kind: str, c: Column, window: WindowSpec) -> Column:
     """Combination of the states of earlier buckets."""
     if kind == "collect":
         return F.flatten(F.collect_list(c).over(window))
-    return {"sum": F.sum, "min": F.min, "max": F.max}[kind](c).over(window)
+    return _over(kind, c, window)
 
 
 def _merge(kind: str, carried: Column, local: Column) -> Column:
     if kind == "collect":
         return F.concat(F.coalesce(carried, F.array()), local)
-    if kind == "sum":
+    if kind in ("sum", "exact sum"):
         return F.when(carried.isNull(), local).when(local.isNull(), carried).otherwise(carried + local)
     if kind == "min":
         return F.least(carried, local)
@@ -246,6 +271,9 @@ def rolling(
     *,
     bucket: Column | None = None,
     distinct_on: Sequence[str] | None = None,
+    before: bool = False,
+    totals_from: DataFrame | None = None,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per aggregate holding the key's running value at each row.
 
@@ -253,6 +281,11 @@ def rolling(
     that identify a delivery: rows equal in them are copies of one row (and
     so share the key) and are kept once.  ``bucket`` splits each key into
     arrival-order ranges as described in the module docstring.
+
+    With ``before`` the row itself does not count yet.  ``totals_from`` holds
+    the same rows, each once, where those of ``df`` cost more to compute a
+    second time for the totals of buckets.  ``carried`` has the totals of rows that came before
+    all of these, as :func:`rolling_totals` returns them.
     """
     plan = _Plan(df, order_by, aggs)
     states = plan.states()
@@ -261,17 +294,17 @@ def rolling(
     for k in keys:
         if k in aggs:
             raise ValueError(f"aggregate {k!r} would replace a key column")
-    if bucket is None:
+    split = bucket is not None or carried is not None
+    place = F.lit(-1) if bucket is None else F.coalesce(bucket.cast("bigint"), F.lit(-1))
+    part = [_KEY, _BUCKET] if split else list(keys)
+
+    def contributions(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         # Window partitioning and grouping already treat a null key as one group.
-        rows, part = df, list(keys)
-    else:
-        rows = _with_key(df, keys).withColumn(
-            _BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(-1).cast("bigint"))
-        )
-        part = [_KEY, _BUCKET]
-    extra = [p for p in part if p not in base_cols]
-    rows = rows.select(*base_cols, *extra, *[c.alias(n) for n, _, c in states])
-    undeduplicated = rows
+        keyed = _with_key(table, keys).withColumn(_BUCKET, place.cast("bigint")) if split else table
+        extra = [p for p in part if p not in columns]
+        return keyed.select(*columns, *extra, *[c.alias(n) for n, _, c in states])
+
+    rows = undeduplicated = contributions(df, base_cols)
     if distinct_on:
         # Copies share their key and bucket, so they meet in one partition
         # of the shuffle the window needs anyway: no extra shuffle of the rows.
@@ -284,9 +317,9 @@ def rolling(
     window = (
         Window.partitionBy(*part)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
     )
-    if bucket is None:
+    if not split:
         running = rows.select(*base_cols, *[_over(k, F.col(n), window).alias(n) for n, k, _ in states])
         return running.select(*base_cols, *plan.finish())
 
@@ -297,10 +330,15 @@ def rolling(
     # totals are taken before copies are dropped and need no second shuffle.
     idempotent = all(k in ("min", "max") for _, k, _ in states)
     source = undeduplicated if idempotent else rows
-    partial = source.groupBy(*part).agg(*[_agg(k, F.col(n)).alias(n) for n, k, _ in states])
-    before = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = partial.select(
-        *part, *[_carry(k, F.col(n), before).alias(f"{n}_in") for n, k, _ in states]
+    if totals_from is not None:
+        source = contributions(totals_from, [])
+    totals = source.groupBy(*part).agg(*[_agg(k, F.col(n)).alias(n) for n, k, _ in states])
+    if carried is not None:
+        first = F.lit(-2).cast("bigint").alias(_BUCKET)
+        totals = totals.union(carried.select(_KEY, first, *[n for n, _, _ in states]))
+    earlier = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        *part, *[_carry(k, F.col(n), earlier).alias(f"{n}_in") for n, k, _ in states]
     )
     joined = rows.join(carry, on=part, how="inner")
     running = joined.select(
@@ -310,6 +348,20 @@ def rolling(
     return running.select(*base_cols, *plan.finish())
 
 
+def rolling_totals(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], aggs: dict[str, Running]) -> DataFrame:
+    """What all rows of a key add up to, in a form that can be merged and carried on."""
+    states = _Plan(df, order_by, aggs).states()
+    return _with_key(df, keys).groupBy(_KEY).agg(*[_agg(k, c).alias(n) for n, k, c in states])
+
+
+def merged_totals(totals: DataFrame, df: DataFrame, order_by: Sequence[str], aggs: dict[str, Running]) -> DataFrame:
+    """One row per key from several tables of totals of rows like those of ``df``."""
+    states = _Plan(df, order_by, aggs).states()
+    if any(kind == "collect" for _, kind, _ in states):
+        raise ValueError("collected lists cannot be merged")
+    return totals.groupBy(_KEY).agg(*[_agg(k, F.col(n)).alias(n) for n, k, _ in states])
+
+
 def rolling_final(
     df: DataFrame,
     keys: Sequence[str],
@@ -324,14 +376,21 @@ def rolling_final(
     so a hot key is pre-aggregated in every task before the shuffle.
     """
     plan = _Plan(df, order_by, aggs)
-    states = plan.states()
     # Copies change only states that add up; minimum and maximum states
     # need no shuffle to drop them.
-    additive = any(k not in ("min", "max") for _, k, _ in states)
+    additive = any(k not in ("min", "max") for _, k, _ in plan.states())
     rows = df.dropDuplicates(list(distinct_on)) if distinct_on and additive else df
-    rows = _with_key(rows, keys)
-    totals = rows.groupBy(_KEY).agg(*[_agg(k, c).alias(n) for n, k, c in states])
-    return totals.select(*[F.col(_KEY)[k].alias(k) for k in keys], *plan.finish())
+    return rolling_totals(rows, keys, order_by, aggs).select(*[F.col(_KEY)[k].alias(k) for k in keys], *plan.finish())
+
+
+def _below(number: Column, limits: Sequence[float], values: Sequence[Column]) -> Column:
+    """The value of the range that holds ``number``, found by halving the sorted limits."""
+    if not limits:
+        return values[0]
+    half = len(limits) // 2
+    return F.when(number < limits[half], _below(number, limits[:half], values[: half + 1])).otherwise(
+        _below(number, limits[half + 1 :], values[half + 1 :])
+    )
 
 
 def order_buckets(
@@ -340,12 +399,13 @@ def order_buckets(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     weight: Column | None = None,
 ) -> Column | None:
-    """A bucket column of equal-width ranges of ``column`` (non-decreasing in it).
+    """A bucket column of ranges of ``column`` with about equally many rows (non-decreasing in it).
 
-    Runs one small aggregate (row count and two quantiles) and sizes the
-    ranges so that about ``rows_per_bucket`` rows fall into each.  The ranges
-    span all but the outermost thousandths of the rows, which join the first
-    and last range, so a few far-off values do not widen them.  ``weight``
+    Runs one small aggregate (row count and quantiles) and sizes the ranges so
+    that about ``rows_per_bucket`` rows fall into each, however unevenly the
+    values are spread.  Between two of the ``ORDER_RANGES`` quantiles, ranges are equally wide; the
+    outermost thousandths of the rows join the first and last range, so a few
+    far-off values do not widen them.  ``weight``
     estimates how many rows each input row will become (for instance the
     words of a text), when the rows to be bucketed are derived from ``df``.
     Returns None when the whole table fits in one bucket.  Null values of
@@ -354,11 +414,20 @@ def order_buckets(
     dt = df.schema[column].dataType
     num = _order_number(F.col(column), dt)
     rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    n, ends = df.agg(rows, F.percentile_approx(num, [0.001, 0.999])).first()
-    if not n or n <= rows_per_bucket or not ends or ends[0] == ends[1]:
+    shares = [0.001, *[i / ORDER_RANGES for i in range(1, ORDER_RANGES)], 0.999]
+    n, quantiles = df.agg(rows, F.percentile_approx(num, shares)).first()
+    if not n or n <= rows_per_bucket or not quantiles or quantiles[0] == quantiles[-1]:
         return None
-    lo, hi = math.floor(ends[0]), math.ceil(ends[1])
-    k = math.ceil(n / rows_per_bucket)
-    width = max(1, math.ceil((hi - lo + 1) / k))
-    inside = F.greatest(F.lit(lo), F.least(F.lit(hi), num))
-    return F.when(num.isNotNull(), F.floor((inside - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    count = math.ceil(n / rows_per_bucket)
+    ranges = min(count, ORDER_RANGES)
+    limits = sorted({quantiles[i * ORDER_RANGES // ranges] for i in range(ranges)})
+    parts = math.ceil(count / ranges)
+    places = []
+    for i, (low, high) in enumerate(zip(limits, [*limits[1:], quantiles[-1]])):
+        place = F.lit(i * parts).cast("bigint")
+        if parts > 1 and low < high:
+            inside = F.greatest(F.lit(low), F.least(F.lit(high), num)) - F.lit(low)
+            width = math.ceil((high - low + 1) / parts)
+            place += F.least(F.lit(parts - 1), F.floor(inside / F.lit(width)))
+        places.append(place)
+    return F.when(num.isNotNull(), _below(num, limits[1:], places))

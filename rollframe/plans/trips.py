@@ -20,6 +20,7 @@ from rollframe.operators.rolling import (
     rolling_final,
     running_avg,
     running_count,
+    running_max_by,
     running_sum,
 )
 from rollframe.functions.parse import trim_control
@@ -97,19 +98,41 @@ def cab_trip_running_stats(
 
     The three rolling aggregates run one after the other over the same rows,
     each with its own key; each one shuffles the rows once by its key, and no
-    join is needed to put the results side by side.
+    join is needed to put the results side by side.  Totals of buckets come
+    from the parsed feed, not from the step before.
     """
     _, trips, bucket = _trips(spark, tables, rows_per_bucket)
     trips = trips.select("line_id", "received_at", "destination", "pickup", "cab_id", "passenger_count")
     by_destination = rolling(trips, ["destination"], ARRIVAL_ORDER,
                              {"first_line_id": first_value("line_id")}, bucket=bucket, distinct_on=DELIVERY)
+    once = trips.dropDuplicates(DELIVERY)
     by_pickup = rolling(by_destination, ["pickup"], ARRIVAL_ORDER,
-                        {"pickup_avg_passengers": running_avg("passenger_count")}, bucket=bucket)
-    by_cab = rolling(by_pickup, ["cab_id"], ARRIVAL_ORDER, {"cab_trips": running_count()}, bucket=bucket)
+                        {"pickup_avg_passengers": running_avg("passenger_count")}, bucket=bucket, totals_from=once)
+    by_cab = rolling(by_pickup, ["cab_id"], ARRIVAL_ORDER, {"cab_trips": running_count()}, bucket=bucket, totals_from=once)
     return by_cab.select("line_id", "destination", "first_line_id", "pickup", "pickup_avg_passengers",
                          "cab_id", "cab_trips")
 
 
+def trips_likely_destination(
+    spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """For every trip, the destination that most earlier trips from its pickup went to.
+
+    Each trip first gets its number among those from its pickup to its
+    destination.  The earlier trip with the highest number then names the most
+    frequent destination, and the first one to reach it on a tie.
+    """
+    _, trips, bucket = _trips(spark, tables, rows_per_bucket)
+    trips = trips.select("line_id", "received_at", "pickup", "destination")
+    numbered = rolling(trips, ["pickup", "destination"], ARRIVAL_ORDER, {"_number": running_count()},
+                       bucket=bucket, distinct_on=DELIVERY)
+    numbered = numbered.withColumn("_likely", F.struct("destination", "_number"))
+    out = rolling(numbered, ["pickup"], ARRIVAL_ORDER, {"_likely": running_max_by("_likely", "_number")},
+                  bucket=bucket, before=True)
+    return out.select("line_id", "pickup", "destination", F.col("_likely.destination").alias("likely_destination"),
+                      F.coalesce("_likely._number", F.lit(0)).alias("likely_trips"))
+
+
 # The columns of each running trip result.
 TRIP_RESULTS = {
     "first_per_destination": ["line_id", "destination", "first_line_id"],
@@ -318,3 +341,16 @@ WITH {TRIP_FIELDS_SQL}
 SELECT line_id, destination, CAST(sum(passenger_count) OVER w AS BIGINT) AS passengers, count(*) OVER w AS trips
 FROM trips WHERE is_ongoing WINDOW w AS (PARTITION BY destination ORDER BY received_at, line_id {_W})
 """
+
+# Reference SQL (DuckDB): the most frequent destination among a pickup's earlier trips.
+TRIPS_LIKELY_DESTINATION_SQL = f"""
+WITH {TRIP_FIELDS_SQL},
+placed AS (SELECT line_id, pickup, destination, row_number() OVER (ORDER BY received_at, line_id) AS place FROM trips),
+counted AS (
+  SELECT later.line_id, earlier.destination, count(*) AS trips, max(earlier.place) AS reached
+  FROM placed later JOIN placed earlier ON earlier.pickup = later.pickup AND earlier.place < later.place
+  GROUP BY later.line_id, earlier.destination),
+likely AS (SELECT * FROM counted QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY trips DESC, reached) = 1)
+SELECT line_id, pickup, placed.destination, likely.destination AS likely_destination, coalesce(trips, 0) AS likely_trips
+FROM placed LEFT JOIN likely USING (line_id)
+"""

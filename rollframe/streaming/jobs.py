@@ -8,8 +8,8 @@ run all input available now and return the results read back as a table.
 
 * Running jobs append one row per input row; their rows equal those of the
   table jobs in :mod:`rollframe.plans` when the feed arrives in order.
-* Upsert jobs keep a keyed table current: after every micro-batch the changed
-  keys are merged into the parts that hold them (see :mod:`rollframe.streaming.sinks`).
+* Upsert jobs keep a keyed table current: every micro-batch appends the keys that
+  it changes (see :mod:`rollframe.streaming.keyed_tables`).
 * Ingest jobs split each micro-batch into typed rows and quarantined lines.
 """
 
@@ -37,15 +37,9 @@ from rollframe.plans.trip_lines import TRIP_FIELDS, TRIP_FIELDS_SQL, is_ongoing,
 from rollframe.functions.parse import count_or_zero, strict_int
 from rollframe.session import checkpoint_root
 from rollframe.streaming.feeds import feed_stream
-from rollframe.streaming.sinks import (
-    default_paths,
-    newest_epoch,
-    read_keyed_table,
-    run_available,
-    run_batches,
-    upsert_keys,
-)
-from rollframe.streaming.stateful import stream_rolling
+from rollframe.streaming.keyed_tables import KeyedTable, newest_by
+from rollframe.streaming.sinks import default_paths, newest_epoch, run_available, run_batches
+from rollframe.streaming.rolling import stream_rolling
 
 
 def _read_sink(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
@@ -58,20 +52,12 @@ def sales_running_avg_stream(
 ) -> DataFrame:
     """Running mean quantity per product, one row per arriving valid sales line."""
     rows = valid_sales(feed_stream(spark, source, "sales_feed", max_files_per_trigger), "double")
-    out = stream_rolling(rows, ["product"], ARRIVAL_ORDER, {
+    sink, checkpoint = default_paths(spark, "sales-running-avg", sink, checkpoint)
+    return stream_rolling(rows, {"product": {
         "month": first_value("month"),
         "category": first_value("category"),
         "avg_quantity": running_avg("quantity"),
-    }, keep=["line_id", "product"])
-    sink, checkpoint = default_paths(spark, "sales-running-avg", sink, checkpoint)
-    run_available(out, sink, checkpoint)
-    return _read_sink(spark, sink, ["line_id", "product", "month", "category", "avg_quantity"])
-
-
-MONTH_COLUMNS = [
-    "line_id", "month", "quantity", "sum_quantity", "min_quantity", "max_quantity", "first_category",
-    "min_by_line_id", "min_by_category", "max_by_line_id", "max_by_category",
-]
+    }}, ARRIVAL_ORDER, ["line_id", "product"], sink, checkpoint)
 
 
 def sales_month_rolling_stream(
@@ -80,7 +66,8 @@ def sales_month_rolling_stream(
 ) -> DataFrame:
     """Per month, running sum, min, max and the earliest lines holding min and max, per arriving line."""
     rows = valid_sales(feed_stream(spark, source, "sales_feed", max_files_per_trigger), "int")
-    out = stream_rolling(rows, ["month"], ARRIVAL_ORDER, {
+    sink, checkpoint = default_paths(spark, "sales-month-rolling", sink, checkpoint)
+    return stream_rolling(rows, {"month": {
         "sum_quantity": running_sum("quantity"),
         "min_quantity": running_min("quantity"),
         "max_quantity": running_max("quantity"),
@@ -89,37 +76,22 @@ def sales_month_rolling_stream(
         "min_by_category": running_min_by("category", "quantity"),
         "max_by_line_id": running_max_by("line_id", "quantity"),
         "max_by_category": running_max_by("category", "quantity"),
-    }, keep=["line_id", "month", "quantity"])
-    sink, checkpoint = default_paths(spark, "sales-month-rolling", sink, checkpoint)
-    run_available(out, sink, checkpoint)
-    return _read_sink(spark, sink, MONTH_COLUMNS)
+    }}, ARRIVAL_ORDER, ["line_id", "month", "quantity"], sink, checkpoint)
 
 
 def cab_trip_stream(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The three per-trip running results as three result streams, joined by line for reading.
-
-    ``sink`` and ``checkpoint`` are parent folders holding one folder per
-    result stream.
-    """
+    """The three per-trip running results side by side, from one pass over the arriving trips."""
+    trips = valid_trips(feed_stream(spark, source, "trip_feed", max_files_per_trigger))
     sink, checkpoint = default_paths(spark, "cab-trips", sink, checkpoint)
-    results = {
-        "destination": ({"first_line_id": first_value("line_id")}, ["line_id", "destination"]),
-        "pickup": ({"pickup_avg_passengers": running_avg("passenger_count")}, ["line_id", "pickup"]),
-        "cab_id": ({"cab_trips": running_count()}, ["line_id", "cab_id"]),
-    }
-    for key, (aggs, keep) in results.items():
-        trips = valid_trips(feed_stream(spark, source, "trip_feed", max_files_per_trigger))
-        out = stream_rolling(trips, [key], ARRIVAL_ORDER, aggs, keep=keep)
-        run_available(out, f"{sink}/{key}", f"{checkpoint}/{key}")
-    by_destination = spark.read.parquet(f"{sink}/destination")
-    by_pickup = spark.read.parquet(f"{sink}/pickup")
-    by_cab = spark.read.parquet(f"{sink}/cab_id")
-    return by_destination.join(by_pickup, "line_id").join(by_cab, "line_id").select(
-        "line_id", "destination", "first_line_id", "pickup", "pickup_avg_passengers", "cab_id", "cab_trips"
-    )
+    results = stream_rolling(trips, {
+        "destination": {"first_line_id": first_value("line_id")},
+        "pickup": {"pickup_avg_passengers": running_avg("passenger_count")},
+        "cab_id": {"cab_trips": running_count()},
+    }, ARRIVAL_ORDER, ["line_id", "destination", "pickup", "cab_id"], sink, checkpoint)
+    return results.select("line_id", "destination", "first_line_id", "pickup", "pickup_avg_passengers", "cab_id", "cab_trips")
 
 
 def word_count_live(
@@ -129,11 +101,9 @@ def word_count_live(
     """For each word occurrence of the live text feed, the occurrences of that word so far."""
     lines = feed_stream(spark, source, "word_feed", max_files_per_trigger)
     words = tokenize(lines, "line", ["line_id", "received_at"])
-    out = stream_rolling(words, ["word"], ["received_at", "line_id", "position"],
-                         {"count": running_count()}, keep=["line_id", "position", "word"])
     sink, checkpoint = default_paths(spark, "word-count-live", sink, checkpoint)
-    run_available(out, sink, checkpoint)
-    return _read_sink(spark, sink, ["line_id", "position", "word", "count"])
+    return stream_rolling(words, {"word": {"count": running_count()}}, ["received_at", "line_id", "position"],
+                          ["line_id", "position", "word"], sink, checkpoint)
 
 
 def number_parity_split_stream(
@@ -191,16 +161,9 @@ def _upsert_job(
     purpose: str, sink: str | None, checkpoint: str | None,
 ) -> DataFrame:
     sink, checkpoint = default_paths(spark, purpose, sink, checkpoint)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            upsert_keys(batch, epoch, sink, keys)
-        finally:
-            batch.unpersist()
-
-    run_batches(totals, handle, checkpoint, output_mode="update")
-    table = read_keyed_table(spark, sink)
+    keyed = KeyedTable(spark, sink, newest_by(keys))
+    run_batches(totals, keyed.append, checkpoint, output_mode="update")
+    table = keyed.read()
     if table is None:
         return spark.createDataFrame([], totals.select(*columns).schema)
     return table.select(*columns)
@@ -281,16 +244,12 @@ def trips_popular_destination_stream(
         F.sum("passenger_count").alias("passengers"), F.count(F.lit(1)).alias("trips")
     )
 
+    keyed = KeyedTable(spark, f"{sink}/totals", newest_by(["destination"]))
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            upsert_keys(batch, epoch, f"{sink}/totals", ["destination"])
-            table = read_keyed_table(batch.sparkSession, f"{sink}/totals", before=epoch + 1)
-            if table is not None:
-                leader = table.orderBy(F.col("passengers").desc(), F.col("destination").asc()).limit(1)
-                leader.write.mode("overwrite").parquet(f"{sink}/leader/epoch={epoch}")
-        finally:
-            batch.unpersist()
+        keyed.append(batch, epoch)
+        leader = keyed.read(before=epoch + 1).orderBy(F.col("passengers").desc(), F.col("destination").asc()).limit(1)
+        leader.write.mode("overwrite").parquet(f"{sink}/leader/epoch={epoch}")
 
     run_batches(totals, handle, checkpoint, output_mode="update")
     newest = newest_epoch(spark, f"{sink}/leader")

@@ -1,16 +1,9 @@
-"""Running streaming queries to the end of the available input, and keyed upsert tables.
+"""Running streaming queries to the end of the available input.
 
 Every query keeps its progress in a checkpoint folder; started again with the
 same checkpoint it continues where it stopped, with no lost or repeated rows.
 Default sink and checkpoint folders are fresh folders below the shared
 checkpoint folder of the session.
-
-A keyed table is cut into ``KEY_BUCKETS`` parts by the hash of its keys.
-Micro-batch ``n`` writes only the parts that hold one of its keys, to
-``<table>/epoch=<n>``, and then ``<table>/versions/epoch=<n>``, which names the
-newest epoch of every part.  Micro-batch ``n`` reads only older versions, so one
-that runs again after a failure writes the same again.  Readers take the parts
-that the newest version names; older ones can be removed by the table's owner.
 """
 
 from __future__ import annotations
@@ -69,10 +62,6 @@ def default_paths(spark: SparkSession, purpose: str, sink: str | None, checkpoin
     return sink or scratch_path(spark, f"{purpose}-out"), checkpoint or scratch_path(spark, f"{purpose}-checkpoint")
 
 
-KEY_BUCKETS = 64
-_BUCKET = "key_bucket"
-
-
 def newest_epoch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
     """The last completely written ``<folder>/epoch=<n>`` (older than ``before`` when given), or None."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/epoch=*/_SUCCESS")
@@ -81,47 +70,6 @@ def newest_epoch(spark: SparkSession, folder: str, before: int | None = None) ->
     return max((e for e in epochs if before is None or e < before), default=None)
 
 
-def _parts(spark: SparkSession, table: str, before: int | None) -> dict[int, int]:
-    """The epoch that last wrote each part of a keyed table."""
-    newest = newest_epoch(spark, f"{table}/versions", before)
-    if newest is None:
-        return {}
-    return dict(spark.read.parquet(f"{table}/versions/epoch={newest}").select("part", "epoch").collect())
-
-
-def _read_parts(spark: SparkSession, table: str, parts: dict[int, int]) -> DataFrame | None:
-    paths = [f"{table}/epoch={epoch}/{_BUCKET}={part}" for part, epoch in sorted(parts.items())]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def read_keyed_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a keyed table (older than ``before`` when given), or None."""
-    return _read_parts(spark, table, _parts(spark, table, before))
-
-
-def upsert_keys(batch: DataFrame, epoch: int, table: str, keys: Sequence[str]) -> None:
-    """Replace the rows of the keys in ``batch`` and add new keys, as version ``epoch``.
-
-    ``batch`` holds a key once.  It is read several times, so persist it.
-    """
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
-    changed = {row[0] for row in batch.select(bucket).distinct().collect()}
-    if not changed:
-        return
-    parts = _parts(spark, table, before=epoch)
-    merged = batch
-    previous = _read_parts(spark, table, {p: e for p, e in parts.items() if p in changed})
-    if previous is not None:
-        new = batch.select(*[F.col(k).alias(f"_rf_changed_{k}") for k in keys])
-        same_key = [previous[k].eqNullSafe(new[f"_rf_changed_{k}"]) for k in keys]
-        merged = previous.join(new, same_key, "left_anti").unionByName(batch)
-    merged = merged.withColumn(_BUCKET, bucket).repartition(_BUCKET)
-    merged.write.mode("overwrite").partitionBy(_BUCKET).parquet(f"{table}/epoch={epoch}")
-    versions = spark.createDataFrame(sorted((parts | dict.fromkeys(changed, epoch)).items()), "part int, epoch long")
-    versions.coalesce(1).write.mode("overwrite").parquet(f"{table}/versions/epoch={epoch}")
-
-
 def print_stream(df: DataFrame, checkpoint: str, truncate: bool = False) -> StreamingQuery:
     """Print each row of a stream as it is produced (the console sink), until stopped.
 

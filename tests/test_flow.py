@@ -119,3 +119,12 @@ def test_print_stream_prints_rendered_rows(spark, scratch):
     assert sum(p["numInputRows"] for p in query.recentProgress) == 2
     batch = spark.read.text(folder).select(printed_tuple("value", F.length("value")).alias("row"))
     assert sorted(r.row for r in batch.collect()) == ["(x,1)", "(y,1)"]
+
+
+def test_ten_rounds_need_few_checkpoints(spark, monkeypatch):
+    written = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *more: written.append(1) or checkpoint(df, *more))
+    seeds = spark.range(0, 10).selectExpr("id as value", "0L as count")
+    assert {r["count"] for r in add_one_until_ten(seeds).collect()} == set(range(1, 11))
+    assert len(written) <= 3

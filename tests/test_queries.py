@@ -31,6 +31,7 @@ CASES = [
     (warehouse, "lineitem_running_avg_by_part"), (warehouse, "events_rolling_value_by_user"),
     (warehouse, "customer_orders_left_fill"), (warehouse, "customer_orders_full_fill"),
     (trips, "trips_running_passengers_by_destination"), (sales, "sales_product_category_conflicts"),
+    (trips, "trips_likely_destination"), (reports, "cabs_linked_by_day"),
     (reports, "trip_driver_changes"), (reports, "trip_daily_report"), (reports, "sales_late_lines"),
     (feeds, "feed_line_quarantine"), (feeds, "redelivered_line_report"), (feeds, "text_lines_roundtrip"),
 ]
@@ -172,6 +173,36 @@ def test_people_directory_lists_names_and_places_in_line_order(spark, data_root)
         assert got == expected
 
 
+def test_likely_destinations_equal_a_walk_over_the_trips(spark, odd):
+    ordered = duck(f"""WITH {trip_lines.TRIP_FIELDS_SQL}
+        SELECT line_id, pickup, destination FROM trips ORDER BY received_at, line_id""", odd)
+    seen, likely, expected = {}, {}, {}
+    for line_id, pickup, destination in ordered.itertuples(index=False):
+        best = likely.get(pickup, (None, 0))
+        expected[line_id] = best
+        seen[pickup, destination] = seen.get((pickup, destination), 0) + 1
+        if seen[pickup, destination] > best[1]:
+            likely[pickup] = (destination, seen[pickup, destination])
+    for rows_per_bucket in (300, 10**6):
+        found = trips.trips_likely_destination(spark, odd, rows_per_bucket).collect()
+        assert {row.line_id: (row.likely_destination, row.likely_trips) for row in found} == expected
+
+
+def test_long_chains_of_cabs_are_one_group(spark, scratch):
+    # Driver k drives cabs k and k + 1, so each day links all of its cabs in one row.
+    rows = []
+    for day, cabs in ((1, 40), (2, 3)):
+        for k in range(cabs):
+            for cab in (k, k + 1):
+                rows.append((len(rows), f"2025-03-0{day} 10:00:00", f"c{cab:02},p,t,driver {k},yes,a,b,1"))
+    rows += [(900, "2025-03-02 11:00:00", "alone,p,t,,yes,a,b,1"), (901, "2025-03-02 11:00:00", "other,p,t,,yes,a,b,1")]
+    feed = spark.createDataFrame(rows, "line_id long, at string, line string")
+    feed.selectExpr("line_id", "cast(at as timestamp_ntz) as received_at", "line").write.parquet(f"{scratch}/trip_feed.parquet")
+    found = {(row.day.day, row.cab_id): tuple(row)[2:] for row in reports.cabs_linked_by_day(spark, scratch).collect()}
+    expected = {(day, f"c{cab:02}"): ("c00", cabs + 1, cabs) for day, cabs in ((1, 40), (2, 3)) for cab in range(cabs + 1)}
+    assert found == {**expected, (2, "alone"): ("alone", 1, 0), (2, "other"): ("other", 1, 0)}
+
+
 def test_copies_that_differ_are_reported(spark, scratch):
     rows = {
         "place_lines": [(1, "5,a"), (1, "5,a"), (2, "6,b"), (2, "6,c"), (3, "7,d"), (4, None), (4, "")],

@@ -3,9 +3,11 @@ from pyspark.sql import functions as F
 
 from rollframe.operators.rolling import (
     first_value,
+    merged_totals,
     order_buckets,
     rolling,
     rolling_final,
+    rolling_totals,
     running_avg,
     running_collect,
     running_count,
@@ -233,3 +235,46 @@ def test_of_equal_maxima_the_row_without_an_order_value_comes_first(spark):
     rows = spark.createDataFrame([("k", None, 5, "first"), ("k", 1, 5, "second")], "key string, at long, v long, name string")
     out = rolling(rows, ["key"], ["at"], {"best": running_max_by("name", "v")})
     assert {r["name"]: r.best for r in out.collect()} == {"first": "first", "second": "first"}
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1000, 50])
+def test_a_crowded_day_is_cut_into_even_buckets(spark, rows_per_bucket):
+    # Nine of ten rows fall into one of two hundred days.
+    df = spark.range(0, 20_000).selectExpr("if(id % 10 = 0, id * 1000, 86400000 + id) as t")
+    bucket = order_buckets(df, "t", rows_per_bucket=rows_per_bucket)
+    rows = df.groupBy(bucket.alias("b")).agg(F.count("*").alias("n"), F.min("t").alias("low"), F.max("t").alias("high")).orderBy("b").collect()
+    # Cuts lie between 64 ranges, or at equal widths within them, where a gap can leave a range whole.
+    assert len(rows) > 10_000 / rows_per_bucket and max(r.n for r in rows) <= rows_per_bucket + 20_000 / 64
+    assert all(one.high < other.low for one, other in zip(rows, rows[1:]))
+
+
+def test_sums_of_fractions_do_not_depend_on_order_or_split(spark):
+    values = [k / 10 for k in range(1, 400)] + [1e300, 2.5e17, 1 / 3, -1e300]
+    df = spark.createDataFrame([(k, value) for k, value in enumerate(values)], "seq long, value double")
+    df = df.withColumn("key", F.lit("k"))
+    aggs = {"total": running_sum("value"), "mean": running_avg("value")}
+    small = df.where("seq < 399").withColumn("back", -F.col("seq"))
+    whole = {r.seq: (r.total, r.mean) for r in rolling(small, ["key"], ["seq"], aggs).collect()}
+    assert whole[2] == (0.6, 0.6 / 3) and whole[398] == (7980.0, 20.0)
+    for size in (7, 100):
+        split = rolling(small, ["key"], ["seq"], aggs, bucket=F.floor(F.col("seq") / size))
+        assert {r.seq: (r.total, r.mean) for r in split.collect()} == whole
+    assert rolling(small, ["key"], ["back"], aggs).where("seq = 0").first().total == 7980.0
+    assert rolling_final(df, ["key"], ["seq"], aggs).first().total == pytest.approx(2.5e17 + 7980 + 1 / 3, abs=1e300 * 1e-15)
+
+
+def test_values_before_the_row_and_after_carried_totals(spark):
+    df = spark.range(0, 60).selectExpr("id as seq", "id % 3 as key", "id % 7 as value")
+    aggs = {"n": running_count(), "best": running_max_by("seq", "value"), "total": running_sum("value")}
+    whole = {r.seq: tuple(r) for r in rolling(df, ["key"], ["seq"], aggs).collect()}
+    early, late = df.where("seq < 30"), df.where("seq >= 30")
+    carried = merged_totals(
+        rolling_totals(early.where("seq < 9"), ["key"], ["seq"], aggs).union(
+            rolling_totals(early.where("seq >= 9"), ["key"], ["seq"], aggs)
+        ), df, ["seq"], aggs,
+    )
+    for bucket in (None, F.floor(F.col("seq") / 4)):
+        rest = rolling(late, ["key"], ["seq"], aggs, bucket=bucket, carried=carried).collect()
+        assert {r.seq: tuple(r) for r in rest} == {seq: row for seq, row in whole.items() if seq >= 30}
+        shifted = rolling(df, ["key"], ["seq"], aggs, bucket=bucket, before=True).collect()
+        assert all((r.n, r.best) == ((0, None) if r.seq < 3 else whole[r.seq - 3][3:5]) for r in shifted)

@@ -2,13 +2,16 @@
 
 import os
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feeds_on_disk import stage_parts
 from oracle import rows_of
 from rollframe.plans import numbers, sales, trips, words
-from rollframe.streaming import jobs, sinks, stateful
+from rollframe.operators.rolling import running_count, running_max, running_max_by, running_sum
+from rollframe.streaming import jobs
+from rollframe.streaming.keyed_tables import KeyedTable, newest_by
+from rollframe.streaming.rolling import stream_rolling
 
 PAIRS = [
     ("sales_running_avg_stream", "sales_feed", sales.sales_running_avg_by_product),
@@ -86,28 +89,68 @@ def test_ingest_splits_typed_rows_and_quarantine(spark, odd, scratch, name):
     assert sorted(quarantined.collect()) == sorted(expected.collect())
 
 
-def test_upsert_rewrites_only_parts_with_changed_keys(spark, scratch):
-    table = os.path.join(scratch, "totals")
-
-    def upsert(epoch, rows):
-        sinks.upsert_keys(spark.createDataFrame(rows, "k string, v long"), epoch, table, ["k"])
-
-    def content():
-        return {tuple(r) for r in sinks.read_keyed_table(spark, table).collect()}
-
-    first = [(None, 0), *((f"k{i}", i) for i in range(500))]
-    upsert(0, first)
-    upsert(1, [])
-    for _ in range(2):  # the second time as after a failure
-        upsert(2, [("k7", 70)])
-        assert content() == {*first, ("k7", 70)} - {("k7", 7)}
-    assert len([d for d in os.listdir(f"{table}/epoch=2") if "=" in d]) == 1
-    upsert(3, [(None, 5), ("new", 1)])
-    assert content() == {*first, ("k7", 70), (None, 5), ("new", 1)} - {("k7", 7), (None, 0)}
-
-
-def test_running_extremes_keep_whole_numbers_beyond_double_precision():
-    values, last = stateful._running_extreme(np.array([2**53 + 1, 2**53 + 3]), None, True, True)
-    assert values.tolist() == [2**53 + 1] * 2 and last == 2**53 + 1
-    rows, kept = stateful._running_by(np.array([1, 2]), np.array([2**53, 2**53 + 1]), None, False, True)
-    assert rows.tolist() == [1, 2] and kept == (2**53 + 1, 2)
+def test_keyed_tables_append_changes_and_drop_what_is_merged(spark, scratch):
+    path = os.path.join(scratch, "totals")
+    table = KeyedTable(spark, path, newest_by(["k"]), changes_per_merge=3)
+
+    def folders(kind):
+        return {int(name.split("=")[1]) for name in os.listdir(f"{path}/{kind}")}
+
+    expected = {None: 0, **{f"k{i}": i for i in range(50)}}
+    table.append(spark.createDataFrame(list(expected.items()), "k string, v long"), 0)
+    for epoch in range(1, 12):
+        before = dict(expected)
+        changes = {None: epoch, f"k{epoch}": -epoch, f"new{epoch}": epoch}
+        expected.update(changes)
+        for _ in range(2):  # the second time as after a failure
+            assert dict(map(tuple, table.read(before=epoch).collect())) == before
+            table.append(spark.createDataFrame(list(changes.items()), "k string, v long"), epoch)
+            assert dict(map(tuple, table.read().collect())) == expected
+        assert spark.read.parquet(f"{path}/changes/epoch={epoch}").count() == 3
+    assert folders("merged") == {8, 11} and folders("changes") == {9, 10, 11}
+    # Another run leaves alone what this one wrote.
+    later = KeyedTable(spark, path, newest_by(["k"]), changes_per_merge=1)
+    later.append(spark.createDataFrame([("k1", 1)], "k string, v long"), 12)
+    assert folders("changes") == {9, 10, 11, 12} and later.read().where("k = 'k1'").first().v == 1
+
+
+def _arrivals(spark, scratch, batches):
+    """A stream with one micro-batch for each table."""
+    source = os.path.join(scratch, "numbers")
+    for number, rows in enumerate(batches):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        for name in os.listdir(source):
+            if os.path.getmtime(os.path.join(source, name)) > 1_700_000_100:
+                os.utime(os.path.join(source, name), (1_700_000_000 + number,) * 2)
+    return spark.readStream.schema(batches[0].schema).option("maxFilesPerTrigger", 1).parquet(source)
+
+
+def test_running_values_of_whole_numbers_beyond_double_precision(spark, scratch):
+    numbers = [2**53 + 1, 2**53 + 3, 2**53, 2**53 + 4]
+    tables = [spark.createDataFrame([(k, "k", n)], "seq long, key string, n long") for k, n in enumerate(numbers)]
+    steps = {"key": {"top": running_max("n"), "at": running_max_by("seq", "n")}}
+    rows = stream_rolling(_arrivals(spark, scratch, tables), steps, ["seq"], ["seq"], f"{scratch}/out", f"{scratch}/ck")
+    assert sorted(map(tuple, rows.collect())) == [(0, 2**53 + 1, 0), (1, 2**53 + 3, 1), (2, 2**53 + 3, 1), (3, 2**53 + 4, 3)]
+
+
+def test_a_busy_key_is_spread_over_buckets_of_a_micro_batch(spark, scratch):
+    rows = spark.range(0, 3000).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 10 == 0, "rare").when(F.col("id") % 10 < 9, "busy").alias("key")
+    )
+    steps = {"key": {"n": running_count(), "total": running_sum("seq")}}
+    stream = _arrivals(spark, scratch, [rows.where("seq < 1000"), rows.where("seq >= 1000")])
+    found = stream_rolling(stream, steps, ["seq"], ["seq", "key"], f"{scratch}/out", f"{scratch}/ck", rows_per_bucket=100)
+    totals, expected = {}, []
+    for row in rows.orderBy("seq").collect():
+        n, total = totals.get(row.key, (0, 0))
+        totals[row.key] = (n + 1, total + row.seq)
+        expected.append((row.seq, row.key, *totals[row.key]))
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_stream_without_rows_has_no_results(spark, scratch):
+    rows = stream_rolling(
+        _arrivals(spark, scratch, [spark.createDataFrame([], "seq long, key string")]),
+        {"key": {"n": running_count()}}, ["seq"], ["seq"], f"{scratch}/out", f"{scratch}/ck",
+    )
+    assert rows.columns == ["seq", "n"] and rows.count() == 0
