@@ -27,31 +27,48 @@ FEATURES = 1 << 14
 UNKNOWN = "und"
 
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
 def _letters() -> np.ndarray:
-    """Lower-case bytes; everything in ASCII that is no letter becomes a space."""
+    """Bytes in which everything in ASCII that is no letter is a space."""
     table = np.arange(256, dtype=np.uint8)
     for code in range(128):
-        table[code] = ord(chr(code).lower()) if chr(code).isalpha() else 32
+        table[code] = code if chr(code).isalpha() else 32
     return table
 
 
 _LETTERS = _letters()
 
 
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of UTF-8 texts, different for different ones, and where texts start in them."""
+    first = data & 0xC0 != 0x80
+    starts = np.flatnonzero(first)
+    found = _LETTERS[data[starts]].astype(np.uint64)
+    long = np.flatnonzero(data[starts] >= 0xC0)
+    for place in range(1, 4):
+        at = starts[long] + place
+        long = long[at < len(data)]
+        long = long[~first[starts[long] + place]]
+        found[long] |= data[starts[long] + place].astype(np.uint64) << np.uint64(8 * place)
+    return found, np.concatenate([[0], np.cumsum(first)])[offsets]
+
+
 def gram_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, feature and count of the n-grams in a chunk of texts.
 
-    N-grams are runs of bytes, hashed to ``FEATURES`` numbers.  Those of blanks
-    alone and those across two texts do not count.
+    N-grams are runs of characters, hashed to ``FEATURES`` numbers.  Those that
+    start with a blank and those across two texts do not count.
     """
-    letters = _LETTERS[data].astype(np.uint64)
+    letters, offsets = characters(data, offsets)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     keys, run = [np.zeros(0, np.int64)], np.zeros(len(letters), np.uint64)
     for length in range(1, max(GRAM_LENGTHS) + 1):
         count = len(letters) - length + 1
         if count <= 0:
             break
-        run = run[:count] * np.uint64(256) + letters[length - 1 :]
+        run = run[:count] * _STEP + letters[length - 1 :]
         if length in GRAM_LENGTHS:
             real = (owner[:count] == owner[length - 1 :]) & (letters[:count] != 32)
             feature = (mixed(run[real] + np.uint64(length)) % np.uint64(FEATURES)).astype(np.int64)
@@ -174,10 +191,10 @@ def fit_language(docs: DataFrame, max_rows: int = MAX_FIT_ROWS, text_column: str
 
     The rarity of n-grams comes from all rows, weights from at most
     ``max_rows`` distinct ones, the same number for every language and the
-    first by a hash of the text.  Rows without text or language are ignored.  With no
-    rows left the model knows only the language ``und``.
+    first by a hash of the text.  Case is ignored.  Rows without text or language
+    are ignored.  With no rows left the model knows only the language ``und``.
     """
-    known = docs.select(docs[text_column].alias("text"), docs[lang_column].alias("lang")).dropna()
+    known = docs.select(F.lower(docs[text_column]).alias("text"), docs[lang_column].alias("lang")).dropna()
     texts = known.select("lang", F.xxhash64("text")).distinct()
     counts = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
     languages = sorted(counts)
@@ -230,7 +247,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_column: str = "
 
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
     has_letter = F.coalesce(docs[text_column].rlike(r"\p{L}"), F.lit(False))
-    guessed = docs.select(row, has_letter.alias("has_letter"), guess(docs[text_column]).alias("guess"))
+    guessed = docs.select(row, has_letter.alias("has_letter"), guess(F.lower(docs[text_column])).alias("guess"))
     return guessed.select(
         "row.*",
         F.when(F.col("has_letter"), F.col("guess.lang")).otherwise(UNKNOWN).alias("lang_pred"),

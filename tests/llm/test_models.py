@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rollframe.llm.decontaminate import benchmark_leaks, without_leaks
-from rollframe.llm.language import document_languages, even_sample, fit_language, predict_language
+from rollframe.llm.language import characters, document_languages, even_sample, fit_language, predict_language
 from rollframe.llm.quality import document_quality, fit_quality, fit_trees, score_quality
 
 
@@ -36,6 +36,31 @@ def test_language_of_held_out_documents(spark, sf001):
     assert guessed.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_characters_are_told_apart_at_any_width():
+    texts = ["aé", "", "яé€", "😀a", "."]
+    data = "".join(texts).encode()
+    offsets = np.cumsum([0, *[len(text.encode()) for text in texts]])
+    found, bounds = characters(np.frombuffer(data, np.uint8), offsets)
+    assert bounds.tolist() == np.cumsum([0, *map(len, texts)]).tolist()
+    symbols = dict(zip("".join(texts), found.tolist()))
+    assert found.tolist() == [symbols[c] for c in "".join(texts)] and len(set(found.tolist())) == len(set("".join(texts)))
+
+
+def test_close_languages_in_another_script_are_told_apart(spark):
+    # Random word lists made up for the test: most words are the same in both languages.
+    shared = ["не", "на", "я", "так", "вода", "рука", "дорога", "слово", "право", "мама", "гора", "трава"]
+    own = {"ru": ["и", "что", "он", "как", "это", "белый", "только"], "uk": ["і", "що", "він", "як", "це", "білий", "тільки"]}
+    chance = random.Random(8)
+    rows = [
+        (k, " ".join(chance.choices(shared, k=8) + chance.choices(own[lang], k=4)), lang)
+        for k, lang in enumerate(["ru", "uk"] * 300)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language(docs.where("doc_id < 400"))
+    unseen = docs.where("doc_id >= 400").withColumn("text", F.upper("text"))
+    assert predict_language(unseen, model).where("lang = lang_pred").count() >= 195
+
+
 def test_copies_of_a_text_do_not_crowd_out_others(spark):
     rows = [("copy", "en")] * 2000 + [(f"text {k}", lang) for k in range(200) for lang in ("en", "de")]
     sample = even_sample(spark.createDataFrame(rows, "text string, lang string"), {"en": 201, "de": 200}, 50).collect()
