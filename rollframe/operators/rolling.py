@@ -348,6 +348,11 @@ def rolling(
     return running.select(*base_cols, *plan.finish())
 
 
+def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of ``df`` in the form that tables of totals have them."""
+    return _with_key(df, keys).select(_KEY).distinct()
+
+
 def rolling_totals(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], aggs: dict[str, Running]) -> DataFrame:
     """What all rows of a key add up to, in a form that can be merged and carried on."""
     states = _Plan(df, order_by, aggs).states()

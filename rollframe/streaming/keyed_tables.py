@@ -66,9 +66,14 @@ class KeyedTable:
             rows = part if rows is None else rows.unionByName(part)
         return rows
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The table as of the newest micro-batch (older than ``before`` when given), or None."""
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
+        """The table as of the newest micro-batch (older than ``before`` when given), or None.
+
+        With ``keys``, whose columns the table has too, only their rows are merged.
+        """
         rows = self._rows(before)
+        if rows is not None and keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return None if rows is None else self.merge(rows)
 
     def append(self, rows: DataFrame, epoch: int) -> None:

@@ -18,7 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollframe.operators.rolling import Running, merged_totals, order_buckets, rolling, rolling_totals
+from rollframe.operators.rolling import (
+    Running,
+    distinct_keys,
+    merged_totals,
+    order_buckets,
+    rolling,
+    rolling_totals,
+)
 from rollframe.streaming.keyed_tables import KeyedTable
 from rollframe.streaming.sinks import newest_epoch, run_batches
 
@@ -64,7 +71,7 @@ def stream_rolling(
             bucket = order_buckets(batch, order_by[0], rows_per_bucket)
             rows = batch
             for key, aggs in steps.items():
-                carried = totals[key].read(before=epoch)
+                carried = totals[key].read(before=epoch, keys=distinct_keys(batch, [key]))
                 rows = rolling(rows, [key], order, aggs, bucket=bucket, carried=carried, totals_from=batch)
             rows.select(*keep, *names).write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
             for key, aggs in steps.items():
