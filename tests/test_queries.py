@@ -31,7 +31,7 @@ CASES = [
     (warehouse, "lineitem_running_avg_by_part"), (warehouse, "events_rolling_value_by_user"),
     (warehouse, "customer_orders_left_fill"), (warehouse, "customer_orders_full_fill"),
     (trips, "trips_running_passengers_by_destination"), (sales, "sales_product_category_conflicts"),
-    (trips, "trips_likely_destination"), (reports, "cabs_linked_by_day"),
+    (trips, "trips_likely_destination"), (reports, "cabs_linked_by_day"), (reports, "sales_month_restatement"),
     (reports, "trip_driver_changes"), (reports, "trip_daily_report"), (reports, "sales_late_lines"),
     (feeds, "feed_line_quarantine"), (feeds, "redelivered_line_report"), (feeds, "text_lines_roundtrip"),
 ]
