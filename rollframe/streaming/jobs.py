@@ -36,11 +36,15 @@ from rollframe.plans.sales_lines import ARRIVAL_ORDER, SALES_FIELDS, SALES_FIELD
 from rollframe.plans.trip_lines import TRIP_FIELDS, TRIP_FIELDS_SQL, is_ongoing, valid_trips, with_trip_fields
 from rollframe.functions.parse import count_or_zero, strict_int
 from rollframe.session import checkpoint_root
+from rollframe.sources.tables import read_table_stream
 from rollframe.streaming.feeds import feed_stream
 from rollframe.streaming.keyed_tables import KeyedTable, newest_by
 from rollframe.streaming.sinks import default_paths, newest_epoch, run_available, run_batches
 from rollframe.streaming.rolling import stream_rolling
 
+# Two trips of one driver in different cabs within this time raise an alert.
+ALERT_MINUTES = 10
+
 
 def _read_sink(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(sink).select(*columns)
@@ -106,6 +110,32 @@ def word_count_live(
                           ["line_id", "position", "word"], sink, checkpoint)
 
 
+def driver_in_two_cabs_alerts(
+    spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Pairs of trips of one driver in two cabs at most ten minutes apart, as the trips arrive.
+
+    The stream is joined with itself by driver and ten-minute slot, so a name that many
+    trips carry is spread over the slots.  Redelivered trips repeat only pairs that were
+    found before, and those are dropped.  As a trip may land however late, the
+    state keeps all trips; choose the RocksDB state store for long-running streams.
+    """
+    trips = valid_trips(read_table_stream(spark, source, "trip_feed", max_files_per_trigger)).where("driver <> ''")
+    minute = (F.unix_date(F.to_date("received_at")).cast("bigint") * 24 + F.hour("received_at")) * 60 + F.minute("received_at")
+    slot = F.floor(minute / ALERT_MINUTES)
+    trips = trips.select("driver", "line_id", "cab_id", "received_at", slot.alias("slot"))
+    first = trips.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+    second = trips.select("driver", "slot", *[F.col(c).alias(f"second_{c}") for c in ("line_id", "cab_id", "received_at")])
+    alerts = first.join(second, ["driver", "slot"]).where(
+        "cab_id <> second_cab_id and (received_at, line_id) < (second_received_at, second_line_id)"
+        f" and second_received_at <= received_at + interval {ALERT_MINUTES} minutes"
+    ).drop("slot").dropDuplicates(["line_id", "second_line_id"])
+    sink, checkpoint = default_paths(spark, "driver-alerts", sink, checkpoint)
+    run_available(alerts, sink, checkpoint)
+    return spark.read.schema(alerts.schema).parquet(sink)
+
+
 def number_parity_split_stream(
     spark: SparkSession, source: str, sink: str | None = None, checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -322,3 +352,13 @@ SELECT line_id, received_at, cab_id, plate, cab_type, driver, ongoing, pickup, d
        passenger_count AS passengers
 FROM trips
 """
+
+# Reference SQL (DuckDB): trips of one driver in two cabs within ten minutes.
+DRIVER_IN_TWO_CABS_ALERTS_SQL = f"""
+WITH {TRIP_FIELDS_SQL}
+SELECT a.driver, a.line_id, a.cab_id, a.received_at, b.line_id AS second_line_id, b.cab_id AS second_cab_id,
+       b.received_at AS second_received_at
+FROM trips a JOIN trips b ON a.driver = b.driver AND a.driver <> '' AND a.cab_id <> b.cab_id
+  AND (a.received_at, a.line_id) < (b.received_at, b.line_id)
+  AND b.received_at <= a.received_at + INTERVAL {ALERT_MINUTES} MINUTE
+"""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from oracle import assert_same_rows, duck, rows_of
-from rollframe.plans import feeds, numbers, people, reports, sales, sales_folds, sales_lines, trip_lines, trips, warehouse, words
+from rollframe.plans import dispatch, feeds, numbers, people, reports, sales, sales_folds, sales_lines, trip_lines, trips, vocabulary, warehouse, words
 from rollframe.sources.tables import FEED_SCHEMAS
 
 CASES = [
@@ -33,6 +33,8 @@ CASES = [
     (trips, "trips_running_passengers_by_destination"), (sales, "sales_product_category_conflicts"),
     (trips, "trips_likely_destination"), (reports, "cabs_linked_by_day"), (reports, "sales_month_restatement"),
     (reports, "trip_driver_changes"), (reports, "trip_daily_report"), (reports, "sales_late_lines"),
+    (vocabulary, "next_word_suggestions"), (vocabulary, "trending_words_by_week"), (vocabulary, "word_likely_typos"),
+    (dispatch, "driver_shifts"), (reports, "sales_probable_stockouts"),
     (feeds, "feed_line_quarantine"), (feeds, "redelivered_line_report"), (feeds, "text_lines_roundtrip"),
 ]
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeds_on_disk import stage_parts
-from oracle import rows_of
+from oracle import duck, rows_of
 from rollframe.plans import numbers, sales, trips, words
 from rollframe.operators.rolling import running_count, running_max, running_max_by, running_sum
 from rollframe.streaming import jobs
@@ -62,6 +62,16 @@ def test_lines_that_land_months_late_are_emitted_once(spark, odd, scratch, name,
     )
 
 
+def test_alerts_do_not_depend_on_landing_order_or_restarts(spark, odd, scratch):
+    source, sink, checkpoint = (os.path.join(scratch, p) for p in ("src", "out", "ck"))
+    stage_parts(odd, "trip_feed", source, 3, upto=2, arrival_sorted=False)
+    early = jobs.driver_in_two_cabs_alerts(spark, source, sink, checkpoint, max_files_per_trigger=1).count()
+    stage_parts(odd, "trip_feed", source, 3, arrival_sorted=False)
+    got = jobs.driver_in_two_cabs_alerts(spark, source, sink, checkpoint, max_files_per_trigger=1).toPandas()
+    assert rows_of(got) == rows_of(duck(jobs.DRIVER_IN_TWO_CABS_ALERTS_SQL, odd))
+    assert 0 < early < len(got)
+
+
 def test_parity_stream_writes_each_number_to_one_folder(spark, sf0001, scratch):
     source, sink = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     stage_parts(sf0001, "number_feed", source, 3, arrival_sorted=False)
