@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollframe.plans.trip_lines import TRIP_FIELDS_SQL, trip_feed, valid_trips
-from rollframe.session import require_path
+from rollframe.session import checkpoint_root, require_path
 
 # A longer break than this between two trips starts a new shift.
 BREAK_HOURS = 8
@@ -40,6 +40,9 @@ def driver_shifts(spark: SparkSession, tables: str) -> DataFrame:
         F.min("received_at").alias("first"), F.max("received_at").alias("last"),
         F.count("*").alias("trips"), F.sum("passenger_count").alias("passengers"),
     )
+    # Used twice below; written once, the feed is read and shuffled once.
+    checkpoint_root(spark)
+    by_cab = by_cab.checkpoint()
     pieces = by_cab.groupBy("driver", "day", "piece").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("driver").orderBy("first")
     pieces = pieces.withColumn("starts", _after_break(F.lag("last").over(in_order), "first"))
@@ -59,8 +62,8 @@ def trip_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """
     trips = valid_trips(trip_feed(spark, require_path(tables, "tables folder")).dropDuplicates(["line_id"]))
     counts = trips.groupBy("pickup", F.to_date("received_at").alias("day")).agg(F.count("*").alias("trips"))
-    known = counts.groupBy("pickup").agg(F.min("day").alias("since"))
-    span = counts.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    known = counts.groupBy("pickup").agg(F.min("day").alias("since"), F.max("day").alias("until"))
+    span = known.agg(F.min("since").alias("first_day"), F.max("until").alias("last_day"))
     # One row of limits goes to every task; a feed without trips has none.
     days = known.crossJoin(F.broadcast(span)).select(
         "pickup", "since", "first_day", "last_day",

@@ -25,10 +25,14 @@ def next_word_suggestions(spark: SparkSession, tables: str, suggestions: int = 3
     costs one row per follower and task.  Words that nothing follows give no row.
     """
     lines = word_feed(spark, tables).dropDuplicates(["line_id"]).select(words("line").alias("words"))
+    lines = lines.where(F.size("words") > 1)
     followed = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next_word"))
-    pairs = lines.where(F.size("words") > 1).select(F.inline(followed).alias("word", "next_word"))
+    pairs = lines.select(F.inline(followed).alias("word", "next_word"))
     counts = pairs.where("next_word is not null").groupBy("word", "next_word").agg(F.count("*").alias("count"))
-    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    # Every word but the last of a line is followed.
+    totals = lines.select(F.explode(F.slice("words", F.lit(1), F.size("words") - 1)).alias("word")).groupBy("word").agg(
+        F.count("*").alias("total")
+    )
     best = Window.partitionBy("word").orderBy(F.desc("count"), "next_word")
     top = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= suggestions)
     return top.join(totals, "word").select(
@@ -101,11 +105,12 @@ def likely_typos(totals: DataFrame) -> DataFrame:
     they meet (see :func:`_meeting_points`), never all with all.
     """
     counts = totals.where(F.col("word").rlike(r"\A[a-z]{4,}\z"))
-    rare = counts.select("word", "count", F.explode(_meeting_points("word")).alias("point"))
+    # There always are points; the outer form keeps Spark from looking for them ahead of the counts.
+    rare = counts.select("word", "count", F.explode_outer(_meeting_points("word")).alias("point"))
     common = counts.where(F.col("count") >= TYPO_RATIO).select(
         F.col("word").alias("likely_word"), F.col("count").alias("likely_count")
     )
-    common = common.withColumn("point", F.explode(_meeting_points("likely_word")))
+    common = common.withColumn("point", F.explode_outer(_meeting_points("likely_word")))
     slips = rare.join(common, "point").where(F.col("likely_count") >= F.col("count") * TYPO_RATIO)
     best = F.min(F.struct((-F.col("likely_count")).alias("order"), "likely_word", "likely_count")).alias("best")
     return slips.where(_one_slip("word", "likely_word")).groupBy("word", "count").agg(best).select(
