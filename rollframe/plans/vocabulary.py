@@ -48,16 +48,16 @@ def trending_words_by_week(spark: SparkSession, tables: str, top: int = 10) -> D
     lines = word_feed(spark, tables).dropDuplicates(["line_id"])
     lines = lines.withColumn("week", F.trunc(F.to_date("received_at"), "week"))
     counts = tokenize(lines, "line", ["week"]).groupBy("week", "word").agg(F.count("*").alias("count"))
-    totals = counts.groupBy("week").agg(F.sum("count").alias("total"))
-
-    def week_before(table: DataFrame, column: str) -> DataFrame:
-        return table.withColumn("week", F.date_add("week", 7)).withColumnRenamed(column, f"previous_{column}")
-
-    both = totals.join(week_before(totals, "total"), "week")
+    # A count is the present of its own week and the past of the next one.
+    none = F.lit(0).cast("bigint")
+    present = F.struct("week", "word", "count", none.alias("previous_count"))
+    past = F.struct(F.date_add("week", 7).alias("week"), "word", none.alias("count"), F.col("count").alias("previous_count"))
+    both = counts.select(F.inline(F.array(present, past))).groupBy("week", "word").agg(
+        F.sum("count").alias("count"), F.sum("previous_count").alias("previous_count")
+    )
+    totals = both.groupBy("week").agg(F.sum("count").alias("total"), F.sum("previous_count").alias("previous_total"))
     rises = (
-        counts.join(week_before(counts, "count"), ["week", "word"], "left")
-        .withColumn("previous_count", F.coalesce("previous_count", F.lit(0).cast("bigint")))
-        .join(both, "week")
+        both.join(totals.where("total > 0 and previous_total > 0"), "week")
         .withColumn("rise", F.col("count").cast("double") / F.col("total")
                     - F.col("previous_count").cast("double") / F.col("previous_total"))
         .where("rise > 0")
