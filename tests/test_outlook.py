@@ -6,8 +6,10 @@ import random
 from pyspark.sql import functions as F
 
 from rollframe.plans.dispatch import driver_shifts, trip_demand_forecast
-from rollframe.plans.vocabulary import likely_typos
+from rollframe.plans.reports import sales_probable_stockouts
+from rollframe.plans.vocabulary import likely_typos, next_word_suggestions, trending_words_by_week
 from rollframe.sources.tables import FEED_SCHEMAS
+from rollframe.streaming.jobs import driver_in_two_cabs_alerts
 
 START = datetime.datetime(2024, 3, 4, 12)
 
@@ -77,3 +79,11 @@ def test_a_typo_of_several_words_means_the_most_frequent(spark):
     counts = spark.createDataFrame([("hause", 2), ("house", 500), ("pause", 700), ("cause", 700)], "word string, count bigint")
     found = likely_typos(counts.where(F.col("count") > 0)).collect()
     assert [tuple(r) for r in found] == [("hause", 2, "cause", 700)]
+
+
+def test_empty_feeds_give_no_rows(spark, scratch):
+    for name in ("trip_feed", "sales_feed", "word_feed"):
+        spark.createDataFrame([], FEED_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    jobs = [driver_shifts, trip_demand_forecast, sales_probable_stockouts, next_word_suggestions,
+            trending_words_by_week, driver_in_two_cabs_alerts]
+    assert [job(spark, scratch).count() for job in jobs] == [0] * len(jobs)
