@@ -15,8 +15,11 @@ run all input available now and return the results read back as a table.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rollframe.functions.words import tokenize
 from rollframe.operators.iterate import add_one_until_ten
@@ -35,7 +38,7 @@ from rollframe.operators.routing import parity_route
 from rollframe.plans.sales_lines import ARRIVAL_ORDER, SALES_FIELDS, SALES_FIELDS_SQL, valid_sales, with_sales_fields
 from rollframe.plans.trip_lines import TRIP_FIELDS, TRIP_FIELDS_SQL, is_ongoing, valid_trips, with_trip_fields
 from rollframe.functions.parse import count_or_zero, strict_int
-from rollframe.session import checkpoint_root
+from rollframe.session import checkpoint_root, require_path
 from rollframe.sources.tables import read_table_stream
 from rollframe.streaming.feeds import feed_stream
 from rollframe.streaming.keyed_tables import KeyedTable, newest_by
@@ -44,6 +47,8 @@ from rollframe.streaming.rolling import stream_rolling
 
 # Two trips of one driver in different cabs within this time raise an alert.
 ALERT_MINUTES = 10
+# What an alert says of each of its two trips.
+TRIP_CALL = ["line_id", "cab_id", "received_at"]
 
 
 def _read_sink(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
@@ -116,24 +121,45 @@ def driver_in_two_cabs_alerts(
 ) -> DataFrame:
     """Pairs of trips of one driver in two cabs at most ten minutes apart, as the trips arrive.
 
-    The stream is joined with itself by driver and ten-minute slot, so a name that many
-    trips carry is spread over the slots.  Redelivered trips repeat only pairs that were
-    found before, and those are dropped.  As a trip may land however late, the
-    state keeps all trips; choose the RocksDB state store for long-running streams.
+    Every micro-batch adds its trips to those kept below ``checkpoint`` and reads back the
+    ones from its own time, ten minutes more at both ends, so a trip may land however late.
+    They are joined by driver and ten-minute slot, so a name that many trips carry is
+    spread over the slots.  A pair is raised by the micro-batch that brings its second
+    trip; a redelivered trip belongs to the micro-batch that brought it first.
     """
-    trips = valid_trips(read_table_stream(spark, source, "trip_feed", max_files_per_trigger)).where("driver <> ''")
-    minute = (F.unix_date(F.to_date("received_at")).cast("bigint") * 24 + F.hour("received_at")) * 60 + F.minute("received_at")
-    slot = F.floor(minute / ALERT_MINUTES)
-    trips = trips.select("driver", "line_id", "cab_id", "received_at", slot.alias("slot"))
-    first = trips.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-    second = trips.select("driver", "slot", *[F.col(c).alias(f"second_{c}") for c in ("line_id", "cab_id", "received_at")])
-    alerts = first.join(second, ["driver", "slot"]).where(
-        "cab_id <> second_cab_id and (received_at, line_id) < (second_received_at, second_line_id)"
-        f" and second_received_at <= received_at + interval {ALERT_MINUTES} minutes"
-    ).drop("slot").dropDuplicates(["line_id", "second_line_id"])
+    trips = valid_trips(read_table_stream(spark, require_path(source, "input path"), "trip_feed", max_files_per_trigger))
+    trips = trips.where("driver <> ''").select("driver", "line_id", "cab_id", "received_at")
     sink, checkpoint = default_paths(spark, "driver-alerts", sink, checkpoint)
-    run_available(alerts, sink, checkpoint)
-    return spark.read.schema(alerts.schema).parquet(sink)
+    kept = f"{checkpoint}/trips"
+    kept_schema = StructType([*trips.schema.fields, StructField("epoch", LongType())])
+
+    def pairs(near: DataFrame) -> DataFrame:
+        minute = (F.unix_date(F.to_date("received_at")).cast("bigint") * 24 + F.hour("received_at")) * 60 + F.minute("received_at")
+        near = near.withColumn("slot", F.floor(minute / ALERT_MINUTES)).repartition("driver", "slot")
+        once = near.groupBy("driver", "slot", *TRIP_CALL).agg(F.min("epoch").alias("epoch"))
+        first = once.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+        second = once.select("driver", "slot", *[F.col(c).alias(f"second_{c}") for c in (*TRIP_CALL, "epoch")])
+        return first.join(second, ["driver", "slot"]).where(
+            "cab_id <> second_cab_id and (received_at, line_id) < (second_received_at, second_line_id)"
+            f" and second_received_at <= received_at + interval {ALERT_MINUTES} minutes"
+        ).select("driver", *TRIP_CALL, *[f"second_{c}" for c in TRIP_CALL], F.greatest("epoch", "second_epoch").alias("epoch"))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{kept}/epoch={epoch}")
+        start, end = spark.read.schema(trips.schema).parquet(f"{kept}/epoch={epoch}").agg(
+            F.min("received_at"), F.max("received_at")).first()
+        if start is None:
+            return
+        margin = timedelta(minutes=ALERT_MINUTES)
+        near = spark.read.schema(kept_schema).parquet(kept).where(
+            (F.col("epoch") <= epoch) & F.col("received_at").between(F.lit(start - margin).cast("timestamp_ntz"), F.lit(end + margin).cast("timestamp_ntz")))
+        pairs(near).where(F.col("epoch") == epoch).drop("epoch").write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
+
+    run_batches(trips, handle, f"{checkpoint}/stream")
+    alerts = pairs(spark.createDataFrame([], kept_schema)).drop("epoch")
+    if newest_epoch(spark, sink) is None:
+        return alerts
+    return spark.read.schema(alerts.schema).parquet(sink).select(*alerts.columns)
 
 
 def number_parity_split_stream(

@@ -164,3 +164,8 @@ def test_a_stream_without_rows_has_no_results(spark, scratch):
         {"key": {"n": running_count()}}, ["seq"], ["seq"], f"{scratch}/out", f"{scratch}/ck",
     )
     assert rows.columns == ["seq", "n"] and rows.count() == 0
+
+
+def test_alerts_keep_no_trips_in_a_state_store(spark, odd, scratch):
+    jobs.driver_in_two_cabs_alerts(spark, odd, f"{scratch}/out", f"{scratch}/ck")
+    assert not [folder for folder, _, _ in os.walk(f"{scratch}/ck") if os.path.basename(folder) == "state"]
