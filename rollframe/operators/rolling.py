@@ -40,6 +40,10 @@ from pyspark.sql import types as T
 # cost a second pass over the input for the bucket totals.
 DEFAULT_ROWS_PER_BUCKET = 8_000_000
 
+# The same for keys that are few or follow the order, as months do: one of them
+# can hold every row of a bucket, and a window keeps all of them in its task.
+FEW_KEYS_ROWS_PER_BUCKET = 500_000
+
 # Ranges of the order column between its quantiles; each can be cut further.
 ORDER_RANGES = 64
 
@@ -210,7 +214,7 @@ class _Plan:
             elif a.kind in ("min_by", "max_by"):
                 cols.append(F.col(f"_rf_{name}_b")["v"].alias(name))
             elif a.kind == "collect":
-                cols.append(F.transform(F.col(f"_rf_{name}_l"), lambda x: x["v"]).alias(name))
+                cols.append(F.col(f"_rf_{name}_l").alias(name))
             else:
                 raise ValueError(f"unknown rolling aggregate kind {a.kind!r}")
         return cols
@@ -234,7 +238,8 @@ def _agg(kind: str, c: Column) -> Column:
 def _over(kind: str, c: Column, window: WindowSpec) -> Column:
     """Running aggregate of per-row contributions over an ordered window."""
     if kind == "collect":
-        return F.collect_list(c).over(window)
+        # The window is in order already, so its lists hold the values alone.
+        return F.collect_list(c["v"]).over(window)
     if kind == "exact sum":
         return F.sum(c).over(window).cast(_DECIMAL_SUM)
     return _COMBINE[kind](c).over(window)
@@ -249,7 +254,7 @@ def _carry(kind: str, c: Column, window: WindowSpec) -> Column:
 
 def _merge(kind: str, carried: Column, local: Column) -> Column:
     if kind == "collect":
-        return F.concat(F.coalesce(carried, F.array()), local)
+        return F.concat(F.coalesce(F.transform(carried, lambda x: x["v"]), F.array()), local)
     if kind in ("sum", "exact sum"):
         return F.when(carried.isNull(), local).when(local.isNull(), carried).otherwise(carried + local)
     if kind == "min":
@@ -298,41 +303,51 @@ def rolling(
     place = F.lit(-1) if bucket is None else F.coalesce(bucket.cast("bigint"), F.lit(-1))
     part = [_KEY, _BUCKET] if split else list(keys)
 
-    def contributions(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def placed(table: DataFrame) -> DataFrame:
         # Window partitioning and grouping already treat a null key as one group.
-        keyed = _with_key(table, keys).withColumn(_BUCKET, place.cast("bigint")) if split else table
-        extra = [p for p in part if p not in columns]
-        return keyed.select(*columns, *extra, *[c.alias(n) for n, _, c in states])
+        return _with_key(table, keys).withColumn(_BUCKET, place.cast("bigint")) if split else table
 
-    rows = undeduplicated = contributions(df, base_cols)
+    # Rows are shuffled and sorted as they are; what they contribute to each
+    # aggregate is several times as wide and made behind that.
+    undeduplicated = placed(df)
+    rows = undeduplicated.repartition(*part)
     if distinct_on:
         # Copies share their key and bucket, so they meet in one partition
         # of the shuffle the window needs anyway: no extra shuffle of the rows.
         # Copies agree on every column, so grouping them by the window's own
         # partition and order columns first leaves the rows sorted the way
         # the window needs them: one sort serves both.
-        dedup = list(dict.fromkeys([*part, *order_by, *distinct_on]))
-        rows = rows.repartition(*part).dropDuplicates(dedup)
+        rows = rows.dropDuplicates(list(dict.fromkeys([*part, *order_by, *distinct_on])))
+    else:
+        rows = rows.sortWithinPartitions(*part, *order_by)
 
     window = (
         Window.partitionBy(*part)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
         .rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
     )
+    # Keys of split rows travel once, inside the grouping column.  The totals of
+    # buckets then mostly read the same columns, so Spark shares the shuffle.
+    # With copies to drop they travel apart, which has the grouping above sort
+    # its rows rather than hold them all in a hash table.
+    once = split and not distinct_on
+    shown = [F.col(_KEY)[c].alias(c) if once and c in keys else F.col(c) for c in base_cols]
+    extra = [p for p in part if split]
+    running = rows.select(*shown, *extra, *[_over(k, c, window).alias(n) for n, k, c in states])
     if not split:
-        running = rows.select(*base_cols, *[_over(k, F.col(n), window).alias(n) for n, k, _ in states])
         return running.select(*base_cols, *plan.finish())
 
     # Bucket totals: each task pre-aggregates its rows before the shuffle, so
     # only one small row per (key, bucket, task) crosses the network; the
     # rows themselves are shuffled once, for the window.  Copies change only
     # states that add up, so when every state is a minimum or maximum the
-    # totals are taken before copies are dropped and need no second shuffle.
+    # totals are taken before copies are dropped; else they come from the
+    # window's own shuffle.
     idempotent = all(k in ("min", "max") for _, k, _ in states)
     source = undeduplicated if idempotent else rows
     if totals_from is not None:
-        source = contributions(totals_from, [])
-    totals = source.groupBy(*part).agg(*[_agg(k, F.col(n)).alias(n) for n, k, _ in states])
+        source = placed(totals_from)
+    totals = source.groupBy(*part).agg(*[_agg(k, c).alias(n) for n, k, c in states])
     if carried is not None:
         first = F.lit(-2).cast("bigint").alias(_BUCKET)
         totals = totals.union(carried.select(_KEY, first, *[n for n, _, _ in states]))
@@ -340,12 +355,11 @@ def rolling(
     carry = totals.select(
         *part, *[_carry(k, F.col(n), earlier).alias(f"{n}_in") for n, k, _ in states]
     )
-    joined = rows.join(carry, on=part, how="inner")
-    running = joined.select(
-        *base_cols,
-        *[_merge(k, F.col(f"{n}_in"), _over(k, F.col(n), window)).alias(n) for n, k, _ in states],
-    )
-    return running.select(*base_cols, *plan.finish())
+    # The window leaves its rows grouped and sorted for a merge join, which
+    # sends no totals through the driver.
+    joined = running.join(carry.hint("merge"), on=part, how="inner")
+    merged = joined.select(*base_cols, *[_merge(k, F.col(f"{n}_in"), F.col(n)).alias(n) for n, k, _ in states])
+    return merged.select(*base_cols, *plan.finish())
 
 
 def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

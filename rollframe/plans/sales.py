@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollframe.functions.render import double_text
 from rollframe.operators.rolling import (
-    DEFAULT_ROWS_PER_BUCKET,
+    FEW_KEYS_ROWS_PER_BUCKET,
     first_value,
     order_buckets,
     rolling,
@@ -43,7 +43,7 @@ def _running(
 
 
 def sales_running_avg_by_product(
-    spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    spark: SparkSession, tables: str, rows_per_bucket: int = FEW_KEYS_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Running mean quantity per product, labelled with the product's first month and category.
 
@@ -63,7 +63,7 @@ def sales_running_avg_by_product(
 
 
 def sales_avg_by_month_category(
-    spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    spark: SparkSession, tables: str, rows_per_bucket: int = FEW_KEYS_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Running mean quantity per (month, category), for every valid line."""
     out = _running(spark, tables, "double", ["month", "category"],
@@ -72,7 +72,7 @@ def sales_avg_by_month_category(
 
 
 def sales_running_avg_by_month_category_product(
-    spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    spark: SparkSession, tables: str, rows_per_bucket: int = FEW_KEYS_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Running line count and mean quantity per (month, category, product)."""
     out = _running(spark, tables, "double", ["month", "category", "product"], {
@@ -102,7 +102,7 @@ def _month_result() -> list:
 
 
 def sales_month_rolling_aggregates(
-    spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    spark: SparkSession, tables: str, rows_per_bucket: int = FEW_KEYS_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Per month, running sum, min and max of the quantity and the rows holding min and max.
 
@@ -150,7 +150,7 @@ def sales_month_category_avg_final(spark: SparkSession, tables: str) -> DataFram
 
 
 def sales_running_count_by_source(
-    spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    spark: SparkSession, tables: str, rows_per_bucket: int = FEW_KEYS_ROWS_PER_BUCKET
 ) -> DataFrame:
     """Running count and total quantity of valid lines per landed file (null source is one key)."""
     out = _running(spark, tables, "int", ["source"], {
@@ -161,7 +161,7 @@ def sales_running_count_by_source(
 
 
 def sales_avg_printed_lines(
-    spark: SparkSession, tables: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    spark: SparkSession, tables: str, rows_per_bucket: int = FEW_KEYS_ROWS_PER_BUCKET
 ) -> DataFrame:
     """The running product averages printed as ``(month,category,average)`` lines."""
     avg = sales_running_avg_by_product(spark, tables, rows_per_bucket)

@@ -278,3 +278,20 @@ def test_values_before_the_row_and_after_carried_totals(spark):
         assert {r.seq: tuple(r) for r in rest} == {seq: row for seq, row in whole.items() if seq >= 30}
         shifted = rolling(df, ["key"], ["seq"], aggs, bucket=bucket, before=True).collect()
         assert all((r.n, r.best) == ((0, None) if r.seq < 3 else whole[r.seq - 3][3:5]) for r in shifted)
+
+
+def _split_plan(spark):
+    df = spark.range(1000).selectExpr("id % 7 AS key", "id AS seq", "id % 11 AS value", "cast(id AS string) AS name")
+    aggs = {"least": running_min_by("name", "value"), "most": running_max_by("name", "value"), "total": running_sum("value")}
+    out = rolling(df, ["key"], ["seq"], aggs, bucket=order_buckets(df, "seq", 100), distinct_on=["seq"])
+    return out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_shuffled_before_they_are_widened(spark):
+    lines = _split_plan(spark).splitlines()
+    shuffled = [lines[i + 1] for i, line in enumerate(lines) if "REPARTITION_BY_COL" in line]
+    assert shuffled and not any("struct(k, " in line for line in shuffled)
+
+
+def test_totals_of_buckets_do_not_pass_through_the_driver(spark):
+    assert "Broadcast" not in _split_plan(spark)
