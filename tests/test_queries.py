@@ -227,3 +227,15 @@ def test_callers_bring_their_own_fold_and_reducer(spark, sf0001):
     )
     lines = duck(sales.SALES_RUNNING_COUNT_BY_SOURCE_SQL, sf0001)
     assert longest.count() == parity.count() == len(lines)
+
+
+def test_a_category_of_many_lines_is_folded_in_parts(spark, tmp_path):
+    # Sales lines made up for this test, all of one category and month.
+    spark.range(600_000).selectExpr(
+        "id AS line_id", "timestamp_ntz'2025-03-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS received_at",
+        "'s' AS source", "'01-03-2025,March,tea,green,1' AS line",
+    ).write.parquet(f"{tmp_path}/sales_feed.parquet")
+    out = sales_folds.sales_fold_by_category(spark, str(tmp_path))
+    assert "_rf_bucket" in out._jdf.queryExecution().executedPlan().toString()
+    last = out.orderBy("line_id", ascending=False).first()
+    assert (last.row_count, last.total_quantity, last.months_seen) == (600_000, 600_000, ["March"])
