@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollframe.streaming.sinks import newest_epoch
+from rollframe.streaming.sinks import newest_epoch, remove_written
 
 CHANGES_PER_MERGE = 8
 
@@ -73,7 +73,7 @@ class KeyedTable:
         """
         rows = self._rows(before)
         if rows is not None and keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = rows.join(keys.hint("merge"), keys.columns, "left_semi")
         return None if rows is None else self.merge(rows)
 
     def append(self, rows: DataFrame, epoch: int) -> None:
@@ -97,6 +97,5 @@ class KeyedTable:
         """
         for kind, epoch in sorted(self._written):
             if epoch < merged or (kind == "changes" and epoch == merged):
-                folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}/epoch={epoch}")
-                folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+                remove_written(self.spark, f"{self.path}/{kind}/epoch={epoch}")
                 self._written.remove((kind, epoch))

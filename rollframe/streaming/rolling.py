@@ -7,15 +7,19 @@ table: a micro-batch looks its keys up and appends what its own rows add.  A key
 with many rows in a micro-batch is cut into arrival-order buckets, so no task
 has to hold it.
 
+The rows of a micro-batch are written once, below the checkpoint, and read from
+there as often as the windows need them.  So the streaming part runs once per
+micro-batch, and the rest is planned like any job over a table.
+
 Between micro-batches their order rules, within one the order columns.  A stream
 fed in order therefore gives the same rows as the table form.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollframe.operators.rolling import (
@@ -27,7 +31,7 @@ from rollframe.operators.rolling import (
     rolling_totals,
 )
 from rollframe.streaming.keyed_tables import KeyedTable
-from rollframe.streaming.sinks import newest_epoch, run_batches
+from rollframe.streaming.sinks import newest_epoch, remove_written, run_batches
 
 # Rows of a micro-batch that one task takes of a key.
 ROWS_PER_BUCKET = 1_000_000
@@ -43,9 +47,14 @@ def stream_rolling(
     sink: str,
     checkpoint: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Run a stream to the end of its input and return one row per input row.
 
+    With ``derive`` the input rows are what it makes of the stream's rows, all
+    of whose other columns it keeps; ``weight`` estimates how many it makes of each.
+
     ``steps`` names, per key column, the aggregates that run by it.  Each
     micro-batch writes the columns ``keep`` and the running values to
     ``<sink>/epoch=<n>``.  ``checkpoint`` keeps the stream's progress and, below
@@ -55,7 +64,9 @@ def stream_rolling(
     """
     spark = stream.sparkSession
     order = [_BATCH, *order_by]
-    none = spark.createDataFrame([], stream.schema).withColumn(_BATCH, F.lit(0).cast("long"))
+    derive = derive or (lambda rows: rows)
+    arrived = spark.createDataFrame([], stream.schema).withColumn(_BATCH, F.lit(0).cast("long"))
+    none = derive(arrived)
     names = [name for aggs in steps.values() for name in aggs]
 
     def merge_of(aggs: dict[str, Running]):
@@ -64,12 +75,14 @@ def stream_rolling(
     totals = {key: KeyedTable(spark, f"{checkpoint}/totals/{key}", merge_of(aggs)) for key, aggs in steps.items()}
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.withColumn(_BATCH, F.lit(epoch).cast("long")).persist()
+        written = f"{checkpoint}/arrived/epoch={epoch}"
+        batch.withColumn(_BATCH, F.lit(epoch).cast("long")).write.mode("overwrite").parquet(written)
         try:
-            if batch.isEmpty():
+            lines = spark.read.schema(arrived.schema).parquet(written)
+            if lines.isEmpty():
                 return
-            bucket = order_buckets(batch, order_by[0], rows_per_bucket)
-            rows = batch
+            bucket = order_buckets(lines, order_by[0], rows_per_bucket, weight)
+            rows = batch = derive(lines)
             for key, aggs in steps.items():
                 carried = totals[key].read(before=epoch, keys=distinct_keys(batch, [key]))
                 rows = rolling(rows, [key], order, aggs, bucket=bucket, carried=carried, totals_from=batch)
@@ -77,7 +90,7 @@ def stream_rolling(
             for key, aggs in steps.items():
                 totals[key].append(rolling_totals(batch, [key], order, aggs), epoch)
         finally:
-            batch.unpersist()
+            remove_written(spark, written)
 
     run_batches(stream, handle, f"{checkpoint}/stream")
     if newest_epoch(spark, sink) is None:

@@ -70,6 +70,12 @@ def newest_epoch(spark: SparkSession, folder: str, before: int | None = None) ->
     return max((e for e in epochs if before is None or e < before), default=None)
 
 
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling run wrote itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def print_stream(df: DataFrame, checkpoint: str, truncate: bool = False) -> StreamingQuery:
     """Print each row of a stream as it is produced (the console sink), until stopped.
 
