@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rollframe.functions.words import tokenize
 from rollframe.operators.iterate import add_one_until_ten
 from rollframe.operators.rolling import (
+    DEFAULT_ROWS_PER_BUCKET,
     first_value,
     rolling_final,
     running_avg,
@@ -36,6 +37,7 @@ from rollframe.operators.rolling import (
 )
 from rollframe.operators.routing import parity_route
 from rollframe.plans.sales_lines import ARRIVAL_ORDER, SALES_FIELDS, SALES_FIELDS_SQL, valid_sales, with_sales_fields
+from rollframe.plans.words import CHARS_PER_WORD
 from rollframe.plans.trip_lines import TRIP_FIELDS, TRIP_FIELDS_SQL, is_ongoing, valid_trips, with_trip_fields
 from rollframe.functions.parse import count_or_zero, strict_int
 from rollframe.session import checkpoint_root, require_path
@@ -108,11 +110,15 @@ def word_count_live(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """For each word occurrence of the live text feed, the occurrences of that word so far."""
-    lines = feed_stream(spark, source, "word_feed", max_files_per_trigger)
-    words = tokenize(lines, "line", ["line_id", "received_at"])
+    lines = feed_stream(spark, source, "word_feed", max_files_per_trigger).select("line_id", "received_at", "line")
     sink, checkpoint = default_paths(spark, "word-count-live", sink, checkpoint)
-    return stream_rolling(words, {"word": {"count": running_count()}}, ["received_at", "line_id", "position"],
-                          ["line_id", "position", "word"], sink, checkpoint)
+
+    def words(lines: DataFrame) -> DataFrame:
+        return tokenize(lines, "line", [c for c in lines.columns if c != "line"])
+
+    return stream_rolling(lines, {"word": {"count": running_count()}}, ["received_at", "line_id", "position"],
+                          ["line_id", "position", "word"], sink, checkpoint, DEFAULT_ROWS_PER_BUCKET,
+                          derive=words, weight=F.length("line") / CHARS_PER_WORD)
 
 
 def driver_in_two_cabs_alerts(

@@ -10,6 +10,7 @@ from oracle import duck, rows_of
 from rollframe.plans import numbers, sales, trips, words
 from rollframe.operators.rolling import running_count, running_max, running_max_by, running_sum
 from rollframe.streaming import jobs
+from rollframe.streaming import rolling as rolling_streams
 from rollframe.streaming.keyed_tables import KeyedTable, newest_by
 from rollframe.streaming.rolling import stream_rolling
 
@@ -169,3 +170,11 @@ def test_a_stream_without_rows_has_no_results(spark, scratch):
 def test_alerts_keep_no_trips_in_a_state_store(spark, odd, scratch):
     jobs.driver_in_two_cabs_alerts(spark, odd, f"{scratch}/out", f"{scratch}/ck")
     assert not [folder for folder, _, _ in os.walk(f"{scratch}/ck") if os.path.basename(folder) == "state"]
+
+
+def test_rows_derived_from_a_stream_are_not_stored(spark, odd, scratch, monkeypatch):
+    """Lines are written once per micro-batch, not their words, and removed again."""
+    written = []
+    monkeypatch.setattr(rolling_streams, "remove_written", lambda spark, folder: written.append(spark.read.parquet(folder).columns))
+    jobs.word_count_live(spark, odd, f"{scratch}/out", f"{scratch}/ck")
+    assert written and all("line" in columns and "word" not in columns for columns in written)
