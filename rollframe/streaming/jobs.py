@@ -25,6 +25,7 @@ from rollframe.functions.words import tokenize
 from rollframe.operators.iterate import add_one_until_ten
 from rollframe.operators.rolling import (
     DEFAULT_ROWS_PER_BUCKET,
+    FEW_KEYS_ROWS_PER_BUCKET,
     first_value,
     rolling_final,
     running_avg,
@@ -87,7 +88,7 @@ def sales_month_rolling_stream(
         "min_by_category": running_min_by("category", "quantity"),
         "max_by_line_id": running_max_by("line_id", "quantity"),
         "max_by_category": running_max_by("category", "quantity"),
-    }}, ARRIVAL_ORDER, ["line_id", "month", "quantity"], sink, checkpoint)
+    }}, ARRIVAL_ORDER, ["line_id", "month", "quantity"], sink, checkpoint, FEW_KEYS_ROWS_PER_BUCKET)
 
 
 def cab_trip_stream(

@@ -178,3 +178,11 @@ def test_rows_derived_from_a_stream_are_not_stored(spark, odd, scratch, monkeypa
     monkeypatch.setattr(rolling_streams, "remove_written", lambda spark, folder: written.append(spark.read.parquet(folder).columns))
     jobs.word_count_live(spark, odd, f"{scratch}/out", f"{scratch}/ck")
     assert written and all("line" in columns and "word" not in columns for columns in written)
+
+
+def test_a_month_of_a_stream_is_cut_into_small_parts(spark, odd, scratch, monkeypatch):
+    sizes = []
+    cut = rolling_streams.order_buckets
+    monkeypatch.setattr(rolling_streams, "order_buckets", lambda df, column, rows, *rest: sizes.append(rows) or cut(df, column, rows, *rest))
+    jobs.sales_month_rolling_stream(spark, odd, f"{scratch}/out", f"{scratch}/ck")
+    assert sizes and max(sizes) <= 500_000
