@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from oracle import assert_same_rows
+from rollframe.llm import suffix_arrays
 from rollframe.llm.exact_duplicates import DOCUMENT_COPIES_SQL, document_copies, exact_duplicates
 from rollframe.llm.near_duplicates import (
     links_between_classes,
@@ -52,6 +53,29 @@ def test_suffix_array_and_prefixes_equal_sorting():
             assert prefixes[one] == shared
 
 
+def test_suffixes_with_long_slopes_and_many_symbols_equal_sorting():
+    chance = random.Random(4)
+    for _ in range(200):
+        most = chance.choice([3, 255, 70_000])
+        slope = sorted(chance.randint(0, most) for _ in range(chance.randint(1, 40)))
+        flat = [chance.randint(0, most)] * chance.randint(1, 40)
+        text = [symbol for _ in range(5) for symbol in chance.choice([slope, slope[::-1], flat, slope + flat, slope[:9]])]
+        assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
+
+
+def test_a_text_is_scanned_once_in_each_direction(monkeypatch):
+    scans, scan = [], suffix_arrays._induce
+
+    def counted(text, smaller, order, heads, forward):
+        scans.append((len(text), forward))
+        scan(text, smaller, order, heads, forward)
+
+    monkeypatch.setattr(suffix_arrays, "_induce", counted)
+    chance = random.Random(6)
+    suffix_array(np.array([chance.randint(0, 3) for _ in range(500)] * 2, np.int64))
+    assert [forward for size, forward in scans if size == 1000] == [True, False]
+
+
 def test_repeated_and_earlier_windows_equal_counting():
     chance = random.Random(5)
     for _ in range(300):
