sales_quantity_ema_by_product: shuffle sales lines once when they are split

Symptom: beyond eight million lines, cost grew faster than the feed: from 1.8 to 10.9 million lines, shuffle grew from 53 to 678 MB.
Evidence: large feeds are reduced in two passes that were meant to read one shuffle. A null filter on the key, put ahead of the join only, made them two: the feed was read, parsed and shuffled twice (338 MB each), with columns that no pass uses.
Fix: the key is marked as never null, so both passes share one shuffle, and unused columns are dropped before it.
Effect: at 1 GB of input CPU 904 -> 640 s, shuffle 1.01 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.38 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4378 -> 3276 s, shuffle 6.00 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.23 GB, longest task 41 -> 53 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 971 -> 670 s, shuffle 1.01 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.38 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -271,7 +271,10 @@ def rolling_monotone_reduce(
 
     inputs = df.schema
     key_names, order, keep_names = list(keys), list(order_by), list(keep)
-    rows = df.withColumn(_KEY, F.to_json(F.struct(*[F.col(k) for k in key_names]))).withColumn(
+    # Both passes read one shuffle of the rows.  A key that Spark took for nullable
+    # would be filtered ahead of the join alone, and the rows be shuffled twice.
+    key = F.coalesce(F.to_json(F.struct(*[F.col(k) for k in key_names])), F.lit(""))
+    rows = df.withColumn(_KEY, key).withColumn(
         _BUCKET, F.coalesce(bucket.cast("bigint"), F.lit(-1).cast("bigint"))
     )
     rows = rows.repartition(_KEY, _BUCKET)

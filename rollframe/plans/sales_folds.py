@@ -135,7 +135,10 @@ def sales_quantity_ema_by_product(
     :func:`rollframe.operators.reduce.rolling_monotone_reduce`).
     """
     feed = sales_feed(spark, require_path(tables, "tables folder"))
-    rows = valid_sales(feed, "int")
+    # A Python step is given every column there is, so only those it needs are left, and
+    # the month: with some text beside the numbers, Spark drops copies by sorting the rows
+    # and not in a hash table, which takes more memory.
+    rows = valid_sales(feed, "int").select(*ARRIVAL_ORDER, "month", "product", "quantity")
     bucket = order_buckets(feed, "received_at", rows_per_bucket)
     return rolling_monotone_reduce(
         rows, ["product"], ARRIVAL_ORDER,

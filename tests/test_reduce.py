@@ -65,3 +65,21 @@ def test_null_keys_form_one_group(spark):
     split = rolling_scan(df, ["key"], ["seq"], lift=lambda r: int(r["q"]), combine=lambda a, b: a + b,
                          result=LONG, emit=lambda a: (a,), keep=["seq"], bucket=F.col("seq"))
     assert collected(split) == {1: 2, 2: 5, 3: 4, 4: 10}
+
+
+def test_split_reduce_shuffles_rows_once_and_keeps_null_keys_apart(spark):
+    keys = [None, "", "a"]
+    # Every row comes twice.
+    rows = [(keys[i % 3], i, float(i * 7 % 10)) for i in range(600)] * 2
+    df = spark.createDataFrame(rows, "key string, seq long, value double")
+    out = rolling_monotone_reduce(
+        df, ["key"], ["seq"], lambda r: r["value"], lambda acc, r: 0.5 * acc + 0.5 * r["value"], -100.0, 100.0,
+        T.StructType([T.StructField("smooth", T.DoubleType())]), lambda acc: (acc,), keep=["key", "seq"],
+        bucket=F.floor(F.col("seq") / 200), distinct_on=["seq"],
+    )
+    expected, last = [], {}
+    for key, seq, value in rows[:600]:
+        last[key] = 0.5 * last[key] + 0.5 * value if key in last else value
+        expected.append((seq, key, last[key]))
+    assert sorted((r.seq, r.key, r.smooth) for r in out.collect()) == expected
+    assert "ReusedExchange" in out._jdf.queryExecution().executedPlan().toString()
